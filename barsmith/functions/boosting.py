@@ -119,11 +119,12 @@ def _grow_trees(
     ``params`` holds one array entry per series. ``series`` names the owner of each node of the current
     level, which are numbered from ``first``, and ``at`` is the number of the node each row is in.
     """
-    cells = bins.take(bag, axis=0)[:, columns] + np.arange(len(columns), dtype=np.uint16) * BINS
+    cells = np.add(bins.take(bag, axis=0)[:, columns], np.arange(len(columns), dtype=np.uint16) * BINS, order="C")
     series = np.arange(owner[-1] + 1)
     sums = _cumulative_histograms(cells, owner.take(bag), slopes, len(series))
     totals = sums[:, 0, -1]
-    at, first, chosen, levels = owner.copy(), 0, None, []
+    row_starts = np.arange(0, bins.size, bins.shape[1])
+    at, first, chosen, levels = owner, 0, None, []
     while len(series):
         depth = len(levels)
         feature, cut, gain = np.full(len(series), LEAF), np.zeros(len(series), np.uint8), np.zeros(len(series))
@@ -138,13 +139,12 @@ def _grow_trees(
         parents = candidates[chosen]
         feature[parents], cut[parents], gain[parents] = columns[column], edge, improvement
 
-        pair_of = np.full(first + len(series), -1)
-        pair_of[first + parents] = np.arange(len(parents))
-        moving = np.flatnonzero((pair_of >= 0).take(at))
-        pair = pair_of.take(at.take(moving))
-        right = bins.take(moving * bins.shape[1] + feature[parents].take(pair)) > cut[parents].take(pair)
-        first += len(series)
-        at[moving] = first + 2 * pair + right
+        # Rows in a leaf stay there: it leads to itself, and no bin lies beyond its cut.
+        split_ids, first = first + parents, first + len(series)
+        target, tested, last_left = np.arange(first), np.zeros(first, int), np.full(first, BINS, np.uint8)
+        target[split_ids] = first + 2 * np.arange(len(parents))
+        tested[split_ids], last_left[split_ids] = columns[column], edge
+        at = target.take(at) + (bins.take(row_starts + tested.take(at)) > last_left.take(at))
 
         left = sums[chosen, column, edge]
         totals = np.column_stack([left, totals[parents] - left]).ravel()
@@ -156,7 +156,9 @@ def _cumulative_histograms(cells: np.ndarray, node: np.ndarray, slopes: np.ndarr
     """Per node, feature and bin, the summed slopes of the node's rows up to that bin."""
     width = cells.shape[1]
     sums = np.zeros((nodes, width, BINS), np.complex64)
-    np.add.at(sums.reshape(-1), (cells.T + node * (width * BINS)).ravel(), np.tile(slopes, width))
+    index = (node * (width * BINS)).repeat(width)
+    index += cells.ravel()
+    np.add.at(sums.reshape(-1), index, slopes.repeat(width))
     return sums.cumsum(axis=2)
 
 
@@ -172,7 +174,7 @@ def _child_histograms(
     slot[smaller] = np.arange(len(pairs))
     counted = np.flatnonzero(slot.take(child) >= 0)
     rows, node = rows.take(counted), slot.take(child.take(counted))
-    result = _cumulative_histograms(cells[rows], node, slopes.take(rows), len(pairs))[pair_of_wanted]
+    result = _cumulative_histograms(cells.take(rows, axis=0), node, slopes.take(rows), len(pairs))[pair_of_wanted]
     larger = np.flatnonzero(slot[wanted] < 0)
     result[larger] = sums[parents[wanted[larger] // 2]] - result[larger]
     return result

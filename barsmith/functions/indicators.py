@@ -1,17 +1,21 @@
-"""Technical indicators, each a short list of steps of window formulas.
+"""Technical indicators as window formulas, to be applied with ``with_indicators``.
 
-A step may use the columns of the steps before it. ``with_indicators`` runs the n-th steps of all
-indicators together, so any number of them shares one shuffle and a handful of window passes.
-Inputs must be complete bars. Means are plain means, not Wilder's smoothing.
+Any number of them shares one shuffle and four window passes. Inputs must be complete bars. Means are
+plain means, not Wilder's smoothing.
 """
 
 from __future__ import annotations
 
-from itertools import zip_longest
-
-from barsmith.functions.windows import POSITION, Step, decayed_sum, double, lag, rolling, running_sum
-
-Indicator = list[Step]
+from barsmith.functions.windows import (
+    Indicator,
+    combine,
+    decayed_sum,
+    double,
+    lag,
+    rolling,
+    rolling_mean,
+    running_sum,
+)
 
 # Added to divisors that are zero on a flat series.
 EPSILON = double(1e-10)
@@ -19,29 +23,16 @@ EPSILON = double(1e-10)
 RSI_PERIOD = 14
 
 
-def combine(*indicators: Indicator) -> Indicator:
-    """One indicator that gives the columns of all, computing shared helper columns once."""
-    combined = []
-    for steps in zip_longest(*indicators, fillvalue={}):
-        merged: Step = {}
-        for step in steps:
-            for name, formula in step.items():
-                if merged.setdefault(name, formula) != formula:
-                    raise ValueError(f"two indicators define the column {name} differently")
-        combined.append(merged)
-    return combined
-
-
-def _previous(*columns: str) -> Step:
-    return {f"_previous_{column}": lag(column) for column in columns}
+def previous(*columns: str) -> Indicator:
+    """Helper columns ``_previous_<column>`` with the values of the bar before."""
+    return Indicator(lags={f"_previous_{column}": lag(column) for column in columns})
 
 
 def rsi(period: int = RSI_PERIOD, column: str = "close", name: str = "rsi") -> Indicator:
     """Relative strength index, from 0 to 100. A window without a gain, a flat one too, gives 0."""
-    change = f"({column} - _previous_{column})"
-    gain = rolling("avg", f"if({change} < 0, 0, {change})", period)
-    loss = rolling("avg", f"if({change} > 0, 0, -{change})", period)
-    return [_previous(column), {name: f"100 - 100 / (1 + {gain} / ({loss} + {EPSILON}))"}]
+    gain = rolling_mean(f"greatest({column} - _previous_{column}, 0)", period, starts_at=1)
+    loss = rolling_mean(f"greatest(_previous_{column} - {column}, 0)", period, starts_at=1)
+    return combine(previous(column), Indicator(windows={name: f"100 - 100 / (1 + {gain} / ({loss} + {EPSILON}))"}))
 
 
 def ema_decay(span: float) -> float:
@@ -51,15 +42,18 @@ def ema_decay(span: float) -> float:
     return 1 - 2 / (span + 1)
 
 
-def ema_gap(span: float, name: str, column: str = "close", start: str = "0") -> Indicator:
+def _fall(column: str, span: int) -> str:
+    """What this bar's move adds to the gap between an average and the value."""
+    return f"{double(ema_decay(span))} * (_previous_{column} - {column})"
+
+
+def ema_gap(span: int, name: str, column: str = "close", start: str = "0") -> Indicator:
     """How far the exponential average lies above the value itself, beginning at ``start``.
 
     The gap only depends on the moves of the value. It is exactly 0 while there are none, so rounding
     can never make two averages of a flat series cross.
     """
-    decay = ema_decay(span)
-    pull = f"coalesce({double(decay)} * (_previous_{column} - {column}), {start})"
-    return [POSITION | _previous(column), *decayed_sum(name, pull, decay)]
+    return combine(previous(column), decayed_sum(name, f"coalesce({_fall(column, span)}, {start})", ema_decay(span)))
 
 
 def ema(span: int, column: str = "close", name: str | None = None, resume_from: str | None = None) -> Indicator:
@@ -68,21 +62,36 @@ def ema(span: int, column: str = "close", name: str | None = None, resume_from:
     It starts at the first value, or at the first row's ``resume_from`` column where that is not null.
     """
     name = name or f"ema{span}"
-    start = f"coalesce({resume_from} - {column}, 0)" if resume_from else "0"
-    return [*ema_gap(span, f"_gap_{name}", column, start), {name: f"{column} + _gap_{name}"}]
+    gap = ema_gap(span, name, column, start=f"coalesce({resume_from} - {column}, 0)" if resume_from else "0")
+    return gap._replace(windows={name: f"{column} + {gap.windows[name]}"})
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9, column: str = "close", name: str = "macd") -> Indicator:
-    """The fast minus the slow average as ``macd``, its average ``macd_signal``, and ``macd_hist``."""
-    gaps = combine(ema_gap(fast, f"_fast_{name}", column), ema_gap(slow, f"_slow_{name}", column))
-    line = f"(_fast_{name} - _slow_{name})"
-    decay = ema_decay(signal)
-    weighted, smoothed = decayed_sum(f"{name}_signal", f"{double(1 - decay)} * {line}", decay)
-    return [*gaps, {name: line, **weighted}, smoothed, {f"{name}_hist": f"{name} - {name}_signal"}]
-
+    """The fast minus the slow average as ``macd``, its average ``macd_signal``, and ``macd_hist``.
 
-def _price_range(period: int) -> tuple[Step, str]:
-    """The step that finds the extremes of the last bars, and the width between them."""
+    An exponential average of an exponential average is a weighted difference of the two single ones,
+    so the signal line needs no passes of its own.
+    """
+    gaps = {span: f"_gap_{column}_{span}" for span in (fast, slow, signal)}
+    parts = [ema_gap(span, gap, column) for span, gap in gaps.items()]
+    outer = ema_decay(signal)
+
+    def smoothed(span: int) -> str:
+        inner = ema_decay(span)
+        if span != signal:
+            return f"({double(inner)} * {gaps[span]} - {double(outer)} * {gaps[signal]}) / {double(inner - outer)}"
+        # For equal spans that difference turns into weights that grow with a move's age.
+        parts.append(decayed_sum(f"_aged{gaps[span]}", f"_position * coalesce({_fall(column, span)}, 0)", inner))
+        return f"((_position + 1) * {gaps[span]} - _aged{gaps[span]})"
+
+    line = f"({gaps[fast]} - {gaps[slow]})"
+    signal_line = f"{double(1 - outer)} * ({smoothed(fast)} - {smoothed(slow)})"
+    finals = {name: line, f"{name}_signal": signal_line, f"{name}_hist": f"{line} - {signal_line}"}
+    return combine(*parts, Indicator(finals=finals))
+
+
+def _price_range(period: int) -> tuple[dict[str, str], str]:
+    """The windows that find the extremes of the last bars, and the width between them."""
     extremes = {f"_high_{period}": rolling("max", "high", period), f"_low_{period}": rolling("min", "low", period)}
     return extremes, f"_high_{period} - _low_{period} + {EPSILON}"
 
@@ -91,13 +100,13 @@ def stochastic(k_period: int = 14, d_period: int = 3, name: str = "stoch") -> In
     """Where the close lies in the recent range, in percent, as ``stoch_k``, and its mean ``stoch_d``."""
     extremes, width = _price_range(k_period)
     k = f"try_divide(100 * (close - _low_{k_period}), {width})"
-    return [extremes, {f"{name}_k": k, f"{name}_d": rolling("avg", k, d_period)}]
+    return Indicator(windows=extremes, finals={f"{name}_k": k, f"{name}_d": rolling_mean(k, d_period, k_period - 1)})
 
 
 def williams_r(period: int = 14, name: str = "williams_r") -> Indicator:
     """How far the close lies below the recent high, from -100 to 0. A flat range gives 0."""
     extremes, width = _price_range(period)
-    return [extremes, {name: f"try_divide(100 * (close - _high_{period}), {width})"}]
+    return Indicator(windows=extremes, finals={name: f"try_divide(100 * (close - _high_{period}), {width})"})
 
 
 def _growth(column: str, bars: int) -> str:
@@ -106,18 +115,19 @@ def _growth(column: str, bars: int) -> str:
 
 def returns(bars: int = 1, column: str = "close", name: str | None = None) -> Indicator:
     """The move over ``bars`` bars as a fraction, null from a zero. Named ``return_<bars>d`` by default."""
-    return [{name or f"return_{bars}d": _growth(column, bars)}]
+    return Indicator(lags={name or f"return_{bars}d": _growth(column, bars)})
 
 
 def roc(period: int = 10, column: str = "close", name: str = "roc") -> Indicator:
     """Rate of change: the move over ``period`` bars in percent, null from a zero."""
-    return [{name: f"{_growth(column, period)} * 100"}]
+    return Indicator(lags={name: f"{_growth(column, period)} * 100"})
 
 
 def volatility(period: int = 10, column: str = "close", name: str | None = None) -> Indicator:
-    """Sample deviation of the last one-bar returns, named ``volatility_<period>d`` by default."""
-    deviation = rolling("stddev_samp", f"try_divide({column}, _previous_{column}) - 1", period)
-    return [_previous(column), {name or f"volatility_{period}d": deviation}]
+    """Sample deviation of the last one-bar returns if all exist, named ``volatility_<period>d`` by default."""
+    move = f"try_divide({column}, _previous_{column}) - 1"
+    deviation = f"if({rolling('count', move, period)} = {period}, {rolling('stddev_samp', move, period)}, NULL)"
+    return combine(previous(column), Indicator(windows={name or f"volatility_{period}d": deviation}))
 
 
 _TRUE_RANGE = "greatest(high - low, abs(high - _previous_close), abs(low - _previous_close))"
@@ -125,59 +135,65 @@ _TRUE_RANGE = "greatest(high - low, abs(high - _previous_close), abs(low - _prev
 
 def true_range(name: str = "true_range") -> Indicator:
     """The bar's price span including any gap from the previous close; high minus low on the first."""
-    return [_previous("close"), {name: _TRUE_RANGE}]
+    return combine(previous("close"), Indicator(finals={name: _TRUE_RANGE}))
+
+
+def _mean_range(period: int) -> Indicator:
+    return combine(previous("close"), Indicator(windows={f"_range_{period}": rolling_mean(_TRUE_RANGE, period)}))
 
 
 def atr(period: int = 14, name: str = "atr") -> Indicator:
     """Average true range."""
-    return [_previous("close"), {name: rolling("avg", _TRUE_RANGE, period)}]
+    return combine(_mean_range(period), Indicator(finals={name: f"_range_{period}"}))
 
 
 def adx(period: int = 14, name: str = "adx") -> Indicator:
     """Average directional index: how one-sided recent moves were, whatever their direction."""
     rise, fall = "(high - _previous_high)", "(_previous_low - low)"
     moves = {
-        f"_up_{name}": rolling("sum", f"if({rise} > greatest({fall}, 0), {rise}, 0)", period),
-        f"_down_{name}": rolling("sum", f"if({fall} > greatest({rise}, 0), {fall}, 0)", period),
-        f"_range_{name}": rolling("avg", _TRUE_RANGE, period),
+        f"_up_{period}": rolling("sum", f"if({rise} > greatest({fall}, 0), {rise}, 0)", period),
+        f"_down_{period}": rolling("sum", f"if({fall} > greatest({rise}, 0), {fall}, 0)", period),
     }
-    up, down = (f"100 * try_divide(_{way}_{name}, _range_{name} + {EPSILON})" for way in ("up", "down"))
+    up, down = (f"100 * try_divide({moved}, _range_{period} + {EPSILON})" for moved in moves)
     imbalance = f"100 * try_divide(abs({up} - {down}), {up} + {down} + {EPSILON})"
-    return [_previous("close", "high", "low"), moves, {name: rolling("avg", imbalance, period)}]
+    strength = Indicator(windows=moves, finals={name: rolling_mean(imbalance, period, starts_at=period - 1)})
+    return combine(previous("high", "low"), _mean_range(period), strength)
 
 
-def _moments(column: str, period: int) -> tuple[Step, str, str]:
-    """The step that finds the rolling mean and sample deviation, and formulas for the two.
+def _moments(column: str, period: int) -> tuple[dict[str, str], str, str]:
+    """The windows that find the rolling mean and sample deviation, and formulas for the two.
 
     Summing equal values can round, and dividing that error by ``EPSILON`` would magnify it, so the
     mean of a flat window is taken to be the value itself.
     """
     mean, deviation = f"_mean_{column}_{period}", f"_deviation_{column}_{period}"
-    step = {mean: rolling("avg", column, period), deviation: rolling("stddev_samp", column, period)}
-    return step, f"if({deviation} = 0, {column}, {mean})", deviation
+    windows = {mean: rolling_mean(column, period), deviation: rolling("stddev_samp", column, period)}
+    return windows, f"if({deviation} = 0, {column}, {mean})", deviation
 
 
 def bollinger(period: int = 20, deviations: float = 2, column: str = "close", name: str = "bb") -> Indicator:
     """The bands ``bb_upper`` and ``bb_lower``, and the value's unclamped place between them."""
-    step, mean, deviation = _moments(column, period)
+    windows, mean, deviation = _moments(column, period)
     upper, lower = (f"({mean} {sign} {double(deviations)} * {deviation})" for sign in "+-")
     place = f"({column} - {lower}) / ({upper} - {lower} + {EPSILON})"
-    return [step, {f"{name}_upper": upper, f"{name}_lower": lower, f"{name}_percent": place}]
+    return Indicator(windows=windows, finals={f"{name}_upper": upper, f"{name}_lower": lower, f"{name}_percent": place})
 
 
 def zscore(period: int = 20, column: str = "close", name: str | None = None) -> Indicator:
     """Distance from the rolling mean in sample deviations, named ``zscore_<column>`` by default."""
-    step, mean, deviation = _moments(column, period)
-    return [step, {name or f"zscore_{column}": f"({column} - {mean}) / ({deviation} + {EPSILON})"}]
+    windows, mean, deviation = _moments(column, period)
+    distance = f"({column} - {mean}) / ({deviation} + {EPSILON})"
+    return Indicator(windows=windows, finals={name or f"zscore_{column}": distance})
 
 
 def obv(name: str = "obv") -> Indicator:
     """On-balance volume: the running sum of volume, signed by the direction of the close."""
-    return [_previous("close"), {name: running_sum("coalesce(sign(close - _previous_close), 0) * volume")}]
+    balance = running_sum("coalesce(sign(close - _previous_close), 0) * volume")
+    return combine(previous("close"), Indicator(windows={name: balance}))
 
 
 def cmf(period: int = 20, name: str = "cmf") -> Indicator:
     """Chaikin money flow: where recent bars closed within their span, weighted by volume."""
-    pressure = f"try_divide((close - low) - (high - close), high - low + {EPSILON})"
-    flow = rolling("sum", f"{pressure} * volume", period)
-    return [{name: f"{flow} / ({rolling('sum', 'double(volume)', period)} + {EPSILON})"}]
+    pressure = f"coalesce(try_divide((close - low) - (high - close), high - low + {EPSILON}), 0)"
+    flow, volume = rolling("sum", f"{pressure} * volume", period), rolling("sum", "double(volume)", period)
+    return Indicator(windows={name: f"{flow} / ({volume} + {EPSILON})"})

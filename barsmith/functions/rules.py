@@ -13,10 +13,10 @@ BUY_SIDE, SELL_SIDE = SIDES = ("Buy", "Sell")
 
 
 class Thresholds(NamedTuple):
-    """The RSI levels under which a ticker is oversold and over which it is overbought."""
+    """The RSI levels under which a ticker is oversold and over which it is overbought, or columns holding them."""
 
-    buy_below: float | Column
-    sell_above: float | Column
+    buy_below: float | str
+    sell_above: float | str
 
 
 # RSI levels: the textbook zones, those of the fallback labels, and those of the traded rule.
@@ -28,16 +28,20 @@ DEFAULT = Thresholds(40, 60)
 TREND_SPANS = (20, 50)
 
 
-def rule_signals(levels: Thresholds = DEFAULT) -> dict[str, Column]:
+def rule_formulas(levels: Thresholds = DEFAULT) -> dict[str, str]:
     """``buy_signal`` and ``sell_signal`` from ``rsi``, ``ema20`` and ``ema50``; false without an RSI."""
-    rsi = F.col("rsi")
-    short, long = (F.col(f"ema{span}") for span in TREND_SPANS)
+    short, long = TREND_SPANS
     return {
-        "buy_signal": rsi.isNotNull() & (rsi < levels.buy_below) & (short > long),
-        "sell_signal": rsi.isNotNull() & (rsi > levels.sell_above) & (short < long),
+        "buy_signal": f"coalesce(rsi < {levels.buy_below} AND ema{short} > ema{long}, false)",
+        "sell_signal": f"coalesce(rsi > {levels.sell_above} AND ema{short} < ema{long}, false)",
     }
 
 
+def rule_signals(levels: Thresholds = DEFAULT) -> dict[str, Column]:
+    """The ``rule_formulas`` as columns."""
+    return {name: F.expr(formula) for name, formula in rule_formulas(levels).items()}
+
+
 def signal_name(buy: Column, sell: Column) -> Column:
     """``BUY`` if ``buy`` holds, else ``SELL`` if ``sell`` holds, else null."""
     return F.when(buy, BUY).when(sell, SELL)

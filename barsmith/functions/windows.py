@@ -7,13 +7,34 @@ by ``barsmith.operators.features.with_indicators``. Windows count bars, not days
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from typing import NamedTuple
 
-Step = dict[str, str]
-"""Columns that can be computed side by side, by name. Names of helper columns start with ``_``."""
+_MAX_WEIGHT_DIGITS = 200
 
-POSITION: Step = {"_position": "row_number() OVER (PARTITION BY {keys} ORDER BY {order}) - 1"}
 
-_MAX_WEIGHT_DIGITS = 200
+class Indicator(NamedTuple):
+    """Columns by name and formula, in four passes over a series. Names of helper columns start with ``_``.
+
+    Each pass may use the columns of the passes before it, and all but the first may use ``_position``,
+    the bar's number from 0. Indicators that are computed together share the passes.
+    """
+
+    lags: Mapping[str, str] = {}
+    block_sums: Mapping[str, str] = {}
+    windows: Mapping[str, str] = {}
+    finals: Mapping[str, str] = {}
+
+
+def combine(*indicators: Indicator) -> Indicator:
+    """One indicator that gives the columns of all, computing shared helper columns once."""
+    combined = Indicator({}, {}, {}, {})
+    for indicator in indicators:
+        for merged, columns in zip(combined, indicator):
+            for name, formula in columns.items():
+                if merged.setdefault(name, formula) != formula:
+                    raise ValueError(f"two indicators define the column {name} differently")
+    return combined
 
 
 def double(value: float) -> str:
@@ -25,6 +46,9 @@ def _over(frame: str = "", within: str = "") -> str:
     return f"OVER (PARTITION BY {{keys}}{within} ORDER BY {{order}} {frame})"
 
 
+POSITION = Indicator(lags={"_position": f"row_number() {_over()} - 1"})
+
+
 def lag(value: str, bars: int = 1) -> str:
     """The value ``bars`` bars earlier, or null."""
     return f"lag({value}, {bars}) {_over()}"
@@ -40,16 +64,23 @@ def running_sum(value: str) -> str:
     return f"sum({value}) {_over('ROWS UNBOUNDED PRECEDING')}"
 
 
-def rolling(aggregate: str, value: str, bars: int) -> str:
-    """An aggregate of the last ``bars`` values, null unless all of them exist."""
+def rolling(aggregate: str, value: str, bars: int, starts_at: int = 0) -> str:
+    """An aggregate of the last ``bars`` values, null until that many exist from position ``starts_at`` on.
+
+    Spark aggregates every frame afresh, so no rounding error lingers from bars that have left it.
+    """
     if bars < 1:
         raise ValueError(f"a window needs at least one bar, not {bars}")
-    window = _over(f"ROWS {bars - 1} PRECEDING")
-    return f"if(count({value}) {window} = {bars}, {aggregate}({value}) {window}, NULL)"
+    return f"if(_position >= {starts_at + bars - 1}, {aggregate}({value}) {_over(f'ROWS {bars - 1} PRECEDING')}, NULL)"
+
+
+def rolling_mean(value: str, bars: int, starts_at: int = 0) -> str:
+    """The plain mean of the last ``bars`` values."""
+    return f"({rolling('sum', value, bars, starts_at)} / {bars})"
 
 
-def decayed_sum(name: str, value: str, decay: float) -> tuple[Step, Step]:
-    """Two steps, to follow ``POSITION``, that give ``s[t] = decay * s[t-1] + value[t]`` as ``name``.
+def decayed_sum(name: str, value: str, decay: float) -> Indicator:
+    """The recurrence ``s[t] = decay * s[t-1] + value[t]``, ready as ``name`` for the final pass.
 
     A window cannot read its own previous result, so the recurrence is unrolled into
     ``decay^t * sum(value[k] / decay^k)``. To keep the weights finite they restart every so many
@@ -57,15 +88,15 @@ def decayed_sum(name: str, value: str, decay: float) -> tuple[Step, Step]:
     older to have decayed by 25 orders of magnitude, far below the precision of a double.
     """
     if decay == 0:
-        return {}, {name: value}
+        return Indicator(windows={name: value})
     size = _block_size(decay)
-    rate, offset, local = double(decay), f"_position % {size}", f"_local_{name}"
+    weight, local = f"pow({double(decay)}, _position % {size})", f"_block_sum_{name}"
     in_block = _over("ROWS UNBOUNDED PRECEDING", within=f", _position div {size}")
     earlier = _over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    inherited = f"last(if({offset} = {size - 1}, {local}, NULL), true) {earlier}"
-    return (
-        {local: f"pow({rate}, {offset}) * sum(({value}) / pow({rate}, {offset})) {in_block}"},
-        {name: f"{local} + coalesce({inherited} * pow({rate}, {offset} + 1), 0)"},
+    inherited = f"last(if(_position % {size} = {size - 1}, {local}, NULL), true) {earlier}"
+    return Indicator(
+        block_sums={local: f"sum(({value}) / {weight}) {in_block}"},
+        windows={name: f"{weight} * ({local} + coalesce({inherited}, 0) * {double(decay**size)})"},
     )
 
 

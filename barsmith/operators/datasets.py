@@ -31,7 +31,7 @@ _LABEL_RULES = {
 # A row of the feature table has all features exactly when it has these: ADX has the longest
 # warm-up, and between them they are null wherever any feature meets a zero divisor. Testing only
 # these lets Spark skip the other features when just the labels are asked for.
-HAS_ALL_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in ("adx", "volatility_10d", "stoch_d", "cmf"))
+HAS_ALL_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in ("adx", "volatility_10d", "stoch_k"))
 
 
 def _per_side(**fields: str) -> Column:
@@ -135,17 +135,20 @@ def split_of_position() -> Column:
     return F.when(F.col("position") < F.col("train_rows"), TRAIN).otherwise(TEST)
 
 
-def with_folds(rows: DataFrame, folds: Column | int = FOLDS) -> DataFrame:
-    """Repeat each row per expanding ``fold`` of its series, with the fold's train and test row counts.
+def with_fold_sizes(rows: DataFrame, folds: Column | int = FOLDS) -> DataFrame:
+    """Set ``train_rows`` and ``test_rows`` to those of each row's ``fold``, numbered from 0.
 
     The series is cut into ``folds + 1`` equal parts, the remainder going to the first. Each fold tests
     one of the later parts and trains on everything before it.
     """
-    count = F.lit(folds)
-    test_rows = F.floor(F.col("complete_rows") / (count + 1))
-    train_rows = F.col("complete_rows") - (count - F.col("fold")) * test_rows
-    numbered = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), count - 1)))
-    return numbered.withColumns({"train_rows": train_rows, "test_rows": test_rows})
+    test_rows = F.floor(F.col("complete_rows") / (folds + 1))
+    train_rows = F.col("complete_rows") - (folds - F.col("fold")) * test_rows
+    return rows.withColumns({"train_rows": train_rows, "test_rows": test_rows})
+
+
+def with_folds(rows: DataFrame, folds: Column | int = FOLDS) -> DataFrame:
+    """Repeat each row per expanding ``fold`` of its series, ``with_fold_sizes``."""
+    return with_fold_sizes(rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1)))), folds)
 
 
 def walk_forward_folds(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import indicators
-from barsmith.functions.indicators import Indicator
-from barsmith.functions.rules import DEFAULT, TREND_SPANS, Thresholds, rule_signals
-from barsmith.functions.windows import lead
+from barsmith.functions.rules import DEFAULT, TREND_SPANS, Thresholds, rule_formulas
+from barsmith.functions.windows import POSITION, Indicator, combine, lead
 
 # The model's inputs, in the order in which it sees them.
 FEATURES = (
@@ -42,8 +41,8 @@ LABELS = ("buy_signal_future", "sell_signal_future")
 
 BY_TICKER = ("ticker",)
 
-RULE_INPUTS = indicators.combine(indicators.rsi(), *map(indicators.ema, TREND_SPANS))
-ALL_FEATURES = indicators.combine(
+RULE_INPUTS = combine(indicators.rsi(), *map(indicators.ema, TREND_SPANS))
+ALL_FEATURES = combine(
     RULE_INPUTS,
     indicators.macd(),
     indicators.stochastic(),
@@ -67,25 +66,30 @@ def with_indicators(
 ) -> DataFrame:
     """Add the columns of the ``wanted`` indicators to clean bars, with one shuffle by ``keys``."""
     series = {"keys": ", ".join(f"`{key}`" for key in keys), "order": f"`{order}`"}
-    steps = [step for step in indicators.combine(*wanted) if step]
-    for step in steps:
-        bars = bars.withColumns({name: F.expr(formula.format(**series)) for name, formula in step.items()})
-    return bars.drop(*(name for step in steps for name in step if name.startswith("_")))
+    passes = [columns for columns in combine(POSITION, *wanted) if columns]
+    for columns in passes:
+        bars = bars.withColumns({name: F.expr(formula.format(**series)) for name, formula in columns.items()})
+    return bars.drop(*(name for columns in passes for name in columns if name.startswith("_")))
 
 
-def with_rule_signals(bars: DataFrame, levels: Thresholds = DEFAULT, keys: Sequence[str] = BY_TICKER) -> DataFrame:
-    """Add both rule signals, and the RSI and averages behind them, to clean bars."""
-    return with_indicators(bars, RULE_INPUTS, keys=keys).withColumns(rule_signals(levels))
+def signals(levels: Thresholds = DEFAULT) -> Indicator:
+    """Both rule signals, and the RSI and averages behind them."""
+    return combine(RULE_INPUTS, Indicator(finals=rule_formulas(levels)))
 
 
-def with_next_bar_labels(signals: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataFrame:
-    """Add the next bar's rule signals as 0 or 1. The last bar has no next one and gets 0."""
-    labels = {label: lead(f"int({signal})", default="0") for label, signal in zip(LABELS, SIGNALS)}
-    return with_indicators(signals, [labels], keys=keys)
+def next_bar_labels(levels: Thresholds = DEFAULT) -> Indicator:
+    """The next bar's rule signals as 0 or 1. The last bar has no next one and gets 0."""
+    rules = rule_formulas(levels)
+    labels = {label: lead(f"int({rules[signal]})", default="0") for label, signal in zip(LABELS, SIGNALS)}
+    return combine(RULE_INPUTS, Indicator(finals=labels))
+
+
+def with_rule_signals(bars: DataFrame, levels: Thresholds = DEFAULT) -> DataFrame:
+    """Add the ``signals`` to clean bars."""
+    return with_indicators(bars, signals(levels))
 
 
 def feature_table(bars: DataFrame, levels: Thresholds = DEFAULT, keys: Sequence[str] = BY_TICKER) -> DataFrame:
     """Add all ``FEATURES``, ``SIGNALS`` and ``LABELS`` to clean bars. Warm-up rows stay, with nulls."""
-    signals = with_indicators(bars, ALL_FEATURES, keys=keys).withColumns(rule_signals(levels))
-    columns = (*bars.columns, *FEATURES, *SIGNALS, *LABELS)
-    return with_next_bar_labels(signals, keys).selectExpr(*(f"`{name}`" for name in columns))
+    derived = with_indicators(bars, ALL_FEATURES, signals(levels), next_bar_labels(levels), keys=keys)
+    return derived.selectExpr(*(f"`{name}`" for name in (*bars.columns, *FEATURES, *SIGNALS, *LABELS)))

@@ -63,7 +63,7 @@ def _last_signal_before(sequence: WindowSpec) -> Column:
     return F.last("signal", ignorenulls=True).over(sequence.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def walk_signals(rows: DataFrame, sequence: WindowSpec, entry: Sequence[str] = ("price",)) -> DataFrame:
+def walk_signals(rows: DataFrame, sequence: WindowSpec, entry: Sequence[str] = ("date", "price")) -> DataFrame:
     """Trade the ``signal`` (BUY, SELL or null) of each row at its ``price``, keeping all rows.
 
     Adds whether the row ``closes`` a trade, the ``entry`` columns of the row that last opened one, and

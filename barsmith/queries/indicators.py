@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.functions import indicators
+from barsmith.functions.windows import Indicator
 from barsmith.operators import features
 from barsmith.queries.bars import CLEAN_BARS_SQL, clean_bars
 from barsmith.sources.schemas import BAR_KEY, BAR_VALUES
@@ -85,7 +86,7 @@ FROM signalled WINDOW series AS (PARTITION BY ticker ORDER BY date)
 FEATURE_TABLE_SQL = FEATURES_OF_BARS_SQL.format(bars=CLEAN_BARS_SQL)
 
 
-def _per_bar(spark: SparkSession, data_dir: str, *wanted: indicators.Indicator) -> DataFrame:
+def _per_bar(spark: SparkSession, data_dir: str, *wanted: Indicator) -> DataFrame:
     return features.with_indicators(clean_bars(spark, data_dir), *wanted).drop(*BAR_VALUES)
 
 
@@ -214,7 +215,7 @@ ZSCORE_SQL = f"SELECT ticker, date, zscore_close FROM ({FEATURE_TABLE_SQL})"
 
 def rule_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bar is oversold in an uptrend (buy) or overbought in a downtrend (sell)."""
-    return features.with_rule_signals(clean_bars(spark, data_dir)).select(*BAR_KEY, *features.SIGNALS)
+    return _per_bar(spark, data_dir, features.signals()).select(*BAR_KEY, *features.SIGNALS)
 
 
 RULE_SIGNALS_SQL = f"SELECT ticker, date, buy_signal, sell_signal FROM ({FEATURE_TABLE_SQL})"
@@ -222,7 +223,7 @@ RULE_SIGNALS_SQL = f"SELECT ticker, date, buy_signal, sell_signal FROM ({FEATURE
 
 def next_bar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next bar's rule signals, which are what the models learn to predict."""
-    return features.with_next_bar_labels(rule_signals(spark, data_dir)).drop(*features.SIGNALS)
+    return _per_bar(spark, data_dir, features.next_bar_labels()).select(*BAR_KEY, *features.LABELS)
 
 
 NEXT_BAR_LABELS_SQL = f"SELECT ticker, date, buy_signal_future, sell_signal_future FROM ({FEATURE_TABLE_SQL})"

@@ -10,7 +10,7 @@ from barsmith.operators import backtests, features, market
 from barsmith.operators.trades import ticker_performance
 from barsmith.queries.bars import AS_OF, CLEAN_BARS_SQL, SCAN_BARS_SQL, clean_bars, scan_bars
 from barsmith.queries.indicators import FEATURE_TABLE_SQL, FEATURES_OF_BARS_SQL, RULE_SIGNALS_SQL, feature_table
-from barsmith.queries.trades import PERFORMANCE_OF_LOG_SQL
+from barsmith.queries.trades import PERFORMANCE_OF_LOG_SQL, POSITIONS_OF_LOG_SQL
 from barsmith.sources.inputs import read_table
 
 
@@ -31,6 +31,17 @@ FROM ({FEATURE_TABLE_SQL})
 RULE_WIN_RATIO_SQL = PERFORMANCE_OF_LOG_SQL.format(log=RULE_LOG_SQL)
 
 
+def rule_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade that the rule closed, with its entry, exit and profit."""
+    return backtests.rule_trades(_signals(spark, data_dir))
+
+
+RULE_TRADES_SQL = f"""
+SELECT ticker, entry_date, entry_price, exit_date, exit_price, pnl
+FROM ({POSITIONS_OF_LOG_SQL.format(log=RULE_LOG_SQL)}) WHERE closed
+"""
+
+
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-wide trading results under the strict, relaxed and default RSI levels."""
     return backtests.threshold_sweep(_signals(spark, data_dir))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -37,25 +39,36 @@ class Folder:
 
     def create(self) -> Folder:
         """Make the folder if it is missing, and raise ``OSError`` unless it can be written to."""
-        try:
-            made = self._files.mkdirs(self._location)
-            self._files.access(self._location, self.spark._jvm.org.apache.hadoop.fs.permission.FsAction.WRITE)
-        except Py4JJavaError as error:
-            raise OSError(f"cannot write to {self.path}: {error.java_exception.getMessage()}") from error
-        if not made:
-            raise OSError(f"cannot write to {self.path}")
-        return self
+        with self.staging():
+            return self
 
     def rename(self, target: Folder) -> None:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    @contextmanager
+    def staging(self) -> Iterator[Folder]:
+        """A new subfolder that readers do not see, which is removed again afterwards."""
+        staged = self._new_child("_staged")
+        try:
+            yield staged
+        finally:
+            self._files.delete(staged._location, True)
+
     def temporary_child(self, prefix: str) -> Folder:
-        """Make a uniquely named subfolder that is removed when the application exits, unless renamed."""
+        """A new subfolder that is removed when the application exits."""
+        child = self._new_child(prefix)
+        self._files.deleteOnExit(child._location)
+        return child
+
+    def _new_child(self, prefix: str) -> Folder:
         child = self / f"{prefix}-{uuid.uuid4().hex}"
-        if not self._files.mkdirs(child._location):
+        try:
+            made = self._files.mkdirs(child._location)
+        except Py4JJavaError as error:
+            raise OSError(f"cannot write to {self.path}: {error.java_exception.getMessage()}") from error
+        if not made:
             raise OSError(f"cannot write to {self.path}")
-        self._files.deleteOnExit(child._location)
         return child
 
 

@@ -29,7 +29,9 @@ def _line_pattern(or_else: str = "") -> str:
 
 
 def _field(name: str) -> Column:
-    return F.btrim(F.split_part("line", F.lit(","), F.lit(list(BARS).index(name) + 1)), F.lit(PADDING))
+    """A field without its padding, or the last one of a line that is too short."""
+    through_field = F.substring_index("line", ",", list(BARS).index(name) + 1)
+    return F.btrim(F.substring_index(through_field, ",", -1), F.lit(PADDING))
 
 
 def is_skipped() -> Column:

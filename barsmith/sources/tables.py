@@ -57,26 +57,18 @@ class LogTable:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).option("basePath", self.folder.path).parquet(*paths)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def append(self, rows: DataFrame, batch: int, even_if_empty: bool = True) -> None:
         """Store the declared columns that ``rows`` has as one batch, unless that batch is stored."""
         target = self.batch_folder(batch)
-        if not target.exists():
-            self._stage(rows).rename(target)
-
-    def append_if_any(self, rows: DataFrame, batch: int) -> None:
-        """Like ``append``, but a batch without rows is left out."""
-        target = self.batch_folder(batch)
-        if not target.exists():
-            staged = self._stage(rows)
-            if not self.spark.read.schema(ddl(self.schema)).parquet(f"{staged.path}/*.parquet").isEmpty():
-                staged.rename(target)
-
-    def _stage(self, rows: DataFrame) -> Folder:
+        if target.exists():
+            return
         present = set(rows.columns)
         columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items() if name in present]
-        staged = self.folder.temporary_child("_staged")
-        rows.selectExpr(*columns).write.mode("append").parquet(staged.path)
-        return staged
+        with self.folder.staging() as staged:
+            written = staged / "rows"
+            rows.selectExpr(*columns).write.parquet(written.path)
+            if even_if_empty or not self.spark.read.schema(ddl(self.schema)).parquet(written.path).isEmpty():
+                written.rename(target)
 
 
 class MergedTable(ABC):
@@ -163,7 +155,7 @@ class GroupedTable(MergedTable):
 
     def discard(self, keys: DataFrame, batch: int) -> DataFrame:
         """Name the keys whose earlier rows go once ``batch`` is added, and return them as stored."""
-        self.discards.append_if_any(keys, batch)
+        self.discards.append(keys, batch, even_if_empty=False)
         return self.discards.read([batch]).drop("batch")
 
     def add(self, rows: DataFrame, batch: int) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.functions.rules import SIDES
+from barsmith.functions.rules import BUY_SIDE, SELL_SIDE, SIDES
 from barsmith.operators.verdicts import RUN_AND_TICKER, alert_rows, chosen_verdict, deserves_alert
 from barsmith.plans.results import ALERTS
 from barsmith.sources.schemas import FORECASTS
@@ -16,9 +16,10 @@ from barsmith.streaming.jobs import StreamingJob
 class AlertOutboxStream(StreamingJob):
     """Decide each run and ticker once, as soon as both its verdicts have arrived.
 
-    Repeats are dropped first, so a pair's aggregate is updated at most twice and complete only on the
-    last update. Verdicts may come any time apart, so no watermark expires this state; use the RocksDB
-    state store when it outgrows memory.
+    The state remembers when each side first came. A pair is emitted by the batch that brings the later
+    side, and not by batches that only repeat it. As an aggregation this combines repeats before the
+    shuffle, which ``dropDuplicates`` would not. Verdicts may come any time apart, so no watermark
+    expires the state; use the RocksDB state store when it outgrows memory.
     """
 
     name = "alert_outbox"
@@ -30,9 +31,15 @@ class AlertOutboxStream(StreamingJob):
         self.alerts = LogTable(spark, f"{folder}/alerts", ALERTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        verdicts = stream.where(F.col("side").isin(*SIDES)).dropDuplicates([*RUN_AND_TICKER, "side"])
-        pairs = verdicts.groupBy(*RUN_AND_TICKER).agg(F.count("*").alias("arrived"), *chosen_verdict(deserves_alert()))
-        return pairs.where((F.col("arrived") == len(SIDES)) & F.col("side").isNotNull())
+        # In a stream this is the time of the micro-batch, which a replay of that batch keeps.
+        verdicts = stream.where(F.col("side").isin(*SIDES)).withColumn("arrived_at", F.current_timestamp())
+        pairs = verdicts.groupBy(*RUN_AND_TICKER).agg(
+            F.min(F.when(F.col("side") == BUY_SIDE, F.col("arrived_at"))).alias("first_buy"),
+            F.min(F.when(F.col("side") == SELL_SIDE, F.col("arrived_at"))).alias("first_sell"),
+            F.max("arrived_at").alias("newest"),
+            *chosen_verdict(deserves_alert()),
+        )
+        return pairs.dropna(subset=["first_buy", "first_sell", "side"]).where("newest IN (first_buy, first_sell)")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.alerts.batch_folder(batch).exists():
