@@ -26,15 +26,12 @@ from barsmith.streaming.bars import BarStoreStream, ChangedClosesStream, DailyRu
 from barsmith.streaming.trades import PairTradesStream
 
 STREAMS = {
-    job.name: job
-    for job in (
-        BarStoreStream,
-        DailyRunStream,
-        ChangedClosesStream,
-        RuleSignalsStream,
-        PairTradesStream,
-        AlertOutboxStream,
-    )
+    "bar_store": BarStoreStream,
+    "daily_run": DailyRunStream,
+    "changed_closes": ChangedClosesStream,
+    "rule_signals": RuleSignalsStream,
+    "pair_trades": PairTradesStream,
+    "alert_outbox": AlertOutboxStream,
 }
 
 
@@ -89,7 +86,7 @@ def tune(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    if options.job == DailyRunStream.name:
+    if STREAMS[options.job] is DailyRunStream:
         inputs = DailyInputs.read(spark, options.inputs, options.format)
         job = DailyRunStream(spark, options.output, inputs, options.as_of)
     else:

@@ -134,7 +134,10 @@ def _grow_trees(
         candidates = np.flatnonzero((totals.imag >= 2 * min_weight) & (depth < params.max_depth[series]))
         if not len(candidates):
             break
-        sums = _child_histograms(sums, chosen, candidates, cells, at[bag] - first, slopes) if depth else sums[candidates]
+        if depth:
+            sums = _child_histograms(sums, chosen, candidates, cells, at.take(bag) - first, slopes)
+        else:
+            sums = sums[candidates]
         chosen, column, edge, improvement = _best_splits(sums, totals[candidates], min_weight[candidates])
         parents = candidates[chosen]
         feature[parents], cut[parents], gain[parents] = columns[column], edge, improvement

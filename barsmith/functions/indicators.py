@@ -79,7 +79,7 @@ def macd(fast: int = 12, slow: int = 26, signal: int = 9, column: str = "close",
     def smoothed(span: int) -> str:
         inner = ema_decay(span)
         if span != signal:
-            return f"({double(inner)} * {gaps[span]} - {double(outer)} * {gaps[signal]}) / {double(inner - outer)}"
+            return f"{double(inner / (inner - outer))} * ({gaps[span]} - {gaps[signal]})"
         # For equal spans that difference turns into weights that grow with a move's age.
         parts.append(decayed_sum(f"_aged{gaps[span]}", f"_position * coalesce({_fall(column, span)}, 0)", inner))
         return f"((_position + 1) * {gaps[span]} - _aged{gaps[span]})"

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A price is the first run of digits, a point and digits. The lookbehind only spares futile retries.
 PRICE_PATTERN = r"(?<![0-9])[0-9]+\.[0-9]+"
-DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # Ticker, close, side, prediction and accuracy.
 ALERT_FORMAT = "%s\nClose: %s\nTomorrow %s: %s (Test Accuracy: %s)"
@@ -22,7 +22,7 @@ def parse_price(text: Column | str) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The date of text that is a real day written exactly as YYYY-MM-DD, else null."""
-    return F.when(text.rlike(DAY_PATTERN), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{DAY_PATTERN}\z"), text.try_cast("date"))
 
 
 def format_date(date: Column) -> Column:
@@ -36,9 +36,10 @@ def format_price(price: Column | str) -> Column:
     Spark's own conversions use exponents, and before Java 19 not always the fewest digits.
     """
 
-    @F.pandas_udf("string")
-    def shortest_decimal(prices: pd.Series) -> pd.Series:
-        return prices.map(lambda value: np.format_float_positional(value, trim="0"), na_action="ignore")
+    @F.arrow_udf("string")
+    def shortest_decimal(prices: pa.Array) -> pa.Array:
+        values = prices.to_pylist()
+        return pa.array([None if v is None else np.format_float_positional(v, trim="0") for v in values], pa.string())
 
     return shortest_decimal(price)
 

@@ -116,7 +116,8 @@ def series_summary(features: DataFrame, *extra: Column, keys: Sequence[str] = BY
 def labelled_rows(features: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataFrame:
     """The rows of trainable series with their final ``label``, ``position`` from 0 and ``split``."""
     by_date = Window.partitionBy(*keys).orderBy("date")
-    whole = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    all_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    whole = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date {all_rows})"
     sides = _per_side(
         signal_label="{signal}",
         fallback_label="{fallback}",
@@ -199,6 +200,12 @@ def packed_series(features: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataF
     )
 
 
+def cut_to_fold(series: DataFrame) -> DataFrame:
+    """Cut the arrays of packed series off after the test rows of their fold."""
+    arrays = ("dates", "closes", "features", "labels")
+    return series.withColumns({name: F.expr(f"slice({name}, 1, int(train_rows + test_rows))") for name in arrays})
+
+
 def with_train_only_weight(series: DataFrame) -> DataFrame:
     """Replace the ``class_weight`` of packed series by one that has not seen their test labels."""
     positives = F.expr("size(array_remove(slice(labels, 1, int(train_rows)), 0))")

@@ -10,8 +10,9 @@ from barsmith.operators.features import FEATURES
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# A quantile is off by at most one rank in this many.
-QUANTILE_ACCURACY = 4000
+# With KLL sketches of this size a quantile's rank is off by less than 0.04%, at 99% confidence.
+SKETCH_SIZE = 8192
+SKETCH_FAN_IN = 512
 
 
 def signal_screen(features: DataFrame) -> DataFrame:
@@ -42,16 +43,19 @@ def monthly_breadth(signals: DataFrame) -> DataFrame:
 
 
 def feature_quantiles(features: DataFrame) -> DataFrame:
-    """Per feature and year, the number of values and their ``QUANTILES`` from mergeable sketches."""
-    levels = f"array({', '.join(map(str, QUANTILES.values()))})"
-    summaries = ", ".join(
-        f"struct('{name}' AS feature, count({name}) AS value_count, "
-        f"percentile_approx({name}, {levels}, {QUANTILE_ACCURACY}) AS quantiles)"
-        for name in FEATURES
-    )
-    years = features.groupBy(F.year("date").alias("year")).agg(F.expr(f"array({summaries})").alias("summaries"))
-    return (
-        years.select("year", F.inline("summaries"))
-        .where("value_count > 0")
-        .selectExpr("feature", "year", "value_count", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
+    """Per feature and year, the exact number of values and their approximate ``QUANTILES``.
+
+    Every task sketches its own rows. The sketches are merged in two steps, so that no task has to take
+    in those of a whole year.
+    """
+    sketches = ", ".join(f"'{name}', kll_sketch_agg_double({name}, {SKETCH_SIZE})" for name in FEATURES)
+    grouped = features.withColumns({"year": F.year("date"), "part": F.spark_partition_id() % SKETCH_FAN_IN})
+    parts = grouped.groupBy("year", "part").agg(F.expr(f"map({sketches}) AS sketches"))
+    merged = (
+        parts.selectExpr("year", "explode(sketches) AS (feature, sketch)")
+        .groupBy("feature", "year")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {SKETCH_SIZE}) AS sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
     )
+    quantiles = (f"kll_sketch_get_quantile_double(sketch, {rank}D) AS {name}" for name, rank in QUANTILES.items())
+    return merged.where("value_count > 0").selectExpr("feature", "year", "value_count", *quantiles)

@@ -120,7 +120,8 @@ def feature_importance(models: DataFrame) -> DataFrame:
     nodes = models.selectExpr(*SERIES, f"concat(model.feature, {numbers}) AS number", "model.gain")
     splits = nodes.select(*SERIES, F.inline(F.arrays_zip("number", "gain"))).where(F.col("number") != LEAF)
     used = splits.groupBy(*SERIES, "number").agg(F.count("gain").alias("splits"), F.sum("gain").alias("gain"))
-    model = Window.partitionBy(*SERIES).orderBy("number").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy(*SERIES).orderBy("number")
+    model = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return used.select(
         *SERIES,
         F.lit(list(FEATURES))[F.col("number")].alias("feature"),

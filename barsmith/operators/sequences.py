@@ -7,7 +7,7 @@ meet in one place to settle what crosses the boundaries. Results do not depend o
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -44,16 +44,32 @@ class BlockedOrder:
         return rows.withColumn("lane", F.when(settled, F.xxhash64(*self.block))), window
 
 
-def running_totals(rows: DataFrame, ordering: BlockedOrder, amounts: Mapping[str, Column]) -> DataFrame:
-    """Add, under each name, the sum of its non-null amount over the key's rows up to this one."""
+def _running(
+    rows: DataFrame,
+    ordering: BlockedOrder,
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column], Column],
+    merge: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Aggregate within each block, and ``merge`` in the aggregate of the earlier blocks, null for the first."""
     block = [*ordering.keys, *ordering.block]
     earlier = Window.partitionBy(*ordering.keys).orderBy(*ordering.block).rowsBetween(Window.unboundedPreceding, -1)
-    sums = rows.groupBy(*block).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    offsets = sums.select(*block, *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts))
+    per_block = rows.groupBy(*block).agg(*(aggregate(value).alias(name) for name, value in values.items()))
+    carried = per_block.withColumns({name: aggregate(F.col(name)).over(earlier) for name in values})
     spread, inside = ordering.by_block(rows)
     so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return spread.join(offsets, block).withColumns(totals)
+    merged = {name: merge(F.col(name), aggregate(value).over(so_far)) for name, value in values.items()}
+    return spread.join(carried, block).withColumns(merged)
+
+
+def running_totals(rows: DataFrame, ordering: BlockedOrder, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name, the sum of its non-null amount over the key's rows up to this one."""
+    return _running(rows, ordering, amounts, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own)
+
+
+def running_maxima(rows: DataFrame, ordering: BlockedOrder, values: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name, the greatest of its values over the key's rows up to this one."""
+    return _running(rows, ordering, values, F.max, F.greatest)
 
 
 def changes_only(rows: DataFrame, ordering: BlockedOrder, value: str) -> DataFrame:

@@ -163,7 +163,7 @@ def pnl_history(walked: DataFrame) -> DataFrame:
     days = walked.where("closes AND date IS NOT NULL").groupBy("date").agg(*trade_totals())
     by_month = BlockedOrder(keys=(), block=("month",), order=("date",))
     amounts = {f"total_{name}": F.col(name) for name in ("trades", "wins", "pnl")}
-    return running_totals(days.withColumn("month", F.substring("date", 1, 7)), by_month, amounts).select(
+    return running_totals(days.withColumn("month", F.expr("coalesce(left(date, 7), '')")), by_month, amounts).select(
         F.col("date").alias("exit_date"),
         F.col("trades").alias("day_trades"),
         F.col("pnl").alias("day_pnl"),

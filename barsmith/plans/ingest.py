@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barsmith.sources.lines import INCOMPLETE, MALFORMED, parsed_bars, with_line_status
+from barsmith.sources.lines import parsed_bars, rejected_lines
 from barsmith.sources.schemas import BAR_LINES, BARS
 from barsmith.sources.tables import LogTable
 
@@ -19,6 +18,5 @@ class LineIngest:
 
     def load(self, lines: DataFrame, batch: int) -> None:
         """Store one batch of lines, without a shuffle. Headers and blank lines are left out."""
-        classified = with_line_status(lines)
-        self.quarantine.append(classified.where(F.col("status").isin(MALFORMED, INCOMPLETE)), batch)
-        self.bars.append(parsed_bars(classified), batch)
+        self.quarantine.append(rejected_lines(lines), batch)
+        self.bars.append(parsed_bars(lines), batch)

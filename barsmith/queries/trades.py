@@ -56,7 +56,8 @@ SELECT ticker, entry.row_id AS entry_row_id, entry.date AS entry_date, entry.pri
 FROM (SELECT ticker, arg_min(fields, place) FILTER (signal = 'BUY') AS entry,
              arg_min(fields, place) FILTER (signal = 'SELL') AS sale
       FROM (SELECT *, struct_pack(row_id, date, price) AS fields, row_number() OVER log AS place,
-                   count(*) FILTER (signal = 'SELL') OVER (log ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS sales
+                   count(*) FILTER (signal = 'SELL')
+                       OVER (log ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS sales
             FROM ({log}) WHERE ticker IS NOT NULL
             WINDOW log AS (PARTITION BY ticker ORDER BY date NULLS LAST, row_id NULLS LAST, run_id))
       GROUP BY ticker, sales)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.text import parse_day
+from barsmith.functions.text import DAY_PATTERN
 from barsmith.sources.schemas import BARS, PRICES
 
 OK, INCOMPLETE, MALFORMED, SKIPPED = "ok", "incomplete", "malformed", "skipped"
@@ -17,42 +17,35 @@ OK, INCOMPLETE, MALFORMED, SKIPPED = "ok", "incomplete", "malformed", "skipped"
 HEADER_START = "Ticker"
 PADDING = " \r"
 
-_TEXT = f"[^,{PADDING}][^,]*+"
-_PRICE = r"-?[0-9]+(?:\.[0-9]+)?"
+_PAD = f"[{PADDING}]*+"
+_TICKER = f"(?!{HEADER_START}{_PAD},)[^,]++"
+_PRICE = r"-?[0-9]++(?:\.[0-9]++)?"
 _VOLUME = "[0-9]{1,18}"
 _OR_MISSING = "|null|NaN|"
 
 
-def _line_pattern(or_else: str = "") -> str:
-    fields = [_TEXT, _TEXT, *[_PRICE + or_else] * len(PRICES), _VOLUME + or_else]
-    return r"\A" + ",".join(f"[{PADDING}]*+(?:{field})[{PADDING}]*+" for field in fields) + r"\z"
-
-
-def _field(name: str) -> Column:
-    """A field without its padding, or the last one of a line that is too short."""
-    through_field = F.substring_index("line", ",", list(BARS).index(name) + 1)
-    return F.btrim(F.substring_index(through_field, ",", -1), F.lit(PADDING))
+def _is_well_formed(number_or: str = "") -> Column:
+    """Whether a line has seven fields of the right form, with a date that exists."""
+    fields = [_TICKER, DAY_PATTERN, *[_PRICE + number_or] * len(PRICES), _VOLUME + number_or]
+    pattern = ",".join(f"{_PAD}(?:{field}){_PAD}" for field in fields)
+    date = F.substring_index(F.substring_index("line", ",", 2), ",", -1).try_cast("date")
+    return F.col("line").rlike(rf"\A{pattern}\z") & date.isNotNull()
 
 
 def is_skipped() -> Column:
     """Whether a line is null, blank or a header."""
-    return F.col("line").isNull() | (F.btrim("line", F.lit(PADDING)) == "") | (_field("ticker") == HEADER_START)
-
-
-def with_line_status(lines: DataFrame) -> DataFrame:
-    """Add a ``status``: skipped, malformed, incomplete (a number is missing) or ok."""
-    line = F.col("line")
-    status = (
-        F.when(is_skipped(), SKIPPED)
-        .when(parse_day(_field("date")).isNull(), MALFORMED)
-        .when(line.rlike(_line_pattern()), OK)
-        .when(line.rlike(_line_pattern(_OR_MISSING)), INCOMPLETE)
-        .otherwise(MALFORMED)
-    )
-    return lines.withColumn("status", status)
-
-
-def parsed_bars(classified: DataFrame) -> DataFrame:
-    """The ok lines of ``with_line_status``, with the typed columns of a bar added."""
-    typed = {name: _field(name).try_cast(kind) for name, kind in BARS.items()}
-    return classified.where(F.col("status") == OK).withColumns(typed)
+    return F.col("line").isNull() | F.col("line").rlike(rf"\A{_PAD}(?:\z|{HEADER_START}{_PAD}(?:,|\z))")
+
+
+def parsed_bars(lines: DataFrame) -> DataFrame:
+    """The lines that hold a complete bar, with its typed columns added. Casts ignore the padding."""
+    fields = F.col("fields")
+    typed = {name: fields[index].try_cast(kind) for index, (name, kind) in enumerate(BARS.items())}
+    split = lines.where(_is_well_formed()).withColumn("fields", F.split("line", ","))
+    return split.withColumns({**typed, "ticker": F.btrim(fields[0], F.lit(PADDING))}).drop("fields")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither bars nor skipped. Their ``status`` is incomplete if only a number is missing."""
+    status = F.when(_is_well_formed(_OR_MISSING), INCOMPLETE).otherwise(MALFORMED)
+    return lines.where(~_is_well_formed() & ~is_skipped()).withColumn("status", status)
