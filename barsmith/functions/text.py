@@ -49,5 +49,5 @@ def alert_message() -> Column:
 
     ``format_number`` rounds the exact binary value, ties to even, which ``%.2f`` does not.
     """
-    accuracy = F.format_number("accuracy", 2)
+    accuracy = F.expr("format_number(accuracy, '0.00')")
     return F.format_string(ALERT_FORMAT, "ticker", format_price("close"), "side", "prediction", accuracy)

@@ -52,8 +52,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     which says little about the time that fitting them takes.
     """
     spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    configured = (int(spark.conf.get(setting) or 0) for setting in settings)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, *configured), *keys)
 
 
 def fit_models(series: DataFrame, outputs: Sequence[str], params: TreeParams = TreeParams()) -> DataFrame:

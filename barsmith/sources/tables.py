@@ -41,8 +41,12 @@ class LogTable:
         """The highest stored batch number, or -1 for a table without batches."""
         return max(self.batches(), default=-1)
 
-    def batch_folder(self, batch: int) -> Folder:
-        return self.folder / f"batch={batch}"
+    def has(self, batch: int) -> bool:
+        return self._batch_folder(batch).exists()
+
+    def size(self, batches: Sequence[int]) -> int:
+        """Bytes in the given stored batches."""
+        return sum(self._batch_folder(batch).size() for batch in batches)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of the given batches, with their ``batch`` number.
@@ -51,7 +55,7 @@ class LogTable:
         exist reads as empty.
         """
         schema = {**self.schema, "batch": "bigint"}
-        folders = [self.folder] if batches is None else map(self.batch_folder, batches)
+        folders = [self.folder] if batches is None else map(self._batch_folder, batches)
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:
             return empty_frame(self.spark, schema)
@@ -59,8 +63,7 @@ class LogTable:
 
     def append(self, rows: DataFrame, batch: int, even_if_empty: bool = True) -> None:
         """Store the declared columns that ``rows`` has as one batch, unless that batch is stored."""
-        target = self.batch_folder(batch)
-        if target.exists():
+        if self.has(batch):
             return
         present = set(rows.columns)
         columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items() if name in present]
@@ -68,25 +71,26 @@ class LogTable:
             written = staged / "rows"
             rows.selectExpr(*columns).write.parquet(written.path)
             if even_if_empty or not self.spark.read.schema(ddl(self.schema)).parquet(written.path).isEmpty():
-                written.rename(target)
+                written.rename(self._batch_folder(batch))
+
+    def _batch_folder(self, batch: int) -> Folder:
+        return self.folder / f"batch={batch}"
 
 
 class MergedTable(ABC):
-    """A table that stores changes as they come and combines them when it is read.
+    """A table that stores changes as they come, in rising batches, and combines them when it is read.
 
-    A merge therefore costs as much as the change, not as much as the table. Once the changes
-    outweigh the last snapshot they are folded into a new one, which keeps reads within a small
-    multiple of the table's size. Each row tells the batches that it was ``created_in`` and last
+    A merge therefore costs as much as the change, not as much as the table. Once the changes outweigh
+    the last snapshot, or are very many, they are folded into a new one, which keeps a read within a
+    small multiple of the table's size. Each row tells the batches that it was ``created_in`` and last
     ``updated_in``.
     """
 
-    MIN_BATCHES_TO_COMPACT = 8
+    FEWEST_TO_COMPACT, MOST_UNCOMPACTED = 8, 256
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str]):
         stored = {**schema, "created_in": "bigint", "updated_in": "bigint"}
-        self.schema = schema
         self.key = list(key)
-        self.identity = list(key)
         self.changes = LogTable(spark, f"{path}/changes", stored)
         self.snapshots = LogTable(spark, f"{path}/snapshots", stored)
 
@@ -94,14 +98,13 @@ class MergedTable(ABC):
         """The highest merged batch number, or -1 if nothing was merged yet."""
         return self.changes.last_batch()
 
-    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows. Naming the ``columns`` needed besides the key makes combining them cheaper."""
+    def read(self, without: Sequence[str] = ()) -> DataFrame:
+        """The current rows. Combining them is cheaper ``without`` the columns that are not needed."""
         snapshot, changes = self._live_batches()
         rows = self.changes.read(changes)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read(snapshot))
-        unused = [] if columns is None else set(self.schema).difference(self.identity, columns)
-        rows = rows.drop("batch", *unused)
+        rows = rows.drop("batch", *without)
         return self._combine(rows, changes) if len(snapshot) + len(changes) > 1 else rows
 
     def compact(self) -> None:
@@ -117,12 +120,14 @@ class MergedTable(ABC):
         return snapshot, [batch for batch in self.changes.batches() if batch > max(snapshot, default=-1)]
 
     def _commit(self, rows: DataFrame, batch: int) -> None:
+        if batch <= self.last_batch():
+            return
         self.changes.append(rows.withColumns({"created_in": F.lit(batch), "updated_in": F.lit(batch)}), batch)
         snapshot, changes = self._live_batches()
-        if len(changes) >= self.MIN_BATCHES_TO_COMPACT:
-            folded = sum(self.snapshots.batch_folder(number).size() for number in snapshot)
-            if sum(self.changes.batch_folder(number).size() for number in changes) > folded:
-                self.compact()
+        if len(changes) >= self.MOST_UNCOMPACTED or (
+            len(changes) >= self.FEWEST_TO_COMPACT and self.changes.size(changes) > self.snapshots.size(snapshot)
+        ):
+            self.compact()
 
 
 class UpsertTable(MergedTable):
@@ -131,17 +136,16 @@ class UpsertTable(MergedTable):
     def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], version: str | None = None):
         super().__init__(spark, path, schema, key)
         self.version = version
-        self.identity += [version] if version else []
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        """Merge ``rows``, which hold each key at most once. A merged batch number is not merged again."""
+        """Merge ``rows``, which hold each key at most once. A number not above the last is a retry and is ignored."""
         self._commit(rows, batch)
 
     def _combine(self, rows: DataFrame, changes: Sequence[int]) -> DataFrame:
-        values = [name for name in rows.columns if name in self.schema and name not in self.key]
+        values = F.struct(*rows.drop(*self.key, "created_in").columns)
         rank = F.struct(self.version, -F.col("updated_in")) if self.version else F.col("updated_in")
         winners = rows.groupBy(*self.key).agg(
-            F.max_by(F.struct(*values, "updated_in"), rank).alias("winner"), F.min("created_in").alias("created_in")
+            F.max_by(values, rank).alias("winner"), F.min("created_in").alias("created_in")
         )
         return winners.select(*self.key, "winner.*", "created_in").select(*rows.columns)
 

@@ -42,7 +42,7 @@ class AlertOutboxStream(StreamingJob):
         return pairs.dropna(subset=["first_buy", "first_sell", "side"]).where("newest IN (first_buy, first_sell)")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if self.alerts.batch_folder(batch).exists():
+        if self.alerts.has(batch):
             # The state only advances when the batch is computed, so a replay must consume it too.
             rows.write.format("noop").mode("append").save()
         else:
