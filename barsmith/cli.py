@@ -42,7 +42,7 @@ def _table(spark: SparkSession, options: argparse.Namespace, name: str) -> DataF
 def daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Forecast the watched tickers that changed; store signals, metrics, performance and alerts."""
     inputs, results = DailyInputs.read(spark, options.inputs, options.format), Results(spark, options.output)
-    catch_up(options.since or options.as_of, options.as_of, inputs, results).show()
+    catch_up(options.since or options.as_of, options.as_of, inputs, results, force=options.force).show()
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(daily)
     command.add_argument("--as-of", required=True, help="the last day whose bars count", **day)
     command.add_argument("--since", help="also make up for every day from this one on", **day)
+    command.add_argument("--force", action="store_true", help="also process tickers whose last close is unchanged")
     add(ingest).add_argument("--batch", required=True, type=int, help="number of this load; a retry uses the same")
     for run in (merge, publish, report, train):
         add(run)

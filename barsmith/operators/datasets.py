@@ -15,6 +15,8 @@ from barsmith.functions.scores import TEST, TRAIN
 from barsmith.operators.features import BY_TICKER, FEATURES, LABELS
 from barsmith.sources.schemas import require_columns
 
+SERIES = ("ticker", "side")
+
 MIN_ROWS = 30
 TEST_PARTS = 5
 FOLDS = 5
@@ -22,32 +24,32 @@ FOLDS = 5
 OK, TOO_FEW_ROWS, ONE_CLASS, FIT_FAILED = "ok", "too_few_rows", "one_class", "fit_failed"
 FROM_SIGNAL, FROM_FALLBACK = "signal", "fallback"
 
-# Per side, the normal label and the fallback for series in which that has only one class.
-_LABEL_RULES = {
-    BUY_SIDE: {FROM_SIGNAL: "buy_signal_future", FROM_FALLBACK: f"int(rsi < {RELAXED.buy_below})"},
-    SELL_SIDE: {FROM_SIGNAL: "sell_signal_future", FROM_FALLBACK: f"int(rsi > {RELAXED.sell_above})"},
+# Per side, the normal labelling and the fallback for series in which that has only one class.
+_LABELLINGS = {
+    "buy_signal": "buy_signal_future",
+    "buy_fallback": f"int(rsi < {RELAXED.buy_below})",
+    "sell_signal": "sell_signal_future",
+    "sell_fallback": f"int(rsi > {RELAXED.sell_above})",
 }
 
 # A row of the feature table has all features exactly when it has these: ADX has the longest
 # warm-up, and between them they are null wherever any feature meets a zero divisor. Testing only
 # these lets Spark skip the other features when just the labels are asked for.
-HAS_ALL_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in ("adx", "volatility_10d", "stoch_k"))
+HAS_ALL_FEATURES = "adx IS NOT NULL AND volatility_10d IS NOT NULL AND stoch_k IS NOT NULL"
 
 
-def _per_side(**fields: str) -> Column:
-    """One row per ``side``. In the fields' formulas ``{signal}`` and ``{fallback}`` are its labels."""
-    sides = (
-        ", ".join([f"'{side}' AS side", *(f"{formula.format(**rules)} AS {name}" for name, formula in fields.items())])
-        for side, rules in _LABEL_RULES.items()
-    )
-    return F.expr(f"array({', '.join(f'struct({side})' for side in sides)})")
+def _by_side(rows: DataFrame, *names: str) -> DataFrame:
+    """Give each row once per ``side``, with that side's ``buy_<name>`` or ``sell_<name>`` as ``<name>``."""
+    buy, sell = ([f"{side}_{name}" for name in names] for side in ("buy", "sell"))
+    stacked = F.stack(F.lit(2), F.lit(BUY_SIDE), *buy, F.lit(SELL_SIDE), *sell).alias("side", *names)
+    return rows.select("*", stacked).drop(*buy, *sell)
 
 
 def training_frame(features: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataFrame:
     """The complete feature rows, once per side, with that side's normal ``label``."""
     require_columns(features.columns, (*FEATURES, *LABELS), "the feature table")
-    sided = features.dropna(subset=list(FEATURES)).select("*", F.inline(_per_side(label="{signal}")))
-    return sided.select(*keys, "side", "date", *FEATURES, "label")
+    sided = _by_side(features.dropna(subset=list(FEATURES)), "signal_future")
+    return sided.selectExpr(*keys, "side", "date", *FEATURES, "signal_future AS label")
 
 
 def class_weight(positives: Column, rows: Column) -> Column:
@@ -55,36 +57,33 @@ def class_weight(positives: Column, rows: Column) -> Column:
     return (rows - positives) / F.greatest(positives, F.lit(1))
 
 
-def _with_verdict(counts: DataFrame) -> DataFrame:
+def _from_label_source(name: str) -> Column:
+    return F.expr(f"if(label_source = '{FROM_FALLBACK}', fallback_{name}, signal_{name})")
+
+
+def _with_training_plan(counts: DataFrame) -> DataFrame:
     """Decide from ``complete_rows`` and the positives under both labellings how a series is trained."""
+    rows, positives = F.col("complete_rows"), _from_label_source("positives")
     classes = {
         f"{source}_classes": F.expr(f"int({source}_positives > 0) + int({source}_positives < complete_rows)")
         for source in (FROM_SIGNAL, FROM_FALLBACK)
     }
-    rows = F.col("complete_rows")
-    enough = rows >= MIN_ROWS
     source = F.when(F.col("signal_classes") == 2, FROM_SIGNAL).when(F.col("fallback_classes") == 2, FROM_FALLBACK)
-    positives = _from_source("positives")
-    return (
-        counts.withColumns(classes)
-        .withColumns(
-            {
-                "status": F.when(~enough, TOO_FEW_ROWS).when(source.isNull(), ONE_CLASS).otherwise(OK),
-                "label_source": F.when(enough, source),
-            }
-        )
-        .withColumns(
-            {
-                "positives": positives,
-                "class_weight": class_weight(positives, rows),
-                "train_rows": F.when(F.col("status") == OK, rows - F.ceil(rows / TEST_PARTS)).otherwise(0),
-            }
-        )
-    )
+    gates = {
+        "status": F.when(rows < MIN_ROWS, TOO_FEW_ROWS).when(source.isNull(), ONE_CLASS).otherwise(OK),
+        "label_source": F.when(rows >= MIN_ROWS, source),
+    }
+    sizes = {
+        "positives": positives,
+        "class_weight": class_weight(positives, rows),
+        "train_rows": F.when(F.col("status") == OK, rows - F.ceil(rows / TEST_PARTS)).otherwise(0),
+    }
+    return counts.withColumns(classes).withColumns(gates).withColumns(sizes)
 
 
-def _from_source(suffix: str) -> Column:
-    return F.expr(f"if(label_source = '{FROM_FALLBACK}', fallback_{suffix}, signal_{suffix})")
+def trainable(series: DataFrame) -> DataFrame:
+    """Keep the series that have enough rows and both classes."""
+    return series.where(F.col("status") == OK)
 
 
 def row_counts(features: DataFrame, *extra: Column, keys: Sequence[str] = BY_TICKER) -> DataFrame:
@@ -105,30 +104,25 @@ def series_summary(features: DataFrame, *extra: Column, keys: Sequence[str] = BY
     ``positives`` and ``class_weight`` cover the final labels of all its rows. ``train_rows`` leaves the
     last fifth for testing. ``extra`` are further aggregates over the ticker's rows.
     """
-    positives = _per_side(
-        signal_positives=f"count_if({HAS_ALL_FEATURES} AND {{signal}} = 1)",
-        fallback_positives=f"count_if({HAS_ALL_FEATURES} AND {{fallback}} = 1)",
+    positives = (
+        F.expr(f"count_if({HAS_ALL_FEATURES} AND {label} = 1) AS {name}_positives")
+        for name, label in _LABELLINGS.items()
     )
-    tickers = row_counts(features, positives.alias("sides"), *extra, keys=keys)
-    return _with_verdict(tickers.select("*", F.inline("sides")).drop("sides"))
+    tickers = row_counts(features, *positives, *extra, keys=keys)
+    return _with_training_plan(_by_side(tickers, "signal_positives", "fallback_positives"))
 
 
 def labelled_rows(features: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataFrame:
     """The rows of trainable series with their final ``label``, ``position`` from 0 and ``split``."""
     by_date = Window.partitionBy(*keys).orderBy("date")
-    all_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    whole = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date {all_rows})"
-    sides = _per_side(
-        signal_label="{signal}",
-        fallback_label="{fallback}",
-        signal_positives=f"sum({{signal}}) {whole}",
-        fallback_positives=f"sum({{fallback}}) {whole}",
-    )
-    counted = features.where(HAS_ALL_FEATURES).withColumns(
-        {"position": F.row_number().over(by_date) - 1, "complete_rows": F.expr(f"count(*) {whole}"), "sides": sides}
-    )
-    rows = _with_verdict(counted.select("*", F.inline("sides")).drop("sides")).where(F.col("status") == OK)
-    return rows.withColumns({"label": _from_source("label"), "split": split_of_position()})
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {"position": F.row_number().over(by_date) - 1, "complete_rows": F.count("*").over(whole)}
+    for name, label in _LABELLINGS.items():
+        columns |= {f"{name}_label": F.expr(label), f"{name}_positives": F.sum(F.expr(label)).over(whole)}
+    counted = features.where(HAS_ALL_FEATURES).withColumns(columns)
+    sided = _by_side(counted, "signal_label", "fallback_label", "signal_positives", "fallback_positives")
+    final = {"label": _from_label_source("label"), "split": split_of_position()}
+    return trainable(_with_training_plan(sided)).withColumns(final)
 
 
 def split_of_position() -> Column:
@@ -175,29 +169,23 @@ def packed_series(features: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataF
     ``last_close`` are those of the ticker's last bar, complete or not.
     """
     require_columns(features.columns, (*FEATURES, *LABELS), "the feature table")
-    labels = {f"{side}_{source}": rule for side, rules in _LABEL_RULES.items() for source, rule in rules.items()}
     series = series_summary(
         features,
-        packed_rows(*(f"{rule} AS {name}" for name, rule in labels.items())),
-        F.expr("max(date) AS last_date"),
-        F.expr("max_by(close, date) AS last_close"),
+        packed_rows(*(f"{label} AS {name}" for name, label in _LABELLINGS.items())),
+        F.max("date").alias("last_date"),
+        F.max_by("close", "date").alias("last_close"),
         keys=keys,
     )
-    choices = " ".join(f"WHEN '{name}' THEN rows.{name}" for name in labels)
-    return series.selectExpr(
-        *keys,
-        "side",
-        "status",
-        "last_date",
-        "last_close",
-        "complete_rows",
-        "train_rows",
-        "class_weight",
+    unzipped = series.selectExpr(
+        "*",
         "rows.date AS dates",
         "rows.close AS closes",
         "rows.features AS features",
-        f"CASE concat(side, '_', label_source) {choices} END AS labels",
+        f"if(side = '{BUY_SIDE}', rows.buy_signal, rows.sell_signal) AS signal_labels",
+        f"if(side = '{BUY_SIDE}', rows.buy_fallback, rows.sell_fallback) AS fallback_labels",
     )
+    facts = ("side", "status", "last_date", "last_close", "complete_rows", "train_rows", "class_weight")
+    return unzipped.select(*keys, *facts, "dates", "closes", "features", _from_label_source("labels").alias("labels"))
 
 
 def cut_to_fold(series: DataFrame) -> DataFrame:
@@ -206,7 +194,12 @@ def cut_to_fold(series: DataFrame) -> DataFrame:
     return series.withColumns({name: F.expr(f"slice({name}, 1, int(train_rows + test_rows))") for name in arrays})
 
 
+def count_in_train_rows(flags: Column) -> Column:
+    """How many of a packed series' train rows have their flag set, given an array with a flag per row."""
+    return F.size(F.filter(flags, lambda flag, position: flag & (position < F.col("train_rows"))))
+
+
 def with_train_only_weight(series: DataFrame) -> DataFrame:
     """Replace the ``class_weight`` of packed series by one that has not seen their test labels."""
-    positives = F.expr("size(array_remove(slice(labels, 1, int(train_rows)), 0))")
+    positives = count_in_train_rows(F.col("labels").cast("array<boolean>"))
     return series.withColumn("class_weight", class_weight(positives, F.col("train_rows")))

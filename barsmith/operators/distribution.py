@@ -1,0 +1,25 @@
+"""Choose where rows go when Spark's own estimate would mislead it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores.
+
+    The count is explicit because adaptive execution would merge partitions by their size in bytes,
+    which says little about the time that fitting them takes.
+    """
+    spark = rows.sparkSession
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    configured = (int(spark.conf.get(setting) or 0) for setting in settings)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, *configured), *keys)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a table of narrow rows for broadcast if it has few of them. A larger one is shuffled as usual."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

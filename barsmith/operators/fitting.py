@@ -45,18 +45,6 @@ CELLS_PER_GROUP = 10_000_000
 MIN_PROBABILITY = 1e-15
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores.
-
-    The count is explicit because adaptive execution would merge partitions by their size in bytes,
-    which says little about the time that fitting them takes.
-    """
-    spark = rows.sparkSession
-    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    configured = (int(spark.conf.get(setting) or 0) for setting in settings)
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, *configured), *keys)
-
-
 def fit_models(series: DataFrame, outputs: Sequence[str], params: TreeParams = TreeParams()) -> DataFrame:
     """Fit one model per row, and replace the row's ``features`` with the named ``outputs``.
 

@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.boosting import LEAF, TreeParams
 from barsmith.functions.scores import SPLITS, predicted_class
-from barsmith.operators.datasets import FIT_FAILED, HAS_ALL_FEATURES, OK, packed_rows, packed_series, split_of_position
-from barsmith.operators.evaluation import SERIES, model_summary
+from barsmith.operators.datasets import (
+    FIT_FAILED,
+    HAS_ALL_FEATURES,
+    OK,
+    SERIES,
+    count_in_train_rows,
+    packed_rows,
+    packed_series,
+    split_of_position,
+    trainable,
+)
+from barsmith.operators.distribution import spread
+from barsmith.operators.evaluation import model_summary
 from barsmith.operators.features import BY_TICKER, FEATURES, feature_table
-from barsmith.operators.fitting import apply_models, fit_models, spread
+from barsmith.operators.fitting import apply_models, fit_models
 
 
 def model_inputs(bars: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataFrame:
@@ -20,11 +31,6 @@ def model_inputs(bars: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataFrame:
     return packed_series(feature_table(spread(bars, *keys), keys=keys), keys)
 
 
-def trainable(series: DataFrame) -> DataFrame:
-    """The series that have enough rows and both classes."""
-    return series.where(F.col("status") == OK)
-
-
 def scored_rows(fitted: DataFrame, *kept: str) -> DataFrame:
     """Unpack fitted series into rows with a ``split``, ``probability`` and ``prediction``.
 
@@ -64,38 +70,37 @@ def forecast_signals(
     )
 
 
-def share_predicted_rightly() -> str:
-    """Formula for the accuracy of a fitted series on its own train rows."""
-    hits = "zip_with(labels, probabilities, (label, chance) -> int(chance > 0.5D) = label)"
-    return f"size(array_remove(slice({hits}, 1, int(train_rows)), false)) / train_rows"
+def train_accuracy() -> Column:
+    """The share of a fitted series' train rows that its ``probabilities`` predict rightly."""
+    right = F.zip_with("labels", "probabilities", lambda label, chance: label == (chance > 0.5).cast("int"))
+    return count_in_train_rows(right) / F.col("train_rows")
 
 
 def train_models(series: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:
     """The fitted ``model`` of each trainable series, with its size and its accuracy on the train rows."""
     fitted = fit_models(trainable(series), ["model", "probabilities"], params).where("model IS NOT NULL")
-    return fitted.selectExpr(
+    return fitted.withColumn("train_accuracy", train_accuracy()).selectExpr(
         *SERIES,
         "train_rows",
         "element_at(dates, int(train_rows)) AS train_end",
         "class_weight",
-        "size(model.depth) - size(array_remove(model.depth, 0)) AS trees",
+        "size(filter(model.depth, depth -> depth = 0)) AS trees",
         "coalesce(array_max(model.depth), 0) AS deepest",
-        f"{share_predicted_rightly()} AS train_accuracy",
+        "train_accuracy",
         "last_date",
         "model",
     )
 
 
 def score_new_bars(models: DataFrame, features: DataFrame) -> DataFrame:
-    """Score the complete feature rows that are newer than any bar their ticker had in ``train_models``."""
-    seen = models.groupBy("ticker").agg(F.min("last_date").alias("last_date"))
-    new_rows = features.join(seen, "ticker").where(f"date > last_date AND {HAS_ALL_FEATURES}")
-    series = new_rows.groupBy("ticker").agg(packed_rows()).join(models, "ticker")
-    scored = apply_models(
-        series.selectExpr(*SERIES, "last_date", "model", "rows.date", "rows.close", "rows.features")
-    ).withColumnRenamed("probabilities", "probability")
-    rows = scored.select(*SERIES, "last_date", F.inline(F.arrays_zip("date", "close", "probability")))
-    return rows.where("date > last_date").drop("last_date").withColumn("prediction", predicted_class())
+    """Score, with each of the ``train_models``, the complete feature rows after the last bar it saw."""
+    seen_by_all = models.groupBy("ticker").agg(F.min("last_date").alias("last_date"))
+    new_to_any = features.join(seen_by_all, "ticker").where(f"date > last_date AND {HAS_ALL_FEATURES}")
+    series = new_to_any.groupBy("ticker").agg(packed_rows()).join(models, "ticker")
+    unseen = series.withColumn("rows", F.expr("filter(rows, row -> row.date > last_date)")).where("size(rows) > 0")
+    scored = apply_models(unseen.select(*SERIES, "model", "rows.date", "rows.close", "rows.features"))
+    rows = F.inline(F.arrays_zip("date", "close", "probabilities")).alias("date", "close", "probability")
+    return scored.select(*SERIES, rows).withColumn("prediction", predicted_class())
 
 
 def loss_curves(series: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:

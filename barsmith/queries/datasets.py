@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import datasets
 from barsmith.operators.features import FEATURES
-from barsmith.operators.models import trainable
 from barsmith.queries.bars import CLEAN_BARS_SQL
 from barsmith.queries.indicators import FEATURE_TABLE_SQL, feature_table
 
@@ -106,7 +105,7 @@ FROM ({FALLBACK_LABELS_SQL})
 
 def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that balances each model's positive rows against its negative ones."""
-    return trainable(_summary(spark, data_dir)).selectExpr(
+    return datasets.trainable(_summary(spark, data_dir)).selectExpr(
         "ticker", "side", "positives", "complete_rows - positives AS negatives", "class_weight"
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.boosting import TreeParams
 from barsmith.functions.scores import SPLIT_SCORES
 from barsmith.operators import models
+from barsmith.operators.datasets import trainable
 from barsmith.operators.features import FEATURES
 from barsmith.operators.fitting import apply_models, fit_models
 from barsmith.operators.pooled import pooled_scores
@@ -19,6 +20,7 @@ from barsmith.plans.training import ModelStore
 from barsmith.queries import datasets, storage
 from barsmith.queries import models as queries
 from barsmith.queries.bars import LATEST_BAR_SQL, clean_bars
+from barsmith.queries.evaluation import PERSISTENCE_BASELINE_SQL
 from tests.compare import assert_rows, connect, sql_rows
 
 SERIES = ["ticker", "side"]
@@ -130,6 +132,16 @@ def test_walk_forward_trades_follow_out_of_sample_probabilities(spark, data_dir)
             entries.setdefault(row.ticker, row.close)
 
 
+def test_the_lift_sets_each_model_against_the_baseline_on_the_same_rows(spark, data_dir, scored):
+    baseline = sql_frame(PERSISTENCE_BASELINE_SQL, data_dir).sort_values(SERIES)
+    tested = scored[scored.split == "test"].merge(baseline[SERIES])
+    accuracy = (tested.label == tested.prediction).groupby([tested.ticker, tested.side]).mean().to_numpy()
+    lift = queries.model_lift(spark, data_dir).toPandas().sort_values(SERIES)
+    assert tuples(lift, *SERIES, "baseline_accuracy", "baseline_f1") == tuples(baseline, *SERIES, "accuracy", "f1")
+    assert lift.test_positives.tolist() == tested.groupby(SERIES).label.sum().tolist()
+    assert lift.accuracy_lift.to_numpy() == pytest.approx(accuracy - baseline.accuracy.to_numpy(), abs=5.1e-5)
+
+
 def test_scores_ignore_partitioning_and_other_tickers(spark, data_dir, scored):
     few = sorted(set(scored.ticker))[::9]
     bars = clean_bars(spark, data_dir).where(F.col("ticker").isin(few)).orderBy(F.rand(1))
@@ -177,7 +189,7 @@ def test_stored_models_give_exactly_what_they_gave_when_fitted(spark, awkward_di
     series = models.model_inputs(bars)
     reloaded = ModelStore(spark, tmp_path).trained.read().select(*SERIES, "model")
     applied = apply_models(reloaded.join(series.select(*SERIES, "features"), SERIES))
-    fitted = fit_models(models.trainable(series), ["probabilities"], FEW_TREES).select(*applied.columns)
+    fitted = fit_models(trainable(series), ["probabilities"], FEW_TREES).select(*applied.columns)
     assert sorted(applied.collect()) == sorted(fitted.collect()) != []
 
 
