@@ -1,8 +1,8 @@
 """Order-dependent work on keys that are too large for one task.
 
-A plain window sends all rows of a key to one task. Here a key's rows are first cut into blocks,
-consecutive stretches of its order, which are worked on in parallel. Only a few rows per block then
-meet in one place to settle what crosses the boundaries. Results do not depend on the cuts.
+A plain window sends all rows of a key to one task. Here the rows are first cut into blocks,
+consecutive stretches of their order, which are worked on in parallel. Only a few rows per block then
+meet in one place to settle what crosses the boundaries. Results do not depend on where the cuts fall.
 """
 
 from __future__ import annotations
@@ -13,78 +13,63 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barsmith.sources.folders import materialize
 
-@dataclass(frozen=True)
-class BlockedOrder:
-    """Within ``keys``, rows are ordered by the ``block`` columns and then by ``order``.
 
-    All are names of columns without nulls.
-    """
+@dataclass(frozen=True)
+class Ordering:
+    """The rows of each of the ``keys`` form a sequence, sorted by the ``order`` columns with nulls last."""
 
     keys: tuple[str, ...]
-    block: tuple[str, ...]
     order: tuple[str, ...]
 
-    def by_block(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
-        """The rows spread by block, and the window over one block.
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add a rising ``block`` number. Range partitioning makes blocks alike in size, whatever the skew.
 
-        The shuffle is explicit because after a join on the keys Spark would see no need for one, and
-        would leave a large key in a single task.
+        Its bounds are sampled, so two evaluations may cut differently. Materialize the result before
+        joining it with anything derived from it.
         """
-        columns = (*self.keys, *self.block)
-        return rows.repartition(*columns), Window.partitionBy(*columns).orderBy(*self.order)
+        return rows.repartitionByRange(*self.keys, *self._sorted()).withColumn("block", F.spark_partition_id())
 
-    def across_blocks(self, rows: DataFrame, settled: Column) -> tuple[DataFrame, WindowSpec]:
-        """The rows with a ``lane``, and the window over one lane.
+    def within(self, part: str) -> WindowSpec:
+        """The window over those rows of a key that agree in the column ``part``."""
+        return Window.partitionBy(*self.keys, part).orderBy(*self._sorted())
 
-        Rows that are ``settled`` within their block stay in a lane of that block. All others of a key
-        meet in the null lane.
-        """
-        window = Window.partitionBy(*self.keys, "lane").orderBy(*self.block, *self.order)
-        return rows.withColumn("lane", F.when(settled, F.xxhash64(*self.block))), window
+    def place(self) -> Column:
+        """A value that compares as the rows of a key are sorted."""
+        parts = [part for name in self.order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
+        return F.struct(*parts)
+
+    def _sorted(self) -> list[Column]:
+        return [F.asc_nulls_last(name) for name in self.order]
 
 
-def _running(
+def _of_earlier_rows(
     rows: DataFrame,
-    ordering: BlockedOrder,
+    ordering: Ordering,
     values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Aggregate within each block, and ``merge`` in the aggregate of the earlier blocks, null for the first."""
-    block = [*ordering.keys, *ordering.block]
-    earlier = Window.partitionBy(*ordering.keys).orderBy(*ordering.block).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = rows.groupBy(*block).agg(*(aggregate(value).alias(name) for name, value in values.items()))
-    carried = per_block.withColumns({name: aggregate(F.col(name)).over(earlier) for name in values})
-    spread, inside = ordering.by_block(rows)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
-    merged = {name: merge(F.col(name), aggregate(value).over(so_far)) for name, value in values.items()}
-    return spread.join(carried, block).withColumns(merged)
-
-
-def running_totals(rows: DataFrame, ordering: BlockedOrder, amounts: Mapping[str, Column]) -> DataFrame:
+    """``merge`` the aggregate of the earlier blocks with that of the block's earlier rows. Either may be null."""
+    blocks, earlier = materialize(ordering.cut(rows), "blocks"), (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*ordering.keys).orderBy("block").rowsBetween(*earlier)
+    earlier_rows = ordering.within("block").rowsBetween(*earlier)
+    carried = (
+        blocks.groupBy(*ordering.keys, "block")
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .withColumns({name: aggregate(F.col(name)).over(earlier_blocks) for name in values})
+    )
+    merged = {name: merge(F.col(name), aggregate(value).over(earlier_rows)) for name, value in values.items()}
+    return blocks.join(carried, [*ordering.keys, "block"]).withColumns(merged).select(*rows.columns, *values)
+
+
+def running_totals(rows: DataFrame, ordering: Ordering, amounts: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the sum of its non-null amount over the key's rows up to this one."""
-    return _running(rows, ordering, amounts, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own)
-
-
-def running_maxima(rows: DataFrame, ordering: BlockedOrder, values: Mapping[str, Column]) -> DataFrame:
-    """Add, under each name, the greatest of its values over the key's rows up to this one."""
-    return _running(rows, ordering, values, F.max, F.greatest)
-
-
-def changes_only(rows: DataFrame, ordering: BlockedOrder, value: str) -> DataFrame:
-    """Keep each key's first row and the rows whose non-null ``value`` differs from the previous row's."""
+    before = _of_earlier_rows(rows, ordering, amounts, F.sum, lambda *sums: sum(map(F.zeroifnull, sums)))
+    return before.withColumns({name: F.col(name) + amount for name, amount in amounts.items()})
 
-    def differs(window: WindowSpec) -> Column:
-        return ~F.lag(value).over(window).eqNullSafe(F.col(value))
 
-    spread, inside = ordering.by_block(rows)
-    marks = {
-        "differs": differs(inside),
-        "starts_block": F.lag(value).over(inside).isNull(),
-        "ends_block": F.lead(value).over(inside).isNull(),
-    }
-    candidates = spread.withColumns(marks).where("differs OR ends_block")
-    laned, lane = ordering.across_blocks(candidates, settled=F.expr("NOT (starts_block OR ends_block)"))
-    decided = laned.withColumn("differs", F.when(F.col("starts_block"), differs(lane)).otherwise(F.col("differs")))
-    return decided.where("differs").select(*rows.columns)
+def earlier_maxima(rows: DataFrame, ordering: Ordering, values: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name, the greatest of its values over the key's earlier rows; null on the first."""
+    return _of_earlier_rows(rows, ordering, values, F.max, F.greatest)

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.rules import BUY, SELL
 from barsmith.functions.text import parse_price
-from barsmith.operators.sequences import BlockedOrder, running_totals
+from barsmith.operators.sequences import Ordering, running_totals
 
-# One ticker can hold any share of the log, even on a single date. Row numbers are unique, so a
-# range of them on one date is a block of at most 2 ** BLOCK_BITS rows.
-BLOCK_BITS = 16
-LOG_ORDER = BlockedOrder(keys=("ticker",), block=("undated", "day", "unnumbered", "stretch"), order=("number",))
+# Dates compare as text. Within a date, imported rows come first, by their number, and then the rows
+# that jobs appended, which have none, by their run.
+LOG_ORDER = Ordering(keys=("ticker",), order=("date", "row_id", "run_id"))
 
 LOG_ROW = ("row_id", "run_id", "date", "signal", "price")
 
@@ -38,25 +37,9 @@ def union_logs(history: DataFrame, new: DataFrame) -> DataFrame:
     return old_rows.unionByName(new_rows, allowMissingColumns=True)
 
 
-def with_log_order(log: DataFrame) -> DataFrame:
-    """The rows that have a ticker, with the columns of ``LOG_ORDER``.
-
-    Dates compare as text, nulls last. Within a date, imported rows come first, by ``row_id``, and
-    then the rows that jobs appended, which have none, by ``run_id``.
-    """
-    return log.where("ticker IS NOT NULL").selectExpr(
-        "*",
-        "date IS NULL AS undated",
-        "coalesce(date, '') AS day",
-        "row_id IS NULL AS unnumbered",
-        "coalesce(row_id, run_id, 0) AS number",
-        f"shiftright(coalesce(row_id, run_id, 0), {BLOCK_BITS}) AS stretch",
-    )
-
-
 def order_log(log: DataFrame) -> DataFrame:
-    """Number each ticker's rows from 1 in log order, as ``position``."""
-    return running_totals(with_log_order(log), LOG_ORDER, {"position": F.lit(1)}).select(*log.columns, "position")
+    """Number each ticker's rows from 1 in log order, as ``position``. Rows without a ticker are left out."""
+    return running_totals(log.where("ticker IS NOT NULL"), LOG_ORDER, {"position": F.lit(1)})
 
 
 def _last_signal_before(sequence: WindowSpec) -> Column:
@@ -84,23 +67,31 @@ def walk_signals(rows: DataFrame, sequence: WindowSpec, entry: Sequence[str] = (
 def walk_log(priced_log: DataFrame) -> DataFrame:
     """``walk_signals`` over a log of any skew, dropping idle rows but never a ticker's last.
 
-    Any SELL leaves the ticker flat, so the trades between a block's first and last SELL do not depend
-    on other blocks. At most four rows of a block are left to be walked with the rest of the ticker.
-    ``holding`` is the entry row of a trade that is still open, on the ticker's ``final`` row.
+    On one ``final`` row per ticker, ``holding`` is the entry row of the trade still open, if there is one.
     """
-    signal = F.col("signal")
-    ordered = with_log_order(priced_log.select("ticker", *LOG_ROW))
-    rows, block = LOG_ORDER.by_block(ordered.withColumn("signal", F.when(signal.isin(BUY, SELL), signal)))
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sold_at, number = F.when(signal == SELL, F.col("number")), F.col("number")
-    turns = signal.isNotNull() & ~signal.eqNullSafe(_last_signal_before(block))
-    marked = rows.withColumns(
-        {
-            "needed": turns | F.lead(number).over(block).isNull(),
-            "settled": (number > F.min(sold_at).over(whole_block)) & (number <= F.max(sold_at).over(whole_block)),
-        }
+    signal = F.when(F.col("signal").isin(BUY, SELL), F.col("signal"))
+    rows = priced_log.where("ticker IS NOT NULL").select("ticker", *LOG_ROW).withColumn("signal", signal)
+    return walk_blocks(LOG_ORDER.cut(rows))
+
+
+def walk_blocks(blocks: DataFrame) -> DataFrame:
+    """Walk a log that is cut into blocks.
+
+    Any SELL leaves a ticker flat, so the trades between its first and last SELL in a block do not depend
+    on other blocks, and those rows stay in a lane of their own. At most four rows per block remain, and
+    only they meet in the ticker's null lane.
+    """
+    signal, block, lane = F.col("signal"), LOG_ORDER.within("block"), LOG_ORDER.within("lane")
+    earlier_sales, all_sales = (
+        F.count_if(signal == SELL).over(block.rowsBetween(Window.unboundedPreceding, end))
+        for end in (-1, Window.unboundedFollowing)
     )
-    laned, lane = LOG_ORDER.across_blocks(marked.where("needed"), F.col("settled"))
+    turns = signal.isNotNull() & ~signal.eqNullSafe(_last_signal_before(block))
+    marks = {
+        "needed": turns | F.lead("ticker").over(block).isNull(),
+        "lane": F.when((earlier_sales > 0) & (earlier_sales < all_sales), F.col("block")),
+    }
+    laned = blocks.withColumns(marks).where("needed")
     ends_open = F.coalesce(signal, _last_signal_before(lane)) == BUY
     return walk_signals(laned, lane, entry=LOG_ROW).select(
         "ticker",
@@ -161,9 +152,8 @@ def pnl_summary(performance: DataFrame) -> DataFrame:
 def pnl_history(walked: DataFrame) -> DataFrame:
     """The totals of ``walk_log`` as they stood after each date on which a trade closed."""
     days = walked.where("closes AND date IS NOT NULL").groupBy("date").agg(*trade_totals())
-    by_month = BlockedOrder(keys=(), block=("month",), order=("date",))
     amounts = {f"total_{name}": F.col(name) for name in ("trades", "wins", "pnl")}
-    return running_totals(days.withColumn("month", F.expr("coalesce(left(date, 7), '')")), by_month, amounts).select(
+    return running_totals(days, Ordering(keys=(), order=("date",)), amounts).select(
         F.col("date").alias("exit_date"),
         F.col("trades").alias("day_trades"),
         F.col("pnl").alias("day_pnl"),

@@ -32,7 +32,7 @@ PARSE_PRICE_SQL = f"SELECT row_id, price FROM ({PRICED_LOG_SQL})"
 
 def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log row's position among its ticker's rows, by date and then append order."""
-    ordered = trades.order_log(read_table(spark, data_dir, "trade_log"))
+    ordered = trades.order_log(read_table(spark, data_dir, "trade_log").drop("close", "accuracy", "note"))
     return ordered.select("row_id", "ticker", "position", "date", "signal")
 
 

@@ -7,10 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH_SCOPE: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder addressed through Hadoop's file system API, so local, HDFS and cloud paths all work."""
@@ -39,7 +42,7 @@ class Folder:
 
     def create(self) -> Folder:
         """Make the folder if it is missing, and raise ``OSError`` unless it can be written to."""
-        with self.staging():
+        with self.temporary_child("_probe"):
             return self
 
     def rename(self, target: Folder) -> None:
@@ -47,21 +50,22 @@ class Folder:
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
     @contextmanager
-    def staging(self) -> Iterator[Folder]:
-        """A new subfolder that readers do not see, which is removed again afterwards."""
-        staged = self._new_child("_staged")
+    def temporary_child(self, prefix: str) -> Iterator[Folder]:
+        """A ``new_child`` that is removed when the block ends."""
+        child = self.new_child(prefix)
         try:
-            yield staged
+            yield child
         finally:
-            self._files.delete(staged._location, True)
+            self._files.delete(child._location, True)
 
-    def temporary_child(self, prefix: str) -> Folder:
-        """A new subfolder that is removed when the application exits."""
-        child = self._new_child(prefix)
+    def child_until_exit(self, prefix: str) -> Folder:
+        """A ``new_child`` that is removed when the application exits."""
+        child = self.new_child(prefix)
         self._files.deleteOnExit(child._location)
         return child
 
-    def _new_child(self, prefix: str) -> Folder:
+    def new_child(self, prefix: str) -> Folder:
+        """Make a subfolder with a name that nothing else has."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
         try:
             made = self._files.mkdirs(child._location)
@@ -72,17 +76,29 @@ class Folder:
         return child
 
 
+def _scratch_root(spark: SparkSession) -> Folder:
+    """``spark.checkpoint.dir``. Only a single-machine session may leave it out, and then gets a local folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, root or tempfile.gettempdir())
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Path of a new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+    """Path of a new shared folder that lasts until the application, or the current ``scratch_scope``, ends."""
+    scope = _SCRATCH_SCOPE.get()
+    return (scope.new_child(purpose) if scope else _scratch_root(spark).child_until_exit(purpose)).path
 
-    Only a single-machine session may leave that setting out, and then gets a local folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.gettempdir()
-    return Folder(spark, root).temporary_child(purpose).path
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends, so that a long job does not pile them up."""
+    with _scratch_root(spark).temporary_child("scope") as scope:
+        token = _SCRATCH_SCOPE.set(scope)
+        try:
+            yield
+        finally:
+            _SCRATCH_SCOPE.reset(token)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

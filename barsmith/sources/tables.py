@@ -67,7 +67,7 @@ class LogTable:
             return
         present = set(rows.columns)
         columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items() if name in present]
-        with self.folder.staging() as staged:
+        with self.folder.temporary_child("_staged") as staged:
             written = staged / "rows"
             rows.selectExpr(*columns).write.parquet(written.path)
             if even_if_empty or not self.spark.read.schema(ddl(self.schema)).parquet(written.path).isEmpty():

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.rules import BUY, SELL
 from barsmith.operators.bars import of_tickers
-from barsmith.operators.trades import LOG_ROW, closed_trades, walk_log, with_log_order, with_prices
+from barsmith.operators.trades import LOG_ORDER, LOG_ROW, closed_trades, walk_log, with_prices
 from barsmith.plans.results import PRICED_LOG
 from barsmith.sources.folders import materialize
-from barsmith.sources.schemas import TRADE_LOG
+from barsmith.sources.schemas import TRADE_LOG, ddl
 from barsmith.sources.tables import GroupedTable, LogTable, UpsertTable
 from barsmith.streaming.jobs import StreamingJob
 
@@ -27,17 +27,17 @@ TRADES = {
 }
 POSITIONS = {
     "ticker": "string",
-    "last_place": "struct<undated: boolean, day: string, number: bigint>",
-    "holding": f"struct<{', '.join(f'{name}: {PRICED_LOG[name]}' for name in LOG_ROW)}>",
+    **{name: PRICED_LOG[name] for name in LOG_ORDER.order},
+    "holding": f"struct<{ddl({name: PRICED_LOG[name] for name in LOG_ROW})}>",
 }
-_PLACE = "struct(undated, day, number)"
 
 
 class PairTradesStream(StreamingJob):
     """Pair signals into trades as they arrive, in any order.
 
     Rows that sort after all of their ticker's earlier ones only need its open position. A late row can
-    undo any trade after it, so its ticker is paired afresh from the stored signals.
+    undo any trade after it, so its ticker is paired afresh from the stored signals. ``positions`` keeps,
+    per ticker, where its last row sorts and the trade that it is holding.
     """
 
     name = "pair_trades"
@@ -57,15 +57,15 @@ class PairTradesStream(StreamingJob):
         if self.positions.last_batch() >= batch:
             return
         self.signals.append(rows, batch)
-        new, positions = self.signals.read([batch]), self.positions.read()
-        first_places = with_log_order(new).groupBy("ticker").agg(F.expr(f"min({_PLACE}) AS first_place"))
-        touched = first_places.join(positions, "ticker")
+        new = self.signals.read([batch])
+        first_places = new.groupBy("ticker").agg(F.min(LOG_ORDER.place()).alias("first_place"))
+        touched = first_places.join(self.positions.read().withColumn("last_place", LOG_ORDER.place()), "ticker")
         late = self.trades.discard(touched.where("first_place < last_place"), batch)
         history = of_tickers(self.signals.read().where(F.col("batch") < batch), late)
         held = touched.where("first_place >= last_place AND holding IS NOT NULL").select("ticker", "holding.*")
         walked = materialize(walk_log(new.unionByName(history).drop("batch").unionByName(held)), "walked")
         self.trades.add(closed_trades(walked), batch)
-        ends = with_log_order(walked).groupBy("ticker").agg(
-            F.expr(f"max({_PLACE}) AS last_place"), F.expr("max(holding) FILTER (WHERE final) AS holding")
+        ends = walked.groupBy("ticker").agg(
+            F.max(LOG_ORDER.place()).alias("last_place"), F.expr("max(holding) FILTER (WHERE final) AS holding")
         )
-        self.positions.merge(ends, batch)
+        self.positions.merge(ends.select("ticker", "last_place.*", "holding"), batch)

@@ -57,5 +57,5 @@ def test_the_lookback_reaches_the_scan(plan_of):
 
 
 def test_the_log_is_never_partitioned_by_ticker_alone_and_its_notes_are_not_read(plan_of):
-    assert shuffles(plan_of(trades.pair_trades)) == ["ticker, undated, day, unnumbered, stretch", "ticker, lane"]
+    assert shuffles(plan_of(trades.pair_trades)) == ["rangepartitioning", "ticker, block", "ticker, lane"]
     assert "note" not in plan_of(trades.pair_trades, "formatted")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from barsmith.sources.folders import Folder, materialize, scratch_folder
+from barsmith.sources.folders import Folder, materialize, scratch_folder, scratch_scope
 from barsmith.sources.inputs import read_input
 from barsmith.sources.schemas import DELIVERIES, TRADE_LOG
 from barsmith.sources.tables import GroupedTable, LogTable, UpsertTable, action_since
@@ -130,6 +130,14 @@ def test_scratch_space_is_under_the_shared_checkpoint_folder(spark):
     assert rows.count() == 3 and all(f"{shared}/noise-" in path for path in rows.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = Folder(spark, scratch_folder(spark, "outside"))
+    with scratch_scope(spark):
+        inside = Folder(spark, scratch_folder(spark, "inside"))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
