@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,15 +39,23 @@ def _table(spark: SparkSession, options: argparse.Namespace, name: str) -> DataF
     return read_table(spark, options.inputs, name, options.format)
 
 
+def _deliveries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return BarStore(spark, options.output).read() if options.stored_bars else _table(spark, options, "bars")
+
+
 def daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Forecast the watched tickers that changed; store signals, metrics, performance and alerts."""
-    inputs, results = DailyInputs.read(spark, options.inputs, options.format), Results(spark, options.output)
+    inputs = DailyInputs.read(spark, options.inputs, options.format, bars=_deliveries(spark, options))
+    results = Results(spark, options.output)
     catch_up(options.since or options.as_of, options.as_of, inputs, results, force=options.force).show()
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load bar_lines into a typed table, and quarantine the bad lines."""
-    LineIngest(spark, options.output).load(_table(spark, options, "bar_lines"), options.batch)
+    loaded = LineIngest(spark, options.output)
+    loaded.load(_table(spark, options, "bar_lines"), options.batch)
+    if options.fetched_at:
+        BarStore(spark, options.output).merge(loaded.deliveries(options.batch, options.fetched_at))
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,13 +82,18 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit and store a buy and a sell model per ticker."""
-    ModelStore(spark, options.output).train(clean_bars(_table(spark, options, "bars")))
+    ModelStore(spark, options.output).train(clean_bars(_deliveries(spark, options)))
+
+
+def score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score the bars that came after training with the stored models."""
+    ModelStore(spark, options.output).score_new_bars(clean_bars(_deliveries(spark, options))).show()
 
 
 def tune(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer tuning_requests, and store each refitted winner with its settings."""
     grid = parameter_grid(spark) if options.built_in_grid else _table(spark, options, "param_grid")
-    requests, bars = _table(spark, options, "tuning_requests"), clean_bars(_table(spark, options, "bars"))
+    requests, bars = _table(spark, options, "tuning_requests"), clean_bars(_deliveries(spark, options))
     ModelStore(spark, options.output).tune(requests, grid, bars).show()
 
 
@@ -96,31 +109,31 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barsmith", description="Market-signal analytics on Spark.")
-    commands = parser.add_subparsers(title="commands", required=True)
-    day = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
-
-    def add(run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+    subparsers = parser.add_subparsers(title="commands", required=True)
+    option = {}
+    for run in (daily, ingest, merge, publish, report, train, score, tune, stream):
+        command = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.add_argument("--inputs", default=".", help="folder that holds the input tables as <name>.<format>")
         command.add_argument("--format", default="parquet", choices=("parquet", "csv"), help="format of the inputs")
         command.add_argument("--output", required=True, help="folder for the stored tables")
         command.set_defaults(run=run)
-        return command
-
-    command = add(daily)
-    command.add_argument("--as-of", required=True, help="the last day whose bars count", **day)
-    command.add_argument("--since", help="also make up for every day from this one on", **day)
-    command.add_argument("--force", action="store_true", help="also process tickers whose last close is unchanged")
-    add(ingest).add_argument("--batch", required=True, type=int, help="number of this load; a retry uses the same")
-    for run in (merge, publish, report, train):
-        add(run)
-    add(tune).add_argument("--built-in-grid", action="store_true", help="use the 729 full settings, not param_grid")
-    command = add(stream)
-    command.add_argument("job", choices=STREAMS)
-    command.add_argument("--inbox", required=True, help="folder in which the files arrive")
-    command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    command.add_argument("--max-files", type=int, help="the most files to take per batch")
-    command.add_argument("--as-of", help="for daily_run; the current day by default", **day)
+        option[run] = command.add_argument
+
+    day = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    moment = {"type": datetime.datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"}
+    for run in (daily, train, score, tune):
+        option[run]("--stored-bars", action="store_true", help="use the bars merged into the output folder")
+    option[daily]("--as-of", required=True, help="the last day whose bars count", **day)
+    option[daily]("--since", help="also make up for every day from this one on", **day)
+    option[daily]("--force", action="store_true", help="also process tickers whose last close is unchanged")
+    option[ingest]("--batch", required=True, type=int, help="number of this load; a retry uses the same")
+    option[ingest]("--fetched-at", help="also merge into the stored bars, as downloaded at this UTC time", **moment)
+    option[tune]("--built-in-grid", action="store_true", help="use the 729 full settings, not param_grid")
+    option[stream]("job", choices=STREAMS)
+    option[stream]("--inbox", required=True, help="folder in which the files arrive")
+    option[stream]("--every", help="keep running at this interval, such as '1 minute'")
+    option[stream]("--max-files", type=int, help="the most files to take per batch")
+    option[stream]("--as-of", help="for daily_run; the current day by default", **day)
     return parser
 
 

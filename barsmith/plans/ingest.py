@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.sources.lines import parsed_bars, rejected_lines
-from barsmith.sources.schemas import BAR_LINES, BARS
+from barsmith.sources.schemas import BAR_KEY, BAR_LINES, BAR_VALUES, BARS
 from barsmith.sources.tables import LogTable
 
 
@@ -20,3 +23,9 @@ class LineIngest:
         """Store one batch of lines, without a shuffle. Headers and blank lines are left out."""
         self.quarantine.append(rejected_lines(lines), batch)
         self.bars.append(parsed_bars(lines), batch)
+
+    def deliveries(self, batch: int, fetched_at: datetime.datetime) -> DataFrame:
+        """A loaded batch as deliveries downloaded at the given UTC time. Of a bar's lines, the last counts."""
+        values = (F.max_by(name, "line_id").alias(name) for name in BAR_VALUES)
+        bars = self.bars.read([batch]).groupBy(*BAR_KEY).agg(*values)
+        return bars.withColumn("fetched_at", F.lit(fetched_at.isoformat()).cast("timestamp_ntz"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.sources.schemas import INPUTS, Schema, ddl, require_columns
+from barsmith.sources.folders import Folder
+from barsmith.sources.schemas import INPUTS, Schema, ddl, empty_frame, require_columns
 
 
 def read_input(spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet") -> DataFrame:
@@ -28,3 +29,10 @@ def read_input(spark: SparkSession, path: str, schema: Schema, file_format: str
 def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Read one of the ``INPUTS`` tables from a folder that holds it as ``<name>.<file_format>``."""
     return read_input(spark, f"{data_dir}/{name}.{file_format}", INPUTS[name], file_format)
+
+
+def read_optional_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Like ``read_table``, but a table that is not there reads as empty."""
+    if Folder(spark, f"{data_dir}/{name}.{file_format}").exists():
+        return read_table(spark, data_dir, name, file_format)
+    return empty_frame(spark, INPUTS[name])

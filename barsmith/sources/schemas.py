@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
 Schema = Mapping[str, str]
 
 BAR_KEY = ("ticker", "date")
@@ -98,6 +100,12 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A DataFrame without rows that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+    return spark.range(1).selectExpr(*nulls).where("false")
+
+
 def require_columns(found: Iterable[str], needed: Iterable[str], subject: str) -> None:
     """Raise ``ValueError`` naming every needed column that ``subject`` lacks."""
     present = {name.lower() for name in found}

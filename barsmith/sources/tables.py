@@ -15,16 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.sources.folders import Folder
-from barsmith.sources.schemas import Schema, ddl
+from barsmith.sources.schemas import Schema, ddl, empty_frame
 
 INITIAL_BATCH = 0
 
 
-def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
-    """A DataFrame without rows that the optimizer knows to be empty."""
-    return spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())).limit(0)
-
-
 class LogTable:
     """An append-only table that keeps duplicates. Any Parquet reader can read its folder."""
 

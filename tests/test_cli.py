@@ -7,6 +7,8 @@ import shutil
 import pytest
 
 from barsmith.cli import main
+from tests.compare import assert_rows
+from tests.made_up import bar_rows, day, random_walk
 
 
 @pytest.mark.parametrize(
@@ -17,7 +19,6 @@ from barsmith.cli import main
         ("merge", "features/changes"),
         ("publish", "alerts"),
         ("report", "summary_pnl"),
-        ("train", "models/changes"),
         ("tune", "tuned_models"),
     ],
 )
@@ -26,6 +27,25 @@ def test_batch_commands(spark, awkward_dir, tmp_path, command, table):
     assert spark.read.parquet(str(tmp_path / table)).count() > 0
 
 
+def test_models_trained_on_the_input_score_the_days_that_a_merge_adds(spark, awkward_dir, tmp_path):
+    for command in ("train", "merge", "score --stored-bars"):
+        main([*command.split(), "--inputs", awkward_dir, "--output", str(tmp_path)])
+    scores = spark.read.parquet(str(tmp_path / "new_bar_scores")).where("ticker = 'WALK'")
+    assert_rows(scores.select("side", "date"), [(side, day(n)) for side in ("Buy", "Sell") for n in range(370, 378)])
+
+
+def test_from_a_csv_export_to_a_first_daily_run(spark, tmp_path):
+    lines = [",".join(map(str, bar)) for bar in bar_rows("A", random_walk(300, seed=1))]
+    corrected = f"A,{day(299)},1,3,1,2.5,10"
+    rows = (f'{number},export.csv,"{line}"\n' for number, line in enumerate([*lines, corrected]))
+    (tmp_path / "bar_lines.csv").write_text("line_id,file_name,line\n" + "".join(rows))
+    (tmp_path / "watchlist.csv").write_text("ticker\nA\n")
+    for command in ("ingest --batch 1 --fetched-at 2024-12-31T03:30", "daily --stored-bars --as-of 2024-12-31"):
+        main([*command.split(), "--format", "csv", "--inputs", str(tmp_path), "--output", str(tmp_path / "out")])
+    forecasts = spark.read.parquet(str(tmp_path / "out/forecasts")).select("side", "status", "last_close")
+    assert_rows(forecasts, [("Buy", "ok", 2.5), ("Sell", "ok", 2.5)])
+
+
 def test_the_stream_command_takes_one_file_per_batch(spark, awkward_dir, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     for name in ("bars", "bar_updates"):
