@@ -40,7 +40,7 @@ OUTPUT_TYPES = {
     "losses": "struct<train: array<double>, test: array<double>>",
 }
 
-# Rows times trees that are grown together. It holds a task's working memory to about 100 MB.
+# Rows times trees that are grown together. It holds a task's working memory to about 200 MB.
 CELLS_PER_GROUP = 10_000_000
 MIN_PROBABILITY = 1e-15
 

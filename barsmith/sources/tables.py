@@ -56,6 +56,10 @@ class LogTable:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).option("basePath", self.folder.path).parquet(*paths)
 
+    def read_after(self, batch: int) -> DataFrame:
+        """The rows of the batches above a number. Unlike a filter, this tells the optimizer their size."""
+        return self.read([later for later in self.batches() if later > batch])
+
     def append(self, rows: DataFrame, batch: int, even_if_empty: bool = True) -> None:
         """Store the declared columns that ``rows`` has as one batch, unless that batch is stored."""
         if self.has(batch):
