@@ -55,8 +55,11 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-log_odds))
 
 
-def fit(samples: Sequence[Sample]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each sample of one ``schedule`` its model, and the log-odds of all its rows after each tree."""
+def fit(samples: Sequence[Sample], staged: bool = False) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Fit samples of one ``schedule``. Gives each one's model, and a matrix of log-odds for all its rows.
+
+    The matrix has a line for every tree if ``staged``, and otherwise only that of the last tree.
+    """
     ((trees, column_share, seed),) = {sample.params.schedule for sample in samples}
     params = TreeParams(*np.array([sample.params for sample in samples], np.float32).T)
     edges = np.stack([_bin_edges(sample.features[: sample.train_rows]) for sample in samples])
@@ -70,25 +73,25 @@ def fit(samples: Sequence[Sample]) -> list[tuple[np.ndarray, np.ndarray]]:
     weights = np.where(labels == 1, np.repeat([sample.class_weight for sample in samples], sizes), 1.0)
 
     width = bins.shape[1]
-    log_odds = np.zeros((trees + 1, len(labels)))
-    levels = []
+    log_odds, stages, levels = np.zeros(len(labels)), np.zeros((trees if staged else 1, len(labels))), []
     for tree in range(trees):
         random = np.random.default_rng([seed, tree])
         columns = np.sort(random.permutation(width)[: max(1, int(column_share * width))])
         bag = np.flatnonzero(random.random(max(sizes)).take(position) < bag_chance)
-        chance, weight = probability(log_odds[tree].take(bag)), weights.take(bag)
+        chance, weight = probability(log_odds.take(bag)), weights.take(bag)
         # Gradient and hessian travel as one complex number, so that a single pass sums both.
         slopes = np.empty(len(bag), np.complex64)
         slopes.real, slopes.imag = weight * (chance - labels.take(bag)), weight * chance * (1 - chance)
         grown, step = _grow_trees(bins, owner, bag, slopes, columns, params)
         levels += grown
-        np.add(log_odds[tree], step, out=log_odds[tree + 1])
+        log_odds += step
+        stages[tree if staged else 0] = log_odds
 
     series, depth, feature, cut, gain, value = map(np.concatenate, zip(*levels))
     threshold = np.where(feature == LEAF, 0, edges[series, cut, feature])
     nodes = np.rec.fromarrays([depth, feature, threshold, gain, value], dtype=NODE).view(NODE, np.ndarray)
     models = np.split(nodes[np.argsort(series, kind="stable")], np.bincount(series).cumsum()[:-1])
-    return list(zip(models, np.split(log_odds[1:], np.cumsum(sizes)[:-1], axis=1)))
+    return list(zip(models, np.split(stages, np.cumsum(sizes)[:-1], axis=1)))
 
 
 def predict(nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -119,9 +122,9 @@ def _grow_trees(
     ``params`` holds one array entry per series. ``series`` names the owner of each node of the current
     level, which are numbered from ``first``, and ``at`` is the number of the node each row is in.
     """
-    cells = np.add(bins.take(bag, axis=0)[:, columns], np.arange(len(columns), dtype=np.uint16) * BINS, order="C")
+    bagged = bins.take(bag, axis=0).T[columns]
     series = np.arange(owner[-1] + 1)
-    sums = _cumulative_histograms(cells, owner.take(bag), slopes, len(series))
+    sums = _cumulative_histograms(bagged, owner.take(bag), slopes, len(series))
     totals = sums[:, 0, -1]
     row_starts = np.arange(0, bins.size, bins.shape[1])
     at, first, chosen, levels = owner, 0, None, []
@@ -135,7 +138,7 @@ def _grow_trees(
         if not len(candidates):
             break
         if depth:
-            sums = _child_histograms(sums, chosen, candidates, cells, at.take(bag) - first, slopes)
+            sums = _child_histograms(sums, chosen, candidates, bagged, at.take(bag) - first, slopes)
         else:
             sums = sums[candidates]
         chosen, column, edge, improvement = _best_splits(sums, totals[candidates], min_weight[candidates])
@@ -155,18 +158,17 @@ def _grow_trees(
     return levels, np.concatenate([level[-1] for level in levels]).take(at)
 
 
-def _cumulative_histograms(cells: np.ndarray, node: np.ndarray, slopes: np.ndarray, nodes: int) -> np.ndarray:
-    """Per node, feature and bin, the summed slopes of the node's rows up to that bin."""
-    width = cells.shape[1]
-    sums = np.zeros((nodes, width, BINS), np.complex64)
-    index = (node * (width * BINS)).repeat(width)
-    index += cells.ravel()
-    np.add.at(sums.reshape(-1), index, slopes.repeat(width))
+def _cumulative_histograms(bagged: np.ndarray, node: np.ndarray, slopes: np.ndarray, nodes: int) -> np.ndarray:
+    """Per node, feature and bin, the summed slopes of the node's rows up to that bin. ``bagged`` is feature by row."""
+    sums = np.zeros((nodes, len(bagged), BINS), np.complex64)
+    flat, starts = sums.reshape(-1), node * (len(bagged) * BINS)
+    for column, bins in enumerate(bagged):
+        np.add.at(flat[column * BINS :], starts + bins, slopes)
     return sums.cumsum(axis=2)
 
 
 def _child_histograms(
-    sums: np.ndarray, parents: np.ndarray, wanted: np.ndarray, cells: np.ndarray, child: np.ndarray, slopes: np.ndarray
+    sums: np.ndarray, parents: np.ndarray, wanted: np.ndarray, bagged: np.ndarray, child: np.ndarray, slopes: np.ndarray
 ) -> np.ndarray:
     """Histograms of the ``wanted`` children. The smaller of a pair is summed; the other is what remains."""
     rows = np.flatnonzero(child >= 0)
@@ -177,7 +179,7 @@ def _child_histograms(
     slot[smaller] = np.arange(len(pairs))
     counted = np.flatnonzero(slot.take(child) >= 0)
     rows, node = rows.take(counted), slot.take(child.take(counted))
-    result = _cumulative_histograms(cells.take(rows, axis=0), node, slopes.take(rows), len(pairs))[pair_of_wanted]
+    result = _cumulative_histograms(bagged.take(rows, axis=1), node, slopes.take(rows), len(pairs))[pair_of_wanted]
     larger = np.flatnonzero(slot[wanted] < 0)
     result[larger] = sums[parents[wanted[larger] // 2]] - result[larger]
     return result

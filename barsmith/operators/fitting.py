@@ -96,10 +96,11 @@ def _matrix(rows: pa.ListScalar) -> np.ndarray:
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch], added: pa.Schema, params: TreeParams) -> Iterator[pa.RecordBatch]:
+    staged = not {"staged_test_probabilities", "losses"}.isdisjoint(added.names)
     for batch in batches:
         stages = batch["stages"].to_pylist() if "stages" in batch.schema.names else [()] * len(batch)
         results = {name: [None] * len(batch) for name in added.names}
-        for row, sample, (nodes, log_odds) in _fit_samples(_samples(batch, params)):
+        for row, sample, (nodes, log_odds) in _fit_samples(_samples(batch, params), staged):
             fitted = _Fitted(sample, stages[row], nodes, log_odds)
             for name, values in results.items():
                 values[row] = getattr(fitted, name)()
@@ -119,7 +120,7 @@ def _samples(batch: pa.RecordBatch, params: TreeParams) -> Iterator[tuple[int, S
             yield row, Sample(features, labels, train_rows, weight, params._replace(**settings))
 
 
-def _fit_samples(samples: Iterator[tuple[int, Sample]]) -> Iterator[tuple[int, Sample, tuple]]:
+def _fit_samples(samples: Iterator[tuple[int, Sample]], staged: bool) -> Iterator[tuple[int, Sample, tuple]]:
     """Fit samples in groups of bounded size that share a schedule. One class needs no trees."""
     waiting, cells = defaultdict(dict), defaultdict(int)
     for row, sample in samples:
@@ -131,18 +132,18 @@ def _fit_samples(samples: Iterator[tuple[int, Sample]]) -> Iterator[tuple[int, S
         cells[schedule] += np.prod(shape)
         if cells[schedule] >= CELLS_PER_GROUP:
             cells[schedule] = 0
-            yield from _fit_group(waiting.pop(schedule))
+            yield from _fit_group(waiting.pop(schedule), staged)
     for group in waiting.values():
-        yield from _fit_group(group)
+        yield from _fit_group(group, staged)
 
 
-def _fit_group(group: dict[int, Sample]) -> list[tuple[int, Sample, tuple]]:
+def _fit_group(group: dict[int, Sample], staged: bool) -> list[tuple[int, Sample, tuple]]:
     """Fit samples together, or else one by one, so that bad data in one costs no other its model."""
     try:
-        return list(zip(group, group.values(), fit(list(group.values()))))
+        return list(zip(group, group.values(), fit(list(group.values()), staged)))
     except (ArithmeticError, LookupError, TypeError, ValueError):
         if len(group) > 1:
-            return [fitted for row, sample in group.items() for fitted in _fit_group({row: sample})]
+            return [fitted for row, sample in group.items() for fitted in _fit_group({row: sample}, staged)]
         logging.getLogger("barsmith").exception("a model could not be fitted")
         return []
 

@@ -95,8 +95,9 @@ def log_row(row_id: int, ticker: str | None, date: str | None, signal: str | Non
     return row_id, 1, date, ticker, signal, close, 0.75, None
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
-    chance = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    """Every input table, with sound keys but otherwise as dirty as it can be."""
+    chance = random.Random(seed)
     bars = _awkward_bars(chance)
     tickers = [*sorted({bar[0] for bar in bars}), "NO BARS"]
     tables = {
