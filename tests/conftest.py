@@ -21,6 +21,14 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def many_blocks(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging the partitions of a small table into a single block."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """About sixty tickers of five years each."""
