@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them reads an input or writes a result."""
+"""Transformations from DataFrames to DataFrames. None reads an input or stores a result; a few use scratch space."""

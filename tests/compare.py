@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from barsmith.sources.schemas import INPUTS
@@ -64,3 +65,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     relation = connect(data_dir).sql(sql)
     assert actual.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(relation.columns, relation.types)]
     assert_rows(actual, relation.fetchall())
+
+
+def area_under_roc(labels: pd.Series, probabilities: pd.Series) -> float:
+    """The chance that a positive row gets a higher probability than a negative one."""
+    positives = labels.sum()
+    rank_sum = probabilities.rank()[labels == 1].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))

@@ -21,18 +21,12 @@ from barsmith.queries import datasets, storage
 from barsmith.queries import models as queries
 from barsmith.queries.bars import LATEST_BAR_SQL, clean_bars
 from barsmith.queries.evaluation import PERSISTENCE_BASELINE_SQL
-from tests.compare import assert_rows, connect, sql_rows
+from tests.compare import area_under_roc, assert_rows, connect, sql_rows
 
 SERIES = ["ticker", "side"]
 FEW_TREES = TreeParams(n_estimators=10, learning_rate=0.3)
 
 
-def area_under_roc(labels, probabilities):
-    positives = labels.sum()
-    rank_sum = probabilities.rank()[labels == 1].sum()
-    return (rank_sum - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
-
-
 def sql_frame(sql, folder):
     relation = connect(folder).sql(sql)
     return pd.DataFrame(relation.fetchall(), columns=relation.columns)
