@@ -97,13 +97,18 @@ class MergedTable(ABC):
         """The highest merged batch number, or -1 if nothing was merged yet."""
         return self.changes.last_batch()
 
-    def read(self, without: Sequence[str] = ()) -> DataFrame:
-        """The current rows. Combining them is cheaper ``without`` the columns that are not needed."""
+    def read(self, only: DataFrame | None = None, without: Sequence[str] = ()) -> DataFrame:
+        """The current rows, ``without`` some columns, and ``only`` those that match a frame of key columns.
+
+        Both apply before the changes are combined, where Spark would not move a later join or select.
+        """
         snapshot, changes = self._live_batches()
         rows = self.changes.read(changes)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read(snapshot))
         rows = rows.drop("batch", *without)
+        if only is not None:
+            rows = rows.join(only.distinct(), only.columns, "left_semi")
         return self._combine(rows, changes) if len(snapshot) + len(changes) > 1 else rows
 
     def compact(self) -> None:

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from barsmith.queries import bars, datasets, indicators, market, models, trades
+from barsmith.queries import bars, datasets, indicators, market, models, storage, trades
+from barsmith.sources.inputs import read_table
 
 
 @pytest.fixture
@@ -56,6 +57,14 @@ def test_the_lookback_reaches_the_scan(plan_of):
     assert "GreaterThan(date,2020-12-31), LessThanOrEqual(date,2024-12-31)" in plan_of(bars.scan_bars, "formatted")
 
 
+def test_stored_bars_are_narrowed_to_their_tickers_before_versions_are_combined(plan_of):
+    def watched_bars(spark, data_dir):
+        return storage.updated_bar_store(spark, data_dir).read(read_table(spark, data_dir, "watchlist"))
+
+    plan = plan_of(watched_bars)
+    assert plan.index("partial_max_by") < plan.index("LeftSemi")
+
+
 def test_the_log_is_never_partitioned_by_ticker_alone_and_its_notes_are_not_read(plan_of):
     assert shuffles(plan_of(trades.pair_trades)) == ["rangepartitioning", "ticker, block", "ticker, lane"]
     assert "note" not in plan_of(trades.pair_trades, "formatted")
