@@ -12,6 +12,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.operators.distribution import spread
 from barsmith.sources.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES
 
 LOOKBACK_MONTHS = 48
@@ -92,11 +93,13 @@ def due_lookbacks(
 
     A run skips a ticker whose last close is the stored one, and either way leaves that close stored.
     So the first day compares with ``close_state`` and every later bar with the bar before it, and all
-    days can be decided in one pass without running any of them.
+    days can be decided in one pass without running any of them. The rows come ``spread`` by ticker, so
+    each day's copy of the lookback is made where it will be fitted and is never shuffled.
     """
     date, start = F.col("date"), F.lit(first_day)
     in_any_lookback = (date > F.add_months(start, -months)) & (date <= F.lit(last_day))
-    bars = with_stored_close(of_tickers(clean_bars(deliveries.where(in_any_lookback)), watchlist), close_state)
+    watched = of_tickers(clean_bars(deliveries.where(in_any_lookback)), watchlist)
+    bars = with_stored_close(spread(watched, "ticker"), close_state)
     series = Window.partitionBy("ticker").orderBy("date")
     ever_last = F.coalesce(F.lead(date).over(series) > start, F.lit(True))
     known_close = F.coalesce(F.when(date > start, F.lag("close").over(series)), F.col("stored_close"))

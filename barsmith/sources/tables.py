@@ -146,11 +146,14 @@ class UpsertTable(MergedTable):
         self._commit(rows, batch)
 
     def _combine(self, rows: DataFrame, changes: Sequence[int]) -> DataFrame:
+        """Shuffle by the first key column alone, so that later joins and windows on it need no shuffle.
+
+        A batch holds each key once, so aggregating before the shuffle would have nothing to reduce.
+        """
         values = F.struct(*rows.drop(*self.key, "created_in").columns)
         rank = F.struct(self.version, -F.col("updated_in")) if self.version else F.col("updated_in")
-        winners = rows.groupBy(*self.key).agg(
-            F.max_by(values, rank).alias("winner"), F.min("created_in").alias("created_in")
-        )
+        versions = rows.repartition(self.key[0]).groupBy(*self.key)
+        winners = versions.agg(F.max_by(values, rank).alias("winner"), F.min("created_in").alias("created_in"))
         return winners.select(*self.key, "winner.*", "created_in").select(*rows.columns)
 
 

@@ -6,7 +6,10 @@ import re
 
 import pytest
 
-from barsmith.queries import bars, datasets, indicators, market, models, storage, trades
+from barsmith.operators.bars import due_lookbacks
+from barsmith.operators.features import feature_table
+from barsmith.plans.daily import DailyInputs, forecast_lookbacks
+from barsmith.queries import bars, daily, datasets, indicators, market, models, storage, trades
 from barsmith.sources.inputs import read_table
 
 
@@ -53,6 +56,23 @@ def test_fitting_adds_no_shuffle_of_the_features(plan_of):
     assert shuffles(plan) == ["ticker, date", "ticker"] and plan.count("MapInArrow") == 1
 
 
+def test_a_catch_up_never_shuffles_its_copies_of_the_lookback(plan_of):
+    def forecasts(spark, data_dir):
+        deliveries, watchlist, closes, _ = DailyInputs.read(spark, data_dir)
+        return forecast_lookbacks(due_lookbacks(deliveries, watchlist, closes, daily.FIRST_MISSED_DAY, bars.AS_OF))
+
+    plan = plan_of(forecasts)
+    fitted, copied = plan.index("MapInArrow"), plan.index("explode(run_days)")
+    assert fitted < copied and shuffles(plan[fitted:copied]) == []
+
+
+def test_one_shuffle_combines_the_stored_bars_and_serves_their_features(plan_of):
+    def stored_features(spark, data_dir):
+        return feature_table(storage.updated_bar_store(spark, data_dir).clean_bars())
+
+    assert shuffles(plan_of(stored_features)) == ["ticker"]
+
+
 def test_the_lookback_reaches_the_scan(plan_of):
     assert "GreaterThan(date,2020-12-31), LessThanOrEqual(date,2024-12-31)" in plan_of(bars.scan_bars, "formatted")
 
