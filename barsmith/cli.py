@@ -18,9 +18,10 @@ from barsmith.plans.ingest import LineIngest
 from barsmith.plans.results import Results
 from barsmith.plans.stores import BarStore, FeatureStore
 from barsmith.plans.training import ModelStore
+from barsmith.queries.catalog import all_queries, purpose
 from barsmith.session import get_session
 from barsmith.sources.inputs import read_table
-from barsmith.sources.tables import INITIAL_BATCH
+from barsmith.sources.tables import INITIAL_BATCH, LogTable
 from barsmith.streaming.alerts import AlertOutboxStream
 from barsmith.streaming.bars import BarStoreStream, ChangedClosesStream, DailyRunStream, RuleSignalsStream
 from barsmith.streaming.trades import PairTradesStream
@@ -87,7 +88,9 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the bars that came after training with the stored models."""
-    ModelStore(spark, options.output).score_new_bars(clean_bars(_deliveries(spark, options))).show()
+    store, bars = ModelStore(spark, options.output), clean_bars(_deliveries(spark, options))
+    scores = store.score_with_tuned(bars) if options.tuned else store.score_new_bars(bars)
+    scores.show()
 
 
 def tune(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,18 +110,29 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.watch(options.inbox, options.every, options.max_files).awaitTermination()
 
 
+def query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on Parquet inputs, and append its rows to queries/<name> in the output folder."""
+    rows = all_queries()[options.name](spark, options.inputs)
+    LogTable(spark, f"{options.output}/queries/{options.name}", dict(rows.dtypes)).append_next(rows).show()
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barsmith", description="Market-signal analytics on Spark.")
     subparsers = parser.add_subparsers(title="commands", required=True)
-    option = {}
-    for run in (daily, ingest, merge, publish, report, train, score, tune, stream):
-        command = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+    commands = {}
+    for run in (daily, ingest, merge, publish, report, train, score, tune, stream, query):
+        command = commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        formats = ("parquet",) if run is query else ("parquet", "csv")
         command.add_argument("--inputs", default=".", help="folder that holds the input tables as <name>.<format>")
-        command.add_argument("--format", default="parquet", choices=("parquet", "csv"), help="format of the inputs")
+        command.add_argument("--format", default="parquet", choices=formats, help="format of the inputs")
         command.add_argument("--output", required=True, help="folder for the stored tables")
         command.set_defaults(run=run)
-        option[run] = command.add_argument
 
+    catalog = all_queries()
+    commands[query].formatter_class = argparse.RawDescriptionHelpFormatter
+    commands[query].epilog = "queries:\n" + "\n".join(f"  {name:<25}{purpose(job)}" for name, job in catalog.items())
+
+    option = {run: command.add_argument for run, command in commands.items()}
     day = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
     moment = {"type": datetime.datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"}
     for run in (daily, train, score, tune):
@@ -128,12 +142,14 @@ def build_parser() -> argparse.ArgumentParser:
     option[daily]("--force", action="store_true", help="also process tickers whose last close is unchanged")
     option[ingest]("--batch", required=True, type=int, help="number of this load; a retry uses the same")
     option[ingest]("--fetched-at", help="also merge into the stored bars, as downloaded at this UTC time", **moment)
+    option[score]("--tuned", action="store_true", help="use the winners that tune stored, not the trained models")
     option[tune]("--built-in-grid", action="store_true", help="use the 729 full settings, not param_grid")
     option[stream]("job", choices=STREAMS)
     option[stream]("--inbox", required=True, help="folder in which the files arrive")
     option[stream]("--every", help="keep running at this interval, such as '1 minute'")
     option[stream]("--max-files", type=int, help="the most files to take per batch")
     option[stream]("--as-of", help="for daily_run; the current day by default", **day)
+    option[query]("name", choices=catalog, metavar="NAME", help="one of the queries below")
     return parser
 
 

@@ -92,15 +92,15 @@ def train_models(series: DataFrame, params: TreeParams = TreeParams()) -> DataFr
     )
 
 
-def score_new_bars(models: DataFrame, features: DataFrame) -> DataFrame:
-    """Score, with each of the ``train_models``, the complete feature rows after the last bar it saw."""
+def score_new_bars(models: DataFrame, features: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Score, with each fitted model, the complete feature rows after the last bar it saw. ``keys`` name the model."""
     seen_by_all = models.groupBy("ticker").agg(F.min("last_date").alias("last_date"))
     new_to_any = features.join(seen_by_all, "ticker").where(f"date > last_date AND {HAS_ALL_FEATURES}")
     series = new_to_any.groupBy("ticker").agg(packed_rows()).join(models, "ticker")
     unseen = series.withColumn("rows", F.expr("filter(rows, row -> row.date > last_date)")).where("size(rows) > 0")
-    scored = apply_models(unseen.select(*SERIES, "model", "rows.date", "rows.close", "rows.features"))
+    scored = apply_models(unseen.select(*keys, "model", "rows.date", "rows.close", "rows.features"))
     rows = F.inline(F.arrays_zip("date", "close", "probabilities")).alias("date", "close", "probability")
-    return scored.select(*SERIES, rows).withColumn("prediction", predicted_class())
+    return scored.select(*keys, rows).withColumn("prediction", predicted_class())
 
 
 def loss_curves(series: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import bars
+from barsmith.operators import bars, gaps
 from barsmith.sources.inputs import read_table
 
 AS_OF = datetime.date(2024, 12, 31)
@@ -67,6 +67,23 @@ FROM judged GROUP BY ticker
 """
 
 
+def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of trading days that are missing inside each ticker's history, and should be downloaded again."""
+    return gaps.bar_gaps(clean_bars(spark, data_dir))
+
+
+BAR_GAPS_SQL = f"""
+WITH trading_days AS (
+    SELECT date FROM ({CLEAN_BARS_SQL}) GROUP BY date
+    QUALIFY 2 * count(*) >= max(count(*)) OVER (PARTITION BY date_trunc('month', date))),
+steps AS (
+    SELECT ticker, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS after_date, date AS before_date
+    FROM ({CLEAN_BARS_SQL}))
+SELECT ticker, after_date, before_date, count(*) AS missing_days
+FROM steps JOIN trading_days ON date > after_date AND date < before_date GROUP BY ALL
+"""
+
+
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's last trading day and close."""
     return bars.latest_bars(clean_bars(spark, data_dir)).drop("bar_count")

@@ -70,18 +70,34 @@ def logged_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.signal_outcomes(read_table(spark, data_dir, "trade_log"), _signals(spark, data_dir))
 
 
-LOGGED_SIGNAL_OUTCOMES_SQL = f"""
+LOG_ROW_OUTCOMES_SQL = f"""
 WITH dated AS (
     SELECT *, if(try_cast(date AS DATE)::VARCHAR = date AND length(date) = 10, try_cast(date AS DATE), NULL) AS day
-    FROM trade_log WHERE ticker IS NOT NULL AND signal IN ('BUY', 'SELL')),
-outcomes AS (
-    SELECT l.ticker, l.signal, l.accuracy, arg_min(if(l.signal = 'BUY', buy_signal, sell_signal), s.date) AS hit
-    FROM dated l LEFT JOIN ({RULE_SIGNALS_SQL}) s ON s.ticker = l.ticker AND s.date > l.day
-    GROUP BY l.row_id, l.ticker, l.signal, l.accuracy)
+    FROM trade_log WHERE ticker IS NOT NULL AND signal IN ('BUY', 'SELL'))
+SELECT l.ticker, l.signal, l.accuracy, arg_min(if(l.signal = 'BUY', buy_signal, sell_signal), s.date) AS hit
+FROM dated l LEFT JOIN ({RULE_SIGNALS_SQL}) s ON s.ticker = l.ticker AND s.date > l.day
+GROUP BY l.row_id, l.ticker, l.signal, l.accuracy
+"""
+LOGGED_SIGNAL_OUTCOMES_SQL = f"""
 SELECT ticker, signal, count(*) AS logged, count(hit) AS checked, count(*) FILTER (hit) AS hits,
        hits / nullif(checked, 0) AS hit_rate,
        avg(accuracy) FILTER (hit IS NOT NULL AND NOT isnan(accuracy)) AS mean_accuracy
-FROM outcomes GROUP BY ticker, signal
+FROM ({LOG_ROW_OUTCOMES_SQL}) GROUP BY ticker, signal
+"""
+
+
+def alert_gate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether asking more accuracy of a model before alerting would have made the alerts more often right."""
+    return backtests.alert_gate_sweep(read_table(spark, data_dir, "trade_log"), _signals(spark, data_dir))
+
+
+ALERT_GATE_SWEEP_SQL = f"""
+WITH gated AS (
+    SELECT *, accuracy > accuracy_above AND NOT isnan(accuracy) AS alerted
+    FROM (SELECT *, unnest([0.5, 0.6, 0.7, 0.8, 0.9])::DOUBLE AS accuracy_above FROM ({LOG_ROW_OUTCOMES_SQL})))
+SELECT signal, accuracy_above, count(*) FILTER (alerted) AS alerts, count(hit) FILTER (alerted) AS checked,
+       count(*) FILTER (alerted AND hit) AS hits, hits / nullif(checked, 0) AS hit_rate
+FROM gated GROUP BY signal, accuracy_above
 """
 
 

@@ -72,6 +72,12 @@ class LogTable:
             if even_if_empty or not self.spark.read.schema(ddl(self.schema)).parquet(written.path).isEmpty():
                 written.rename(self._batch_folder(batch))
 
+    def append_next(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` under the next free batch number, and return them as stored."""
+        batch = self.last_batch() + 1
+        self.append(rows, batch)
+        return self.read([batch]).drop("batch")
+
     def _batch_folder(self, batch: int) -> Folder:
         return self.folder / f"batch={batch}"
 

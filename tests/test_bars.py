@@ -6,7 +6,7 @@ import datetime
 import math
 import random
 
-from barsmith.operators import bars
+from barsmith.operators import bars, gaps
 from barsmith.sources.schemas import CLOSE_STATE, DELIVERIES, WATCHLIST
 from tests.compare import assert_rows
 from tests.made_up import NAN, day, delivery, frame, moment
@@ -66,3 +66,11 @@ def test_due_lookbacks_are_those_of_running_day_after_day(spark):
                 state[ticker] = closes[max(visible)]
                 expected += [(day(today), ticker, day(n)) for n in visible]
     assert_rows(due.select("as_of", "ticker", "date"), expected)
+
+
+def test_gaps_count_absent_and_incomplete_bars_but_not_holidays_or_days_before_listing(spark):
+    week, holiday = [0, 1, 2, 4, 7, 8], 3
+    days = {"A": week, "B": week, "ALWAYS OPEN": [*week, holiday], "LATE": [7, 8], "HOLES": [0, 2, 8]}
+    rows = [delivery(ticker, n, 1.0) for ticker, numbers in days.items() for n in numbers] + [delivery("HOLES", 1, NAN)]
+    found = gaps.bar_gaps(bars.clean_bars(frame(spark, DELIVERIES, rows)))
+    assert_rows(found, [("HOLES", day(0), day(2), 1), ("HOLES", day(2), day(8), 2)])

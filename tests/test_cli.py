@@ -20,6 +20,7 @@ from tests.made_up import bar_rows, day, random_walk
         ("publish", "alerts"),
         ("report", "summary_pnl"),
         ("tune", "tuned_models"),
+        ("query open_positions", "queries/open_positions"),
     ],
 )
 def test_batch_commands(spark, awkward_dir, tmp_path, command, table):
@@ -34,6 +35,21 @@ def test_models_trained_on_the_input_score_the_days_that_a_merge_adds(spark, awk
     assert_rows(scores.select("side", "date"), [(side, day(n)) for side in ("Buy", "Sell") for n in range(370, 378)])
 
 
+def test_only_the_latest_winner_of_each_search_scores_the_days_that_a_merge_adds(spark, awkward_dir, tmp_path):
+    for command in ("tune", "tune", "merge", "score --tuned --stored-bars"):
+        main([*command.split(), "--inputs", awkward_dir, "--output", str(tmp_path)])
+    scores = spark.read.parquet(str(tmp_path / "tuned_scores")).select("ticker", "side", "date")
+    assert_rows(scores, [("WALK", side, day(n)) for side in ("Buy", "Sell") for n in range(370, 378)])
+
+
+def test_the_help_tells_what_each_query_answers_and_leaves_out_helpers(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.split("queries:\n")[1].splitlines())
+    assert listed["latest_bar"] == "Each ticker's last trading day and close."
+    assert not {"updated_bar_store", "read_table", "_signals"} & listed.keys()
+
+
 def test_from_a_csv_export_to_a_first_daily_run(spark, tmp_path):
     lines = [",".join(map(str, bar)) for bar in bar_rows("A", random_walk(300, seed=1))]
     corrected = f"A,{day(299)},1,3,1,2.5,10"
