@@ -19,7 +19,7 @@ class AlertOutboxStream(StreamingJob):
     The state remembers when each side first came. A pair is emitted by the batch that brings the later
     side, and not by batches that only repeat it. As an aggregation this combines repeats before the
     shuffle, which ``dropDuplicates`` would not. Verdicts may come any time apart, so no watermark
-    expires the state; use the RocksDB state store when it outgrows memory.
+    expires the state; ``get_session`` keeps it in RocksDB, where it may outgrow memory.
     """
 
     name = "alert_outbox"

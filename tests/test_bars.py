@@ -6,6 +6,8 @@ import datetime
 import math
 import random
 
+import pytest
+
 from barsmith.operators import bars, gaps
 from barsmith.sources.schemas import CLOSE_STATE, DELIVERIES, WATCHLIST
 from tests.compare import assert_rows
@@ -33,6 +35,13 @@ def test_the_lookback_excludes_its_first_day_and_includes_the_as_of_date(spark):
     assert_rows(scanned.select("ticker", "date"), [("A", datetime.date(2020, 1, 2)), ("A", day(0))])
 
 
+@pytest.mark.parametrize("count", [0, bars.MAX_LISTED_TICKERS, bars.MAX_LISTED_TICKERS + 2])
+def test_listing_tickers_never_loses_one_however_many_they_are(spark, count):
+    everyone, wanted = (spark.range(rows).selectExpr("string(id) AS ticker") for rows in (count + 5, count))
+    kept = everyone.where(bars.listed_if_few(wanted))
+    assert_rows(kept, (wanted if count <= bars.MAX_LISTED_TICKERS else everyone).collect())
+
+
 def test_only_an_exactly_equal_stored_close_is_no_change(spark):
     stored = {"SAME": 5.0, "LAST BIT": math.nextafter(5.0, 6), "NULL": None, "NAN": NAN, "GONE": 1.0}
     deliveries = frame(spark, DELIVERIES, [delivery(name, 0, 5.0) for name in {*stored, "NEW"} - {"GONE"}])

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from barsmith.operators.bars import due_lookbacks
+from barsmith.operators.bars import due_lookbacks, listed_if_few
 from barsmith.operators.features import feature_table
 from barsmith.plans.daily import DailyInputs, forecast_lookbacks
 from barsmith.queries import bars, daily, datasets, indicators, market, models, storage, trades
@@ -85,6 +85,14 @@ def test_stored_bars_are_narrowed_to_their_tickers_before_versions_are_combined(
     assert plan.index("partial_max_by") < plan.index("LeftSemi")
 
 
+def test_a_few_tickers_reach_the_scan_of_the_stored_bars(plan_of):
+    def touched_bars(spark, data_dir):
+        touched = spark.range(2).selectExpr("concat('T', id) AS ticker")
+        return storage.updated_bar_store(spark, data_dir).read(touched).where(listed_if_few(touched))
+
+    assert re.search(r"PushedFilters: .*In\(ticker, \[T0,T1\]\)", plan_of(touched_bars, "formatted"))
+
+
 def test_the_log_is_never_partitioned_by_ticker_alone_and_its_notes_are_not_read(plan_of):
     assert shuffles(plan_of(trades.pair_trades)) == ["rangepartitioning", "ticker, block", "ticker, lane"]
     assert "note" not in plan_of(trades.pair_trades, "formatted")
