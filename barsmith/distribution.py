@@ -12,7 +12,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores.
 
     The count is explicit because adaptive execution would merge partitions by their size in bytes,
-    which says little about the time that fitting them takes.
+    which says little about the time that fitting them takes. Spark leaves this shuffle out if an earlier
+    one has the same keys and count, so that one has to be a ``spread`` as well.
     """
     spark = rows.sparkSession
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")

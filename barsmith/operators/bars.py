@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.operators.distribution import spread
+from barsmith.distribution import spread
 from barsmith.sources.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES
 
 LOOKBACK_MONTHS = 48

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.operators.distribution import broadcast_if_small
+from barsmith.distribution import broadcast_if_small
 from barsmith.operators.sequences import Ordering, running_totals
 from barsmith.sources.folders import materialize
 

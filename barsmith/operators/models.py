@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.distribution import spread
 from barsmith.functions.boosting import LEAF, TreeParams
 from barsmith.functions.scores import SPLITS, predicted_class
 from barsmith.operators.datasets import (
@@ -20,7 +21,6 @@ from barsmith.operators.datasets import (
     split_of_position,
     trainable,
 )
-from barsmith.operators.distribution import spread
 from barsmith.operators.evaluation import model_summary
 from barsmith.operators.features import BY_TICKER, FEATURES, feature_table
 from barsmith.operators.fitting import apply_models, fit_models

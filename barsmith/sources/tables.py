@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.distribution import spread
 from barsmith.sources.folders import Folder
 from barsmith.sources.schemas import Schema, ddl, empty_frame
 
@@ -158,7 +159,7 @@ class UpsertTable(MergedTable):
         """
         values = F.struct(*rows.drop(*self.key, "created_in").columns)
         rank = F.struct(self.version, -F.col("updated_in")) if self.version else F.col("updated_in")
-        versions = rows.repartition(self.key[0]).groupBy(*self.key)
+        versions = spread(rows, self.key[0]).groupBy(*self.key)
         winners = versions.agg(F.max_by(values, rank).alias("winner"), F.min("created_in").alias("created_in"))
         return winners.select(*self.key, "winner.*", "created_in").select(*rows.columns)
 

@@ -8,6 +8,7 @@ import pytest
 
 from barsmith.operators.bars import due_lookbacks, listed_if_few
 from barsmith.operators.features import feature_table
+from barsmith.operators.models import model_inputs
 from barsmith.plans.daily import DailyInputs, forecast_lookbacks
 from barsmith.queries import bars, daily, datasets, indicators, market, models, storage, trades
 from barsmith.sources.inputs import read_table
@@ -73,6 +74,11 @@ def test_one_shuffle_combines_the_stored_bars_and_serves_their_features(plan_of)
     assert shuffles(plan_of(stored_features)) == ["ticker"]
 
 
+def test_fits_on_a_few_stored_bars_still_use_every_core(spark, small_data_dir):
+    series = model_inputs(storage.updated_bar_store(spark, small_data_dir).clean_bars())
+    assert series.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_the_lookback_reaches_the_scan(plan_of):
     assert "GreaterThan(date,2020-12-31), LessThanOrEqual(date,2024-12-31)" in plan_of(bars.scan_bars, "formatted")
 
