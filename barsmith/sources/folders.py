@@ -45,6 +45,16 @@ class Folder:
         with self.temporary_child("_probe"):
             return self
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a small new file into the folder, and return its path."""
+        file = self / name
+        stream = self._files.create(file._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self._files.makeQualified(file._location).toString()
+
     def rename(self, target: Folder) -> None:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
@@ -90,6 +100,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return (scope.new_child(purpose) if scope else _scratch_root(spark).child_until_exit(purpose)).path
 
 
+def lasting_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Path of a new shared file that lasts until the application ends, whatever the ``scratch_scope``."""
+    return _scratch_root(spark).child_until_exit("file").write_file(name, content)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside this block when it ends, so that a long job does not pile them up."""
