@@ -1,9 +1,9 @@
 """Count each document's tokens without producing its ids.
 
 Every distinct pre-token of the corpus is encoded once, for its number of pieces. A document's count is the sum,
-over its distinct pre-tokens, of frequency times pieces. The join between the two is split by frequency: the
-most common pre-tokens, which are the hot keys and nearly all rows, are broadcast and joined where the text is
-read. Only the rare rest is shuffled.
+over its distinct pre-tokens, of frequency times pieces. The join between the two is split by frequency. The
+common pre-tokens, which are the hot keys and most of the rows, are broadcast with their pieces and joined where
+the text is read. The frequencies of the rare ones are shuffled to the task that encodes them.
 """
 
 from __future__ import annotations
@@ -20,62 +20,67 @@ from barsmith.llm.steps import stored
 from barsmith.llm.tables import texts_of
 from barsmith.llm.tasks import map_batches, map_texts
 from barsmith.llm.tokenizing import TokenizerFile, load_tokenizer
-from barsmith.sources.folders import materialize
 
-LONGEST_BROADCAST_BYTES = 32
+LONGEST_BROADCAST_BYTES = 48
 
 
-@stored
-def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, broadcast_rows: int = 200_000) -> DataFrame:
-    """``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens`` for every row.
+def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, broadcast_rows: int = 300_000) -> DataFrame:
+    """``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens`` of every document.
 
     At most ``broadcast_rows`` pre-tokens of ``LONGEST_BROADCAST_BYTES`` are broadcast; the counts do not depend
-    on it. A null text counts as empty, and a text of any length is counted whole. Each row is counted alone,
-    whatever its id and however often it repeats. Other columns are ignored; an empty table gives an empty one.
+    on it. A null text counts as empty, and a text of any length is counted whole. Rows that share an id, null
+    or not, are added up as one document. Other columns are ignored; an empty table gives an empty one.
     """
-    vocabulary = pre_token_pieces(docs, tokenizer)
-    short = vocabulary.where(F.octet_length("pre_token") <= LONGEST_BROADCAST_BYTES)
-    common = short.orderBy(F.desc("frequency")).limit(broadcast_rows).select("pre_token", "pieces").toArrow()
-
-    schema = "doc_id bigint, n_bytes bigint, n_common bigint, rare array<struct<pre_token string, times bigint>>"
-    partly = map_texts(texts_of(docs), partial(_join_common, tokenizer=tokenizer, common=common), schema)
-    partly = materialize(partly.withColumn("row_no", F.monotonically_increasing_id()), "frequencies")
-    rare = partly.select("row_no", F.inline("rare")).join(vocabulary, "pre_token")
-    rare = rare.groupBy("row_no").agg(F.sum(F.col("times") * F.col("pieces")).alias("n_rare"))
-    n_tokens = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
-    return partly.join(rare, "row_no", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
+    texts = texts_of(docs)
+    common = _common_pre_tokens(texts, tokenizer, broadcast_rows).toArrow()
+    schema = "doc_id bigint, pre_token string, amount int, n_bytes int"
+    terms = map_texts(texts, partial(_join_common, tokenizer=tokenizer, common=common), schema)
+    # The rows without a pre-token are spread by document, and rebalancing splits any partition that still overflows.
+    salted = terms.withColumn("salt", F.when(F.col("pre_token").isNull(), F.col("doc_id")))
+    gathered = salted.hint("rebalance", "pre_token", "salt").drop("salt").sortWithinPartitions("pre_token")
+    joined = map_batches(gathered, partial(_join_rare, tokenizer=tokenizer), "doc_id bigint, n_bytes int, n bigint")
+    return joined.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens"))
 
 
 @stored
-def pre_token_pieces(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """Every distinct ``pre_token`` of the corpus, its ``frequency``, and the number of ``pieces`` that it becomes."""
+def _common_pre_tokens(texts: DataFrame, tokenizer: TokenizerFile, count: int) -> DataFrame:
+    """The ``count`` short pre-tokens that repeat most within slices of the corpus, with their ``pieces``."""
+
+    def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = load_tokenizer(tokenizer).pre_tokens(batch["text"])
+        times, short = np.bincount(words.codes), pc.binary_length(words.vocabulary).to_numpy() <= LONGEST_BROADCAST_BYTES
+        return pa.record_batch({"pre_token": words.vocabulary, "times": times}).filter(short & (times > 1))
 
-    def tally(texts: pa.RecordBatch) -> pa.RecordBatch:
-        words = load_tokenizer(tokenizer).pre_tokens(texts["text"])
-        return pa.record_batch({"pre_token": words.vocabulary, "frequency": np.bincount(words.codes)})
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.append_column("pieces", _pieces(batch["pre_token"], tokenizer))
 
-    def encode(distinct: pa.RecordBatch) -> pa.RecordBatch:
-        ids = map(load_tokenizer(tokenizer).ids_of, distinct["pre_token"].to_pylist())
-        return distinct.append_column("pieces", pa.array(map(len, ids), pa.int64()))
+    tallies = map_texts(texts, tally, "pre_token string, times bigint").groupBy("pre_token").sum("times")
+    top = tallies.orderBy(F.desc("sum(times)"), "pre_token").limit(count).select("pre_token")
+    return map_batches(top, encode, "pre_token string, pieces bigint")
 
-    tallies = map_texts(texts_of(docs).select("text"), tally, "pre_token string, frequency bigint")
-    distinct = tallies.groupBy("pre_token").agg(F.sum("frequency").alias("frequency"))
-    return map_batches(distinct, encode, "pre_token string, frequency bigint, pieces bigint")
+
+def _pieces(pre_tokens: pa.Array, tokenizer: TokenizerFile) -> pa.Array:
+    return pa.array(load_tokenizer(tokenizer).piece_counts(list(pre_tokens.to_numpy(zero_copy_only=False))), pa.int64())
 
 
 def _join_common(texts: pa.RecordBatch, tokenizer: TokenizerFile, common: pa.Table) -> pa.RecordBatch:
-    """Sum each text's common pre-tokens, and list the others with their frequencies in it."""
+    """Per text, one row with the tokens of its common pre-tokens, and one with the frequency of each other."""
     words = load_tokenizer(tokenizer).pre_tokens(texts["text"])
     found = pc.index_in(words.vocabulary, common["pre_token"])
-    pieces = common["pieces"].take(found).fill_null(0).to_numpy()
+    settled = words.sum_by_text(common["pieces"].take(found).fill_null(0).to_numpy()[words.codes])
     is_rare = found.is_null().to_numpy(zero_copy_only=False)[words.codes]
     pairs, times = np.unique(words.owners[is_rare] << 32 | words.codes[is_rare], return_counts=True)
-    rare = pa.StructArray.from_arrays([words.vocabulary.take(pairs & 0xFFFFFFFF), times], ["pre_token", "times"])
     return pa.record_batch(
         {
-            "doc_id": texts["doc_id"],
-            "n_bytes": pc.binary_length(texts["text"]).cast(pa.int64()),
-            "n_common": words.sum_by_text(pieces[words.codes]).astype(np.int64),
-            "rare": pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)), rare),
+            "doc_id": pa.concat_arrays([texts["doc_id"], texts["doc_id"].take(pairs >> 32)]),
+            "pre_token": pa.concat_arrays([pa.nulls(len(texts), pa.string()), words.vocabulary.take(pairs % 2**32)]),
+            "amount": np.concatenate([settled, times]).astype(np.int32),
+            "n_bytes": pa.concat_arrays([pc.binary_length(texts["text"]), pa.nulls(len(pairs), pa.int32())]),
         }
     )
+
+
+def _join_rare(terms: pa.RecordBatch, tokenizer: TokenizerFile) -> pa.RecordBatch:
+    distinct = terms["pre_token"].dictionary_encode()
+    pieces = _pieces(distinct.dictionary, tokenizer).take(distinct.indices).fill_null(1)
+    return terms.select(["doc_id", "n_bytes"]).append_column("n", pc.multiply(terms["amount"], pieces))

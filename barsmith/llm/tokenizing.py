@@ -68,6 +68,10 @@ class Tokenizer(ABC):
     def ids_of(self, pre_token: str) -> list[int]:
         """Encode one pre-token."""
 
+    def piece_counts(self, pre_tokens: list[str]) -> list[int]:
+        """How many ids each pre-token has."""
+        return [len(self.ids_of(pre_token)) for pre_token in pre_tokens]
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts in them."""
         words = self.pre_tokens(texts)
@@ -137,6 +141,12 @@ class PieceTokenizer(Tokenizer):
         # A leading line break takes the space that the model would put before the pre-token.
         return self._library.encode(f"\n{pre_token}")[len(self._line_break) :]
 
+    def piece_counts(self, pre_tokens: list[str]) -> list[int]:
+        if not self._by_word:
+            return super().piece_counts(pre_tokens)
+        encoded = self._library.encode([f"\n{pre_token}" for pre_token in pre_tokens], num_threads=1)
+        return [len(ids) - len(self._line_break) for ids in encoded]
+
 
 def _whole(texts: pa.Array) -> Words:
     return Words.of(texts, np.arange(len(texts) + 1))
