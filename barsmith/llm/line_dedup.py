@@ -89,7 +89,8 @@ def _repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
     gaps_before = F.col("position") - F.row_number().over(Window.partitionBy("sequence").orderBy("position"))
     symbols = lines.join(line_ids, ["hash", "check"]).withColumn("stretch", gaps_before)
-    return _with_depths(symbols, min_chars).select("sequence", "position", "line", "symbol", "length", "depths")
+    described = _with_depths(symbols, min_chars)
+    return described.select("sequence", "position", "line", "symbol", "copies", "length", "depths")
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:

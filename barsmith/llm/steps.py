@@ -12,6 +12,8 @@ from barsmith.sources.folders import materialize, scratch_folder, scratch_scope
 
 Order = Sequence[Column | str]
 
+BLOCKS_PER_PARTITION = 4
+
 
 def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame run at once, keep its result in shared scratch space and free the rest."""
@@ -34,7 +36,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def block_count(spark: SparkSession) -> int:
     """How many blocks to cut an ordered table into, so that hashing them fills the partitions evenly."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def in_range_blocks(rows: DataFrame, order: Order) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A table of symbols has one row per ``sequence`` and ``position``, with
 
-- ``symbol``: the number of rows in the table that hold a smaller symbol, and
+- ``symbol``: the number of rows in the table that hold a smaller symbol,
+- ``copies``: the number that hold the same one, and
 - ``length``: how many symbols the suffix that starts there has. Its positions are consecutive.
 
 Equal suffixes share one entry of the array, so any number of copies is reduced by map-side aggregation.
@@ -10,10 +11,10 @@ Equal suffixes share one entry of the array, so any number of copies is reduced
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from barsmith.llm.steps import block_count, stored, union_all, with_sum_before
+from barsmith.llm.steps import BLOCKS_PER_PARTITION, block_count, stored, union_all, with_sum_before
 from barsmith.sources.folders import materialize
 
 
@@ -35,33 +36,50 @@ def sort_suffixes(symbols: DataFrame) -> DataFrame:
     ``width`` symbols further on. Sequences without ties leave the loop. ``split_at`` is the width at which
     a suffix parted from its predecessor: they share at least that many symbols, and under twice as many.
     """
-    whole = Window.partitionBy("sequence")
-    block_width = ranks_per_block(symbols)
-    rows = symbols.withColumns({"rank": F.col("symbol"), "split_at": F.lit(0), "tied": F.lit(True)})
+    whole, block_width = Window.partitionBy("sequence"), ranks_per_block(symbols)
+    rows = symbols.withColumns({"rank": F.col("symbol"), "split_at": F.lit(0), "tied": F.col("copies")})
     finished, width = [], 1
     while True:
         further_on = F.when(F.col("length") > width, F.lead("rank", width).over(whole.orderBy("position")))
-        paired = rows.withColumns({"next_rank": further_on.otherwise(-1), "needed": F.max("tied").over(whole)})
-        paired = materialize(paired, "suffixes")
+        paired = rows.withColumns({"next_rank": further_on.otherwise(-1), "needed": F.max("tied").over(whole) > 1})
+        ties = Observation()
+        paired = materialize(paired.observe(ties, F.max("tied").alias("largest")), "suffixes")
         finished.append(paired.where("NOT needed"))
-        tied = paired.where("tied")
-        if tied.isEmpty():
+        largest_tie, largest_unsplit = ties.get["largest"] or 0, BLOCKS_PER_PARTITION * block_width
+        if largest_tie <= 1:
             return union_all(finished).select(*symbols.columns, "rank", "split_at")
-        parts = (_refine(tied, width, block_width), paired.where("needed AND NOT tied"))
+        ordered = [_order_small_ties(paired.where(F.col("tied").between(2, largest_unsplit)))]
+        if largest_tie > largest_unsplit:
+            ordered.append(_order_large_ties(paired.where(F.col("tied") > largest_unsplit), block_width))
+        parts = [*(_advance(part, width) for part in ordered), paired.where("needed AND tied <= 1")]
         rows = union_all(part.select(*rows.columns) for part in parts)
         width *= 2
 
 
-def _refine(tied: DataFrame, width: int, block_width: int) -> DataFrame:
-    """Move each suffix behind those of its rank that have a smaller ``next_rank``."""
+def _order_small_ties(tied: DataFrame) -> DataFrame:
+    """Add how many of its rank are ``ahead`` of each suffix, and the ``copies`` and ``longest`` of those level."""
+    tie = Window.partitionBy("rank").orderBy("next_rank")
+    level = tie.rangeBetween(Window.currentRow, Window.currentRow)
+    return tied.withColumns(
+        {"ahead": F.rank().over(tie) - 1, "copies": F.count("*").over(level), "longest": F.max("length").over(level)}
+    )
+
+
+def _order_large_ties(tied: DataFrame, block_width: int) -> DataFrame:
+    """``_order_small_ties`` for ties that exceed a partition's share: equal pairs are counted first, block by block."""
     pairs = tied.groupBy("rank", "next_rank").agg(F.count("*").alias("copies"), F.max("length").alias("longest"))
     pairs = pairs.withColumn("block", F.expr(f"next_rank DIV {block_width}"))
     pairs = with_sum_before(pairs, "ahead", F.col("copies"), ["next_rank"], ["rank"])
-    return tied.join(pairs, ["rank", "next_rank"]).withColumns(
+    return tied.drop("copies").join(pairs, ["rank", "next_rank"])
+
+
+def _advance(ordered: DataFrame, width: int) -> DataFrame:
+    """Suffixes that are level up to their ends are equal, and no longer count as ``tied``."""
+    return ordered.withColumns(
         {
             "rank": F.col("rank") + F.col("ahead"),
             "split_at": F.when(F.col("ahead") > 0, width).otherwise(F.col("split_at")),
-            "tied": (F.col("copies") > 1) & (F.col("longest") > 2 * width),
+            "tied": F.when(F.col("longest") > 2 * width, F.col("copies")).otherwise(1),
         }
     )
 
