@@ -148,23 +148,26 @@ def _solve_tilts(units: DataFrame, sizes: np.ndarray, targets: np.ndarray, max_c
 
 
 def _round_rates(rated: DataFrame, targets: np.ndarray, seed: int) -> DataFrame:
-    """Round every rate down, then round documents up in a random order until their source has its words.
+    """Round every rate down, then round documents the other way, in a random order, until their source is level.
 
     The order is that of Pareto sampling (Rosén, 1997), in which a document's chance follows the fraction of its
-    rate. The first pass stops short of the target. The second closes the gap with documents small enough for it.
+    rate. The first pass stops as near the target as its order allows. The others work off what is then missing
+    or in excess, with ever smaller documents.
     """
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "unit"), F.lit(2**40)) + 0.5) / 2**40
-    fraction = F.col("rate") - F.col("copies")
+    direction, gap = F.signum("missing").cast("int"), F.abs("missing")
+    fraction = F.col("rate") - F.floor("rate")
+    turn = direction * uniform / (1 - uniform) * (1 - fraction) / fraction
     order = ["source_no", "turn", "unit"]
     rows = rated.withColumn("copies", F.floor("rate"))
-    for share_that_must_fit in (1.0, 0.5):
+    for share_that_must_fit in (0.5, 1.0, 0.5):
         (taken,) = _sums_by_source(rows, len(targets), F.col("words") * F.col("copies"))
         open_rows = _with_source_values(rows, missing=targets - taken)
         needed = share_that_must_fit * F.col("words")
-        eligible = (fraction > 0) & (needed <= F.col("missing"))
-        queue = open_rows.where(eligible).withColumn("turn", uniform / (1 - uniform) * (1 - fraction) / fraction)
-        queue = with_sum_before(in_range_blocks(queue, order), "before", F.col("words"), order, ["source_no"])
-        fits = F.col("before") + needed <= F.col("missing")
-        parts = (queue.withColumn("copies", F.col("copies") + fits.cast("int")), open_rows.where(~eligible))
+        eligible = (direction * (F.col("rate") - F.col("copies")) > 0) & (needed <= gap)
+        queue = in_range_blocks(open_rows.where(eligible).withColumn("turn", turn), order)
+        queue = with_sum_before(queue, "before", F.col("words"), order, ["source_no"])
+        change = F.when(F.col("before") + needed <= gap, direction).otherwise(0)
+        parts = (queue.withColumn("copies", F.col("copies") + change), open_rows.where(~eligible))
         rows = materialize(union_all(part.select(*rows.columns) for part in parts), "copies")
     return rows
