@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,15 +31,24 @@ def format_date(date: Column) -> Column:
 def format_price(price: Column | str) -> Column:
     """The shortest plain decimal that reads back as the same double, such as 100.0 or 12345678.5.
 
-    Spark's own conversions use exponents, and before Java 19 not always the fewest digits.
+    A cast uses exponents, and before Java 19 not always the fewest digits. So this takes the first of 15, 16 and
+    17 significant digits that reads back, and moves the point.
     """
-
-    @F.arrow_udf("string")
-    def shortest_decimal(prices: pa.Array) -> pa.Array:
-        values = prices.to_pylist()
-        return pa.array([None if v is None else np.format_float_positional(v, trim="0") for v in values], pa.string())
-
-    return shortest_decimal(price)
+    value = F.col(price) if isinstance(price, str) else price
+    *shorter, longest = (F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17))
+    scientific = F.coalesce(*(F.when(text.try_cast("double") == value, text) for text in shorter), longest)
+    # The one-element array has Spark compute that text once for all its uses.
+    return F.when(value.isNotNull(), F.transform(F.array(scientific), _without_exponent)[0])
+
+
+def _without_exponent(scientific: Column) -> Column:
+    digits = F.regexp_replace(scientific, r"\A-|\.|0*e.*", "")
+    point = F.substring_index(scientific, "e", -1).try_cast("int") + 1
+    whole_digits = F.greatest(point, F.lit(1))
+    led = F.concat(F.repeat(F.lit("0"), whole_digits - point), digits)
+    padded = F.rpad(led, F.greatest(F.length(led), whole_digits + 1), F.lit("0"))
+    sign = F.when(scientific.startswith("-"), "-").otherwise("")
+    return F.coalesce(F.concat(sign, F.overlay(padded, F.lit("."), whole_digits + 1, 0)), scientific)
 
 
 def alert_message() -> Column:
