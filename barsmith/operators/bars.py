@@ -16,7 +16,6 @@ from barsmith.distribution import spread
 from barsmith.sources.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES
 
 LOOKBACK_MONTHS = 48
-MAX_LISTED_TICKERS = 200
 
 
 def is_complete() -> Column:
@@ -55,15 +54,6 @@ def of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     return rows.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
 
 
-def listed_if_few(tickers: DataFrame) -> Column:
-    """A filter that names the tickers if they are few, and else keeps every row. It goes with ``of_tickers``.
-
-    Unlike a join it reaches the Parquet reader, which can then skip the row groups of other tickers.
-    """
-    names = [name for (name,) in tickers.select("ticker").head(MAX_LISTED_TICKERS + 1)]
-    return F.col("ticker").isin(names) if len(names) <= MAX_LISTED_TICKERS else F.lit(True)
-
-
 def scan_bars(
     deliveries: DataFrame, watchlist: DataFrame, as_of: datetime.date, months: int = LOOKBACK_MONTHS
 ) -> DataFrame:

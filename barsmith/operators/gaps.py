@@ -1,4 +1,4 @@
-"""Find the trading days that a ticker's bars leave out.
+"""Find the days that a ticker's bars leave out.
 
 Windows count bars, not days, so a missing bar stretches every indicator across it without a trace.
 The gaps tell which downloads to repeat.
@@ -10,31 +10,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.distribution import broadcast_if_small
-from barsmith.operators.sequences import Ordering, running_totals
 from barsmith.sources.folders import materialize
 
 
-def trading_calendar(bars: DataFrame) -> DataFrame:
-    """Each date of clean bars, with the number of trading days ``before`` it and ``through`` it.
+def bar_gaps(bars: DataFrame) -> DataFrame:
+    """One row per two consecutive clean bars of a ticker that have a weekday, or a day with any bar, between them.
 
-    A trading day has at least half as many bars as the busiest day of its month. So a few tickers that
-    trade on a holiday do not make it a missing day for all the others.
+    The bars alone cannot tell a holiday from a day on which nearly every download failed, so both are reported.
+    A day's coverage is the share of the tickers with bars on both sides of it, or on it, that have its bar. A
+    gap's ``coverage`` is that of its best covered day: near 1 if only this ticker is missing, near 0 if all are.
     """
-    busiest = F.max("count").over(Window.partitionBy(F.trunc("date", "month")))
-    days = bars.groupBy("date").count().withColumn("trading", (2 * F.col("count") >= busiest).cast("int"))
-    numbered = running_totals(days, Ordering(keys=(), order=("date",)), {"through": F.col("trading")})
-    return numbered.selectExpr("date", "through - trading AS before", "through")
-
-
-def bar_gaps(bars: DataFrame) -> DataFrame:
-    """One row per two consecutive clean bars of a ticker that have trading days between them."""
-    days = materialize(bars.select("ticker", "date"), "bar-days")
-    calendar = broadcast_if_small(trading_calendar(days))
-    steps = days.withColumn("after_date", F.lag("date").over(Window.partitionBy("ticker").orderBy("date")))
+    after = F.lag("date").over(Window.partitionBy("ticker").orderBy("date"))
+    steps = materialize(bars.select("ticker", after.alias("after_date"), F.col("date").alias("before_date")), "steps")
+    days = steps.withColumn("day", F.expr("explode(sequence(coalesce(after_date + 1, before_date), before_date))"))
+    covered = days.groupBy("day").agg(F.expr("avg(int(day = before_date)) AS coverage"))
+    calendar = broadcast_if_small(covered.where("coverage > 0 OR weekday(day) < 5"))
     return (
-        steps.where("datediff(date, after_date) > 1")
-        .join(calendar.select("date", "before"), "date")
-        .join(calendar.selectExpr("date AS after_date", "through"), "after_date")
-        .selectExpr("ticker", "after_date", "date AS before_date", "before - through AS missing_days")
-        .where("missing_days > 0")
+        days.where("day < before_date")
+        .join(calendar, "day")
+        .groupBy("ticker", "after_date", "before_date")
+        .agg(F.count("*").alias("missing_days"), F.max("coverage").alias("coverage"))
     )

@@ -104,7 +104,7 @@ def walk_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def closed_trades(walked: DataFrame) -> DataFrame:
+def closed_trades(walked: DataFrame, *kept: str) -> DataFrame:
     """One row per closed trade of ``walk_log``. A trade with a null price stays, with a null profit."""
     return walked.where("closes").selectExpr(
         "ticker",
@@ -115,6 +115,7 @@ def closed_trades(walked: DataFrame) -> DataFrame:
         "date AS exit_date",
         "price AS exit_price",
         "pnl",
+        *kept,
     )
 
 

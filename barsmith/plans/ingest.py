@@ -7,7 +7,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.sources.lines import parsed_bars, rejected_lines
+from barsmith.plans.stores import BarStore
+from barsmith.sources.lines import UNDATED, download_time, parsed_bars, rejected_lines
 from barsmith.sources.schemas import BAR_KEY, BAR_LINES, BAR_VALUES, BARS
 from barsmith.sources.tables import LogTable
 
@@ -24,8 +25,17 @@ class LineIngest:
         self.quarantine.append(rejected_lines(lines), batch)
         self.bars.append(parsed_bars(lines), batch)
 
-    def deliveries(self, batch: int, fetched_at: datetime.datetime) -> DataFrame:
-        """A loaded batch as deliveries downloaded at the given UTC time. Of a bar's lines, the last counts."""
+    def load_into(
+        self, store: BarStore, lines: DataFrame, batch: int, fetched_at: datetime.datetime | None = None
+    ) -> None:
+        """``load`` lines and merge their bars, as downloaded at the given UTC time or else at their file's.
+
+        Bars without a time are quarantined as undated. Of a bar's lines with the same time, the last counts.
+        """
+        time = F.lit(fetched_at.isoformat()).cast("timestamp_ntz") if fetched_at else download_time()
+        undated = parsed_bars(lines.where(time.isNull())).select(*lines.columns, F.lit(UNDATED).alias("status"))
+        self.quarantine.append(rejected_lines(lines).unionByName(undated), batch)
+        self.bars.append(parsed_bars(lines.where(time.isNotNull())), batch)
+        timed = self.bars.read([batch]).withColumn("fetched_at", time).dropna(subset="fetched_at")
         values = (F.max_by(name, "line_id").alias(name) for name in BAR_VALUES)
-        bars = self.bars.read([batch]).groupBy(*BAR_KEY).agg(*values)
-        return bars.withColumn("fetched_at", F.lit(fetched_at.isoformat()).cast("timestamp_ntz"))
+        store.merge(timed.groupBy(*BAR_KEY, "fetched_at").agg(*values))

@@ -68,19 +68,21 @@ FROM judged GROUP BY ticker
 
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of trading days that are missing inside each ticker's history, and should be downloaded again."""
+    """The runs of days that are missing inside each ticker's history, and how many other tickers have them."""
     return gaps.bar_gaps(clean_bars(spark, data_dir))
 
 
 BAR_GAPS_SQL = f"""
-WITH trading_days AS (
-    SELECT date FROM ({CLEAN_BARS_SQL}) GROUP BY date
-    QUALIFY 2 * count(*) >= max(count(*)) OVER (PARTITION BY date_trunc('month', date))),
+WITH clean AS ({CLEAN_BARS_SQL}),
+listed AS (
+    SELECT ticker, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM clean GROUP BY ticker),
+calendar AS (
+    SELECT date, count(close) / count(*) AS coverage FROM listed LEFT JOIN clean USING (ticker, date)
+    GROUP BY date HAVING coverage > 0 OR isodow(date) <= 5),
 steps AS (
-    SELECT ticker, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS after_date, date AS before_date
-    FROM ({CLEAN_BARS_SQL}))
-SELECT ticker, after_date, before_date, count(*) AS missing_days
-FROM steps JOIN trading_days ON date > after_date AND date < before_date GROUP BY ALL
+    SELECT ticker, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS after_date, date AS before_date FROM clean)
+SELECT ticker, after_date, before_date, count(*) AS missing_days, max(coverage) AS coverage
+FROM steps JOIN calendar ON date > after_date AND date < before_date GROUP BY ALL
 """
 
 

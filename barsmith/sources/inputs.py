@@ -2,37 +2,56 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.sources.folders import Folder
 from barsmith.sources.schemas import INPUTS, Schema, ddl, empty_frame, require_columns
 
+logger = logging.getLogger(__name__)
+
+# Their fields may hold line breaks, so each of their CSV files is read by one task. The others stay splittable.
+FREE_TEXT_TABLES = ("trade_log", "bar_lines", "watchlist")
+
+# A field is null if it is empty, and empty text if it is two quotes.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0"}
 
-def read_input(spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet") -> DataFrame:
+
+def read_input(
+    spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet", free_text: bool = False
+) -> DataFrame:
     """Read Parquet, or CSV with a header, and fail with the names of any missing columns.
 
     Without the check a missing column would read as null, and every bar would be dropped as
-    incomplete without a word.
+    incomplete without a word. CSV values that do not fit their type read as null, and a warning counts them.
     """
     reader = spark.read.format(file_format)
     if file_format == "csv":
-        reader = reader.options(header=True, enforceSchema=False, escape='"')
-    found = reader.load(path).columns
-    require_columns(found, schema, path)
+        reader = reader.options(**CSV_OPTIONS, multiLine=free_text)
+    found = reader.load(path)
+    require_columns(found.columns, schema, path)
     if file_format != "csv":
         return reader.schema(ddl(schema)).load(path)
-    # CSV fields bind by position, so the declared types are laid out in the header's order.
-    layout = {name: schema.get(name.lower(), "string") for name in found}
-    return reader.schema(ddl(layout)).load(path).select(*schema)
+    typed = {name: F.col(name).try_cast(kind) for name, kind in schema.items()}
+    lost = found.agg(*(F.count_if((F.col(name) != "") & value.isNull()).alias(name) for name, value in typed.items()))
+    if malformed := {name: count for name, count in lost.first().asDict().items() if count}:
+        logger.warning("%s has malformed values, which read as null: %s", path, malformed)
+    return found.select(*(value.alias(name) for name, value in typed.items()))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Read one of the ``INPUTS`` tables from a folder that holds it as ``<name>.<file_format>``."""
-    return read_input(spark, f"{data_dir}/{name}.{file_format}", INPUTS[name], file_format)
+    return read_input(spark, f"{data_dir}/{name}.{file_format}", INPUTS[name], file_format, name in FREE_TEXT_TABLES)
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> bool:
+    return Folder(spark, f"{data_dir}/{name}.{file_format}").exists()
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Like ``read_table``, but a table that is not there reads as empty."""
-    if Folder(spark, f"{data_dir}/{name}.{file_format}").exists():
+    if has_table(spark, data_dir, name, file_format):
         return read_table(spark, data_dir, name, file_format)
     return empty_frame(spark, INPUTS[name])

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from barsmith.functions.text import DAY_PATTERN
 from barsmith.sources.schemas import BARS, PRICES
 
-OK, INCOMPLETE, MALFORMED, SKIPPED = "ok", "incomplete", "malformed", "skipped"
+OK, INCOMPLETE, MALFORMED, SKIPPED, UNDATED = "ok", "incomplete", "malformed", "skipped", "undated"
+
+# An export lies in a folder named after its day, and is downloaded in the night that follows.
+EXPORT_FOLDER = rf"\Aexports/({DAY_PATTERN})/"
+DOWNLOAD_DELAY = "INTERVAL '1 03:30' DAY TO MINUTE"
 
 HEADER_START = "Ticker"
 PADDING = " \r"
@@ -37,6 +41,12 @@ def is_skipped() -> Column:
     return F.col("line").isNull() | F.col("line").rlike(rf"\A{_PAD}(?:\z|{HEADER_START}{_PAD}(?:,|\z))")
 
 
+def download_time() -> Column:
+    """When a line's file was downloaded, by the day in its ``file_name``; null if that names no real day."""
+    day = F.regexp_extract("file_name", EXPORT_FOLDER, 1).try_cast("date")
+    return day.cast("timestamp_ntz") + F.expr(DOWNLOAD_DELAY)
+
+
 def parsed_bars(lines: DataFrame) -> DataFrame:
     """The lines that hold a complete bar, with its typed columns added. Casts ignore the padding."""
     fields = F.col("fields")

@@ -8,26 +8,29 @@ and one writer at a time.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.distribution import spread
-from barsmith.sources.folders import Folder
+from barsmith.sources.folders import Folder, materialize, scratch_scope
 from barsmith.sources.schemas import Schema, ddl, empty_frame
 
 INITIAL_BATCH = 0
+BUCKETS = 16
 
 
 class LogTable:
     """An append-only table that keeps duplicates. Any Parquet reader can read its folder."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        self.partition_by = list(partition_by)
 
     def batches(self) -> list[int]:
         """Numbers of the stored batches, in rising order."""
@@ -69,7 +72,7 @@ class LogTable:
         columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items() if name in present]
         with self.folder.temporary_child("_staged") as staged:
             written = staged / "rows"
-            rows.selectExpr(*columns).write.parquet(written.path)
+            rows.selectExpr(*columns).write.parquet(written.path, partitionBy=self.partition_by or None)
             if even_if_empty or not self.spark.read.schema(ddl(self.schema)).parquet(written.path).isEmpty():
                 written.rename(self._batch_folder(batch))
 
@@ -94,100 +97,173 @@ class MergedTable(ABC):
 
     FEWEST_TO_COMPACT, MOST_UNCOMPACTED = 8, 256
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], partition_by: Sequence[str] = ()
+    ):
         stored = {**schema, "created_in": "bigint", "updated_in": "bigint"}
         self.key = list(key)
-        self.changes = LogTable(spark, f"{path}/changes", stored)
-        self.snapshots = LogTable(spark, f"{path}/snapshots", stored)
+        self.changes = LogTable(spark, f"{path}/changes", stored, partition_by)
+        self.snapshots = LogTable(spark, f"{path}/snapshots", stored, partition_by)
 
     def last_batch(self) -> int:
         """The highest merged batch number, or -1 if nothing was merged yet."""
         return self.changes.last_batch()
 
-    def read(self, only: DataFrame | None = None, without: Sequence[str] = ()) -> DataFrame:
-        """The current rows, ``without`` some columns, and ``only`` those that match a frame of key columns.
+    def read(self, only: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """The current rows, or those ``before`` a batch, and ``only`` those that match a frame of key columns.
 
-        Both apply before the changes are combined, where Spark would not move a later join or select.
+        That applies before the changes are combined, where Spark would not move a later join.
         """
-        snapshot, changes = self._live_batches()
-        rows = self.changes.read(changes)
-        if snapshot:
-            rows = rows.unionByName(self.snapshots.read(snapshot))
-        rows = rows.drop("batch", *without)
-        if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "left_semi")
-        return self._combine(rows, changes) if len(snapshot) + len(changes) > 1 else rows
+        snapshot, changes = self._live_batches(before)
+        base = self.snapshots.read(snapshot) if snapshot else self.changes.read(changes[:1])
+        later = changes if snapshot else changes[1:]
+        narrow = self._narrowing(only)
+        base, changed = (narrow(rows.drop("batch")) for rows in (base, self.changes.read(later)))
+        return self._combine(base, changed, later) if later else base
 
     def compact(self) -> None:
-        """Fold all changes into a snapshot. Reads no longer touch batches below its number."""
-        self.snapshots.append(self.read(), self.last_batch())
+        """Fold all changes into a snapshot. Once that is complete, the folded batches are retired: no read uses them."""
+        if (last := self.last_batch()) >= 0:
+            self.snapshots.append(self._lay_out(self.read()), last)
 
     @abstractmethod
-    def _combine(self, rows: DataFrame, changes: Sequence[int]) -> DataFrame:
-        """Reduce the rows of the snapshot and of the ``changes`` after it to the current ones."""
+    def _combine(self, base: DataFrame, changed: DataFrame, batches: Sequence[int]) -> DataFrame:
+        """The current rows, from the oldest live ones and those ``changed`` in the later ``batches``."""
+
+    def _narrowing(self, only: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: rows if only is None else rows.join(only.distinct(), only.columns, "left_semi")
 
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.batches()[-1:]
-        return snapshot, [batch for batch in self.changes.batches() if batch > max(snapshot, default=-1)]
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def _commit(self, rows: DataFrame, batch: int) -> None:
-        if batch <= self.last_batch():
+    def _live_batches(self, before: float = math.inf) -> tuple[list[int], list[int]]:
+        snapshot = [batch for batch in self.snapshots.batches() if batch < before][-1:]
+        return snapshot, [batch for batch in self.changes.batches() if max(snapshot, default=-1) < batch < before]
+
+    def _commit(self, rows: DataFrame, batch: int, even_if_empty: bool = True) -> None:
+        """A stored number is a retry and is ignored. Any other that is below the last one is refused."""
+        if self.changes.has(batch):
             return
-        self.changes.append(rows.withColumns({"created_in": F.lit(batch), "updated_in": F.lit(batch)}), batch)
+        if batch < (last := self.last_batch()):
+            raise ValueError(f"batch {batch} comes too late for {self.changes.folder.path}, which is at batch {last}")
+        created = F.coalesce("created_in", F.lit(batch)) if "created_in" in rows.columns else F.lit(batch)
+        numbered = rows.withColumns({"created_in": created, "updated_in": F.lit(batch)})
+        self.changes.append(self._lay_out(numbered), batch, even_if_empty)
         snapshot, changes = self._live_batches()
         if len(changes) >= self.MOST_UNCOMPACTED or (
-            len(changes) >= self.FEWEST_TO_COMPACT and self.changes.size(changes) > self.snapshots.size(snapshot)
+            len(changes) >= self.FEWEST_TO_COMPACT and self._outweigh_base(snapshot, changes)
         ):
             self.compact()
 
+    def _outweigh_base(self, snapshot: Sequence[int], changes: Sequence[int]) -> bool:
+        if snapshot:
+            return self.changes.size(changes) > self.snapshots.size(snapshot)
+        return self.changes.size(changes[1:]) > self.changes.size(changes[:1])
 
-class UpsertTable(MergedTable):
-    """One row per key. The last batch wins, or else the greatest ``version``, the stored row on a tie."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], version: str | None = None):
-        super().__init__(spark, path, schema, key)
-        self.version = version
+class UpsertTable(MergedTable):
+    """One row per key: that of the last batch."""
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        """Merge ``rows``, which hold each key at most once. A number not above the last is a retry and is ignored."""
-        self._commit(rows, batch)
+        """Merge ``rows``, which hold each key at most once."""
+        self._commit(rows.drop("created_in"), batch)
 
-    def _combine(self, rows: DataFrame, changes: Sequence[int]) -> DataFrame:
+    def _combine(self, base: DataFrame, changed: DataFrame, batches: Sequence[int]) -> DataFrame:
         """Shuffle by the first key column alone, so that later joins and windows on it need no shuffle.
 
         A batch holds each key once, so aggregating before the shuffle would have nothing to reduce.
         """
-        values = F.struct(*rows.drop(*self.key, "created_in").columns)
-        rank = F.struct(self.version, -F.col("updated_in")) if self.version else F.col("updated_in")
-        versions = spread(rows, self.key[0]).groupBy(*self.key)
-        winners = versions.agg(F.max_by(values, rank).alias("winner"), F.min("created_in").alias("created_in"))
-        return winners.select(*self.key, "winner.*", "created_in").select(*rows.columns)
+        return _last_written(spread(base.unionByName(changed), self.key[0]), self.key)
+
+
+class VersionedTable(MergedTable):
+    """One row per key: that with the greatest ``version``, and the stored one on a tie. Made for large tables.
+
+    Files are partitioned into buckets by the first key column and sorted by key, and a read or merge opens only
+    the buckets that it needs. A merge stores only the rows that win, so repeating it adds nothing, and a read has
+    to resolve only the keys that occur in the changes. ``buckets`` is fixed by the first merge.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], version: str, buckets: int = BUCKETS
+    ):
+        super().__init__(spark, path, {**schema, "bucket": "int"}, key, partition_by=["bucket"])
+        self.folder, self.version, self._buckets_if_new = Folder(spark, path), version, buckets
+
+    def merge(self, rows: DataFrame) -> None:
+        """Merge ``rows``, which hold each key at most once. The first batch is stored even if it is empty."""
+        batch = self.last_batch() + 1
+        if batch == INITIAL_BATCH:
+            (self.folder / "_buckets" / str(self._bucket_count())).create()
+            self._commit(rows.drop("created_in"), batch)
+            return
+        with scratch_scope(rows.sparkSession):
+            rows = materialize(rows.drop("created_in"), "merged")
+            stored = self.read(rows.select(*self.key)).select(*self.key, "created_in", F.col(self.version).alias("held"))
+            winners = rows.join(stored, self.key, "left").where(f"held IS NULL OR `{self.version}` > held")
+            self._commit(winners, batch, even_if_empty=False)
+
+    def _combine(self, base: DataFrame, changed: DataFrame, batches: Sequence[int]) -> DataFrame:
+        untouched = base.join(changed.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(_last_written(changed, self.key) if len(batches) > 1 else changed)
+
+    def _narrowing(self, only: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        wanted, by_key = F.lit(True), super()._narrowing(only)
+        if only is not None:
+            wanted = F.col("bucket").isin([bucket for (bucket,) in only.select(self._bucket()).distinct().collect()])
+        return lambda rows: by_key(rows.where(wanted).drop("bucket"))
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        return bucketed.sortWithinPartitions("bucket", *self.key)
+
+    def _bucket_count(self) -> int:
+        return int(min((self.folder / "_buckets").names(), default=self._buckets_if_new))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self._bucket_count())).cast("int")
 
 
 class GroupedTable(MergedTable):
-    """Many rows per key. A batch adds rows, and may first discard all earlier rows of some keys."""
+    """Many rows per key. A batch adds rows, and may first discard earlier rows of some keys.
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str]):
+    With an ``order`` column, a discard may spare the rows up to a value of it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], order: str | None = None):
         super().__init__(spark, path, schema, key)
-        self.discards = LogTable(spark, f"{path}/discards", {name: schema[name] for name in key})
+        self.order = order
+        spared = {"spared_through": schema[order]} if order else {}
+        self.discards = LogTable(spark, f"{path}/discards", {**{name: schema[name] for name in key}, **spared})
 
     def discard(self, keys: DataFrame, batch: int) -> DataFrame:
-        """Name the keys whose earlier rows go once ``batch`` is added, and return them as stored."""
+        """Name the keys whose earlier rows, after any ``spared_through``, go once ``batch`` is added.
+
+        Returns them as stored.
+        """
         self.discards.append(keys, batch, even_if_empty=False)
         return self.discards.read([batch]).drop("batch")
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows`` and, in the same step, put the batch's discards into effect."""
-        self._commit(rows, batch)
+        self._commit(rows.drop("created_in"), batch)
+
+    def _combine(self, base: DataFrame, changed: DataFrame, batches: Sequence[int]) -> DataFrame:
+        rows, discards = base.unionByName(changed), self.discards.read(batches)
+        gone = [*(rows[name] == discards[name] for name in self.key), F.col("updated_in") < F.col("batch")]
+        if self.order:
+            gone.append(F.col("spared_through").isNull() | (F.col(self.order) > F.col("spared_through")))
+        return rows.join(discards, gone, "left_anti")
+
 
-    def _combine(self, rows: DataFrame, changes: Sequence[int]) -> DataFrame:
-        newest = self.discards.read(changes).groupBy(*self.key).agg(F.max("batch").alias("discarded_in"))
-        same_key = [rows[name] == newest[name] for name in self.key]
-        return rows.join(newest, [*same_key, F.col("updated_in") < F.col("discarded_in")], "left_anti")
+def _last_written(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = F.struct(*rows.drop(*key, "created_in").columns)
+    last = rows.groupBy(*key).agg(F.max_by(values, "updated_in").alias("last"), F.min("created_in").alias("created_in"))
+    return last.select(*key, "last.*", "created_in").select(*rows.columns)
 
 
 def action_since(batch: int) -> Column:
-    """What the merges after ``batch`` did to a row of an ``UpsertTable``: inserted, updated or kept."""
+    """What the merges after ``batch`` did to a keyed row: inserted, updated or kept."""
     return (
         F.when(F.col("created_in") > batch, "inserted").when(F.col("updated_in") > batch, "updated").otherwise("kept")
     )

@@ -2,48 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.rules import BUY_SIDE, SELL_SIDE, SIDES
-from barsmith.operators.verdicts import RUN_AND_TICKER, alert_rows, chosen_verdict, deserves_alert
-from barsmith.plans.results import ALERTS
+from barsmith.functions.rules import SIDES
+from barsmith.operators.verdicts import RUN_AND_TICKER
+from barsmith.plans.publishing import not_yet_alerted, queue_alerts
+from barsmith.plans.results import Results
+from barsmith.sources.folders import materialize
 from barsmith.sources.schemas import FORECASTS
 from barsmith.sources.tables import LogTable
 from barsmith.streaming.jobs import StreamingJob
 
 
 class AlertOutboxStream(StreamingJob):
-    """Decide each run and ticker once, as soon as both its verdicts have arrived.
+    """Decide each run and ticker as soon as both its verdicts have arrived, however far apart.
 
-    The state remembers when each side first came. A pair is emitted by the batch that brings the later
-    side, and not by batches that only repeat it. As an aggregation this combines repeats before the
-    shuffle, which ``dropDuplicates`` would not. Verdicts may come any time apart, so no watermark
-    expires the state; ``get_session`` keeps it in RocksDB, where it may outgrow memory.
+    The state is only the verdicts that are ``waiting`` for their other side: each batch stores them anew, and
+    a decided pair leaves. Repeats are stopped by the stored alerts, whichever job queued those.
     """
 
     name = "alert_outbox"
     schema = FORECASTS
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.alerts = LogTable(spark, f"{folder}/alerts", ALERTS)
+        self.results = Results(spark, folder)
+        self.alerts = self.results.alerts
+        self.waiting = LogTable(spark, f"{folder}/waiting_verdicts", FORECASTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # In a stream this is the time of the micro-batch, which a replay of that batch keeps.
-        verdicts = stream.where(F.col("side").isin(*SIDES)).withColumn("arrived_at", F.current_timestamp())
-        pairs = verdicts.groupBy(*RUN_AND_TICKER).agg(
-            F.min(F.when(F.col("side") == BUY_SIDE, F.col("arrived_at"))).alias("first_buy"),
-            F.min(F.when(F.col("side") == SELL_SIDE, F.col("arrived_at"))).alias("first_sell"),
-            F.max("arrived_at").alias("newest"),
-            *chosen_verdict(deserves_alert()),
-        )
-        return pairs.dropna(subset=["first_buy", "first_sell", "side"]).where("newest IN (first_buy, first_sell)")
+        return stream.where(F.col("side").isin(*SIDES)).select(*FORECASTS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if self.alerts.has(batch):
-            # The state only advances when the batch is computed, so a replay must consume it too.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.alerts.append(alert_rows(rows), batch)
+        known = self.waiting.read([batch - 1]).drop("batch").unionByName(rows).dropDuplicates([*RUN_AND_TICKER, "side"])
+        decided = F.count("*").over(Window.partitionBy(*RUN_AND_TICKER)) == len(SIDES)
+        verdicts = materialize(not_yet_alerted(self.results, known).withColumn("decided", decided), "verdicts")
+        queue_alerts(self.results, verdicts.where("decided"))
+        self.waiting.append(verdicts.where("NOT decided"), batch)

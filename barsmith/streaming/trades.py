@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.rules import BUY, SELL
 from barsmith.operators.bars import of_tickers
 from barsmith.operators.trades import LOG_ORDER, LOG_ROW, closed_trades, walk_log, with_prices
-from barsmith.plans.results import PRICED_LOG
+from barsmith.plans.trade_log import PRICED_LOG
 from barsmith.sources.folders import materialize
 from barsmith.sources.schemas import TRADE_LOG, ddl
 from barsmith.sources.tables import GroupedTable, LogTable, UpsertTable
@@ -25,6 +25,7 @@ TRADES = {
     "exit_price": "double",
     "pnl": "double",
 }
+PLACE = "struct<" + ", ".join(f"no_{name} boolean, {name} {PRICED_LOG[name]}" for name in LOG_ORDER.order) + ">"
 POSITIONS = {
     "ticker": "string",
     **{name: PRICED_LOG[name] for name in LOG_ORDER.order},
@@ -36,8 +37,9 @@ class PairTradesStream(StreamingJob):
     """Pair signals into trades as they arrive, in any order.
 
     Rows that sort after all of their ticker's earlier ones only need its open position. A late row can
-    undo any trade after it, so its ticker is paired afresh from the stored signals. ``positions`` keeps,
-    per ticker, where its last row sorts and the trade that it is holding.
+    undo the trades after it, but none up to the last SELL before it, which left the ticker flat. So the stored
+    signals are paired again from there on. ``positions`` keeps, per ticker, where its last row sorts and the
+    trade that it is holding.
     """
 
     name = "pair_trades"
@@ -46,7 +48,7 @@ class PairTradesStream(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.signals = LogTable(spark, f"{folder}/signals", SIGNAL_ROWS)
-        self.trades = GroupedTable(spark, f"{folder}/trades", TRADES, key=["ticker"])
+        self.trades = GroupedTable(spark, f"{folder}/trades", {**TRADES, "exit": PLACE}, ["ticker"], order="exit")
         self.positions = UpsertTable(spark, f"{folder}/positions", POSITIONS, key=["ticker"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -57,15 +59,20 @@ class PairTradesStream(StreamingJob):
         if self.positions.last_batch() >= batch:
             return
         self.signals.append(rows, batch)
-        new = self.signals.read([batch])
-        first_places = new.groupBy("ticker").agg(F.min(LOG_ORDER.place()).alias("first_place"))
-        touched = first_places.join(self.positions.read().withColumn("last_place", LOG_ORDER.place()), "ticker")
-        late = self.trades.discard(touched.where("first_place < last_place"), batch)
-        history = of_tickers(self.signals.read().where(F.col("batch") < batch), late)
+        new, place = self.signals.read([batch]), LOG_ORDER.place()
+        first_places = new.groupBy("ticker").agg(F.min(place).alias("first_place"))
+        touched = first_places.join(self.positions.read().withColumn("last_place", place), "ticker")
+        late = touched.where("first_place < last_place").select("ticker", "first_place")
+        stored = self.signals.read().where(F.col("batch") < batch)
+        sales = stored.where(F.col("signal") == SELL).join(late, "ticker").where(place < F.col("first_place"))
+        flat = sales.groupBy("ticker").agg(F.max(place).alias("spared_through"))
+        restarts = self.trades.discard(late.join(flat, "ticker", "left"), batch)
+        tails = stored.join(restarts, "ticker").where(F.isnull("spared_through") | (place > F.col("spared_through")))
         held = touched.where("first_place >= last_place AND holding IS NOT NULL").select("ticker", "holding.*")
-        walked = materialize(walk_log(new.unionByName(history).drop("batch").unionByName(held)), "walked")
-        self.trades.add(closed_trades(walked), batch)
+        again = new.unionByName(tails.drop("spared_through")).drop("batch").unionByName(held)
+        walked = materialize(walk_log(again), "walked")
+        self.trades.add(closed_trades(walked.withColumn("exit", place), "exit"), batch)
         ends = walked.groupBy("ticker").agg(
-            F.max(LOG_ORDER.place()).alias("last_place"), F.expr("max(holding) FILTER (WHERE final) AS holding")
+            F.max(place).alias("last_place"), F.expr("max(holding) FILTER (WHERE final) AS holding")
         )
         self.positions.merge(ends.select("ticker", "last_place.*", "holding"), batch)

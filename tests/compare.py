@@ -14,7 +14,8 @@ from barsmith.sources.schemas import INPUTS
 RELATIVE, ABSOLUTE = 1e-9, 1e-8
 
 # Differences and sums of prices inherit the rounding of prices, which reach tens of millions.
-PRICE_DIFFERENCES = dict.fromkeys(("macd", "macd_signal", "macd_hist", "pnl", "day_pnl", "total_pnl"), 1e-6)
+PROFITS = ("pnl", "day_pnl", "total_pnl", "open_pnl", "closed_pnl", "equity", "drawdown")
+PRICE_DIFFERENCES = dict.fromkeys(("macd", "macd_signal", "macd_hist", *PROFITS), 1e-6)
 
 SPARK_TYPES = {
     "VARCHAR": "string",

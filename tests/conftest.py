@@ -12,6 +12,12 @@ from barsmith.session import get_session
 from tests.made_up import awkward_tables, write_tables
 
 
+def _tables(size: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the tables in sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(root, size)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
@@ -32,13 +38,13 @@ def many_blocks(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """About sixty tickers of five years each."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     """A handful of tickers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

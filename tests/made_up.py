@@ -103,7 +103,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     tables = {
         "bars": bars,
         "bar_updates": _awkward_updates(chance, bars),
-        "bar_lines": [(number, "export.csv", line) for number, line in enumerate(_awkward_lines(chance))],
+        "bar_lines": _in_export_files(_awkward_lines(chance), bars),
         "watchlist": [(ticker,) for ticker in (*tickers[1:], *tickers[3:6], None, "walk ")],
         "close_state": [("FLAT", 31176092.06), ("WALK", NAN), ("RISING", None), ("SHORT", 1.0), ("NO BARS", NAN)],
         "trade_log": _awkward_log(chance, tickers),
@@ -199,6 +199,16 @@ def _awkward_lines(chance: random.Random) -> list[str | None]:
     return lines
 
 
+def _in_export_files(lines: list[str | None], bars: list[tuple]) -> list[tuple]:
+    """The lines, and rival versions of some bars, in files whose names give an early, a late or no real day."""
+    names = ["exports/2024-03-01/a.csv", "exports/2025-01-03/b", "export.csv", "exports/2023-02-29/c", "x/exports/2024-03-01/"]
+    filed = [(names[number % len(names)], line) for number, line in enumerate(lines)]
+    for number, (ticker, date, *_) in enumerate(bars[::23]):
+        name = f"exports/{date + datetime.timedelta(number % 3 - 1)}/rivals.csv"
+        filed += [(name, f"{ticker},{date},1,2,1,{close},7") for close in (1.25, 1.5)]
+    return [(number, *row) for number, row in enumerate(filed)]
+
+
 def _awkward_log(chance: random.Random, tickers: list[str]) -> list[tuple]:
     dates = [str(day(number)) for number in range(-20, 400, 21)]
     dates += [None, "", "2024-02-30", "3/4/2024", "２０２４", "𝟚"]

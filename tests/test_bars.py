@@ -6,8 +6,6 @@ import datetime
 import math
 import random
 
-import pytest
-
 from barsmith.operators import bars, gaps
 from barsmith.sources.schemas import CLOSE_STATE, DELIVERIES, WATCHLIST
 from tests.compare import assert_rows
@@ -35,13 +33,6 @@ def test_the_lookback_excludes_its_first_day_and_includes_the_as_of_date(spark):
     assert_rows(scanned.select("ticker", "date"), [("A", datetime.date(2020, 1, 2)), ("A", day(0))])
 
 
-@pytest.mark.parametrize("count", [0, bars.MAX_LISTED_TICKERS, bars.MAX_LISTED_TICKERS + 2])
-def test_listing_tickers_never_loses_one_however_many_they_are(spark, count):
-    everyone, wanted = (spark.range(rows).selectExpr("string(id) AS ticker") for rows in (count + 5, count))
-    kept = everyone.where(bars.listed_if_few(wanted))
-    assert_rows(kept, (wanted if count <= bars.MAX_LISTED_TICKERS else everyone).collect())
-
-
 def test_only_an_exactly_equal_stored_close_is_no_change(spark):
     stored = {"SAME": 5.0, "LAST BIT": math.nextafter(5.0, 6), "NULL": None, "NAN": NAN, "GONE": 1.0}
     deliveries = frame(spark, DELIVERIES, [delivery(name, 0, 5.0) for name in {*stored, "NEW"} - {"GONE"}])
@@ -77,9 +68,10 @@ def test_due_lookbacks_are_those_of_running_day_after_day(spark):
     assert_rows(due.select("as_of", "ticker", "date"), expected)
 
 
-def test_gaps_count_absent_and_incomplete_bars_but_not_holidays_or_days_before_listing(spark):
-    week, holiday = [0, 1, 2, 4, 7, 8], 3
-    days = {"A": week, "B": week, "ALWAYS OPEN": [*week, holiday], "LATE": [7, 8], "HOLES": [0, 2, 8]}
+def test_gaps_count_absent_and_incomplete_bars_also_on_days_when_most_or_all_downloads_failed(spark):
+    days = {"A": [0, 1, 2, 3, 4, 7, 9], "B": [0, 1, 2, 4, 7], "C": [1, 2, 4], "LATE": [7], "HOLES": [0, 2, 7]}
     rows = [delivery(ticker, n, 1.0) for ticker, numbers in days.items() for n in numbers] + [delivery("HOLES", 1, NAN)]
+    expected = [("HOLES", 0, 2, 1, 0.75), ("HOLES", 2, 7, 2, 0.75), ("B", 2, 4, 1, 0.25), ("C", 2, 4, 1, 0.25)]
+    expected.append(("A", 7, 9, 1, 0.0))
     found = gaps.bar_gaps(bars.clean_bars(frame(spark, DELIVERIES, rows)))
-    assert_rows(found, [("HOLES", day(0), day(2), 1), ("HOLES", day(2), day(8), 2)])
+    assert_rows(found, [(ticker, day(after), day(before), *rest) for ticker, after, before, *rest in expected])

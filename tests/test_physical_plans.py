@@ -6,10 +6,12 @@ import re
 
 import pytest
 
-from barsmith.operators.bars import due_lookbacks, listed_if_few
+from barsmith.operators.bars import due_lookbacks
 from barsmith.operators.features import feature_table
 from barsmith.operators.models import model_inputs
+from barsmith.operators.verdicts import alert_rows
 from barsmith.plans.daily import DailyInputs, forecast_lookbacks
+from barsmith.plans.publishing import log_entries
 from barsmith.queries import bars, daily, datasets, indicators, market, models, storage, trades
 from barsmith.sources.inputs import read_table
 
@@ -67,7 +69,7 @@ def test_a_catch_up_never_shuffles_its_copies_of_the_lookback(plan_of):
     assert fitted < copied and shuffles(plan[fitted:copied]) == []
 
 
-def test_one_shuffle_combines_the_stored_bars_and_serves_their_features(plan_of):
+def test_features_of_the_stored_bars_take_one_shuffle(plan_of):
     def stored_features(spark, data_dir):
         return feature_table(storage.updated_bar_store(spark, data_dir).clean_bars())
 
@@ -83,20 +85,14 @@ def test_the_lookback_reaches_the_scan(plan_of):
     assert "GreaterThan(date,2020-12-31), LessThanOrEqual(date,2024-12-31)" in plan_of(bars.scan_bars, "formatted")
 
 
-def test_stored_bars_are_narrowed_to_their_tickers_before_versions_are_combined(plan_of):
-    def watched_bars(spark, data_dir):
-        return storage.updated_bar_store(spark, data_dir).read(read_table(spark, data_dir, "watchlist"))
+def test_a_small_update_makes_no_read_shuffle_the_stored_bars(plan_of):
+    assert shuffles(plan_of(storage.upsert_bars)) == []
 
-    plan = plan_of(watched_bars)
-    assert plan.index("partial_max_by") < plan.index("LeftSemi")
 
-
-def test_a_few_tickers_reach_the_scan_of_the_stored_bars(plan_of):
-    def touched_bars(spark, data_dir):
-        touched = spark.range(2).selectExpr("concat('T', id) AS ticker")
-        return storage.updated_bar_store(spark, data_dir).read(touched).where(listed_if_few(touched))
-
-    assert re.search(r"PushedFilters: .*In\(ticker, \[T0,T1\]\)", plan_of(touched_bars, "formatted"))
+@pytest.mark.parametrize("rows_to_store", [alert_rows, log_entries])
+def test_alerts_and_log_rows_are_formatted_without_python(plan_of, rows_to_store):
+    plan = plan_of(lambda spark, data_dir: rows_to_store(read_table(spark, data_dir, "forecasts")))
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_the_log_is_never_partitioned_by_ticker_alone_and_its_notes_are_not_read(plan_of):

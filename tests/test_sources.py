@@ -10,9 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barsmith.sources.folders import Folder, materialize, scratch_folder, scratch_scope
-from barsmith.sources.inputs import read_input
+from barsmith.sources.inputs import read_input, read_table
 from barsmith.sources.schemas import DELIVERIES, TRADE_LOG
-from barsmith.sources.tables import GroupedTable, LogTable, UpsertTable, action_since
+from barsmith.sources.tables import GroupedTable, LogTable, UpsertTable, VersionedTable, action_since
 from tests.compare import assert_rows
 from tests.made_up import NAN, awkward_tables, day, frame, moment
 
@@ -23,7 +23,7 @@ def pairs(spark, *rows):
     return frame(spark, PAIRS, rows)
 
 
-def test_csv_columns_bind_by_header_name(spark, tmp_path):
+def test_csv_columns_bind_by_header_name_and_malformed_values_are_counted(spark, tmp_path, caplog):
     (tmp_path / "bars.csv").write_text(
         "Volume,Close,note,Ticker,Date,Open,High,Low,fetched_at\n"
         "5000000000,2.5,x, a,2024-01-01,1,3,NaN,2024-01-02T03:30:00\n"
@@ -36,6 +36,15 @@ def test_csv_columns_bind_by_header_name(spark, tmp_path):
         ("B", day(0), 1.0, None, 1.0, 2.5, None, moment(1, 210)),
     ]
     assert_rows(found, expected)
+    assert "malformed values, which read as null: {'high': 1}" in caplog.text
+
+
+def test_the_trade_log_survives_a_csv_round_trip(spark, data_dir, tmp_path):
+    log = read_table(spark, data_dir, "trade_log")
+    keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    log.write.csv(str(tmp_path / "trade_log.csv"), header=True, escape='"', **keep_padding)
+    assert not log.where(F.col("note").contains("\n")).isEmpty()
+    assert_rows(read_table(spark, tmp_path, "trade_log", "csv"), log.collect())
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -92,12 +101,19 @@ def test_an_upsert_takes_the_last_batch_and_tells_what_it_did(spark, tmp_path):
     assert_rows(table.read().select(*PAIRS, action_since(0)), expected)
 
 
+def test_a_batch_that_was_never_stored_is_not_taken_for_a_retry(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, PAIRS, key=["key"])
+    table.merge(pairs(spark, ("a", 1)), 5)
+    with pytest.raises(ValueError, match="batch 3 comes too late"):
+        table.merge(pairs(spark, ("b", 2)), 3)
+
+
 def test_versions_outrank_batches_also_after_compaction(spark, tmp_path):
     schema = {"key": "string", "version": "int", "value": "int"}
-    table = UpsertTable(spark, tmp_path, schema, key=["key"], version="version")
+    table = VersionedTable(spark, tmp_path, schema, key=["key"], version="version", buckets=1)
     for batch in range(10):
         rows = [("tied", 0, batch), ("older", -batch, batch), ("newer", batch, batch)]
-        table.merge(frame(spark, schema, rows), batch)
+        table.merge(frame(spark, schema, rows))
     assert_rows(table.read().select("key", "value"), [("tied", 0), ("older", 0), ("newer", 9)])
     assert table.snapshots.batches() == [7]
     assert not any("changes/batch=7" in path for path in table.read().inputFiles())
