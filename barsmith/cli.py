@@ -9,7 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.distribution import spread
 from barsmith.operators.bars import clean_bars
+from barsmith.operators.features import feature_table
 from barsmith.operators.trades import with_prices
 from barsmith.operators.tuning import parameter_grid
 from barsmith.plans import publishing
@@ -20,8 +22,8 @@ from barsmith.plans.stores import BarStore, FeatureStore
 from barsmith.plans.training import ModelStore
 from barsmith.queries.catalog import all_queries, purpose
 from barsmith.session import get_session
-from barsmith.sources.inputs import read_table
-from barsmith.sources.tables import INITIAL_BATCH, LogTable
+from barsmith.sources.inputs import has_table, read_table
+from barsmith.sources.tables import BUCKETS, LogTable
 from barsmith.streaming.alerts import AlertOutboxStream
 from barsmith.streaming.bars import BarStoreStream, ChangedClosesStream, DailyRunStream, RuleSignalsStream
 from barsmith.streaming.trades import PairTradesStream
@@ -44,6 +46,14 @@ def _deliveries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return BarStore(spark, options.output).read() if options.stored_bars else _table(spark, options, "bars")
 
 
+def _bar_store(spark: SparkSession, options: argparse.Namespace) -> BarStore:
+    """The stored bars, with the history in the input table ``bars`` if there is one."""
+    store = BarStore(spark, options.output, options.buckets)
+    if has_table(spark, options.inputs, "bars", options.format):
+        store.import_history(_table(spark, options, "bars"))
+    return store
+
+
 def daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Forecast the watched tickers that changed; store signals, metrics, performance and alerts."""
     inputs = DailyInputs.read(spark, options.inputs, options.format, bars=_deliveries(spark, options))
@@ -53,21 +63,32 @@ def daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load bar_lines into a typed table, and quarantine the bad lines."""
-    loaded = LineIngest(spark, options.output)
-    loaded.load(_table(spark, options, "bar_lines"), options.batch)
-    if options.fetched_at:
-        BarStore(spark, options.output).merge(loaded.deliveries(options.batch, options.fetched_at))
+    loaded, lines = LineIngest(spark, options.output), _table(spark, options, "bar_lines")
+    if options.merge or options.fetched_at:
+        loaded.load_into(_bar_store(spark, options), lines, options.batch, options.fetched_at)
+    else:
+        loaded.load(lines, options.batch)
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge bar_updates into the stored bars, which begin as a copy of bars, and refresh the stored features."""
-    store = BarStore(spark, options.output)
-    if store.table.last_batch() < INITIAL_BATCH:
-        store.merge(_table(spark, options, "bars"))
+    """Merge bar_updates into the stored bars, which take in bars once, and refresh the stored features."""
+    store = _bar_store(spark, options)
     store.merge(_table(spark, options, "bar_updates"))
     FeatureStore(spark, options.output).refresh(store)
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the merged batches of the stored bars into one snapshot."""
+    BarStore(spark, options.output).table.compact()
+
+
+def sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Carry additions, corrections and deletions in trade_log into the stored log, and refresh its reports."""
+    results = Results(spark, options.output)
+    publishing.sync_trade_log(results, _table(spark, options, "trade_log"))
+    publishing.edit_report(results).show()
+
+
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Log and alert the waiting forecasts, and refresh the performance tables."""
     results = Results(spark, options.output)
@@ -86,6 +107,12 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
     ModelStore(spark, options.output).train(clean_bars(_deliveries(spark, options)))
 
 
+def forecast(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Forecast every ticker, and log which series got no model and why."""
+    features = feature_table(spread(clean_bars(_deliveries(spark, options)), "ticker"))
+    ModelStore(spark, options.output).forecast(features, options.batch).show()
+
+
 def score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the bars that came after training with the stored models."""
     store, bars = ModelStore(spark, options.output), clean_bars(_deliveries(spark, options))
@@ -97,7 +124,8 @@ def tune(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer tuning_requests, and store each refitted winner with its settings."""
     grid = parameter_grid(spark) if options.built_in_grid else _table(spark, options, "param_grid")
     requests, bars = _table(spark, options, "tuning_requests"), clean_bars(_deliveries(spark, options))
-    ModelStore(spark, options.output).tune(requests, grid, bars).show()
+    store = ModelStore(spark, options.output)
+    (store.tune_by_auc if options.roc_auc else store.tune)(requests, grid, bars).show()
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,7 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barsmith", description="Market-signal analytics on Spark.")
     subparsers = parser.add_subparsers(title="commands", required=True)
     commands = {}
-    for run in (daily, ingest, merge, publish, report, train, score, tune, stream, query):
+    for run in (daily, ingest, merge, compact, sync, publish, report, train, forecast, score, tune, stream, query):
         command = commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         formats = ("parquet",) if run is query else ("parquet", "csv")
         command.add_argument("--inputs", default=".", help="folder that holds the input tables as <name>.<format>")
@@ -135,15 +163,20 @@ def build_parser() -> argparse.ArgumentParser:
     option = {run: command.add_argument for run, command in commands.items()}
     day = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
     moment = {"type": datetime.datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"}
-    for run in (daily, train, score, tune):
+    for run in (daily, train, forecast, score, tune):
         option[run]("--stored-bars", action="store_true", help="use the bars merged into the output folder")
+    for run in (ingest, forecast):
+        option[run]("--batch", required=True, type=int, help="number of this run; a retry uses the same")
+    for run in (ingest, merge):
+        option[run]("--buckets", type=int, default=BUCKETS, help="ticker buckets of the stored bars, if they are new")
     option[daily]("--as-of", required=True, help="the last day whose bars count", **day)
     option[daily]("--since", help="also make up for every day from this one on", **day)
     option[daily]("--force", action="store_true", help="also process tickers whose last close is unchanged")
-    option[ingest]("--batch", required=True, type=int, help="number of this load; a retry uses the same")
-    option[ingest]("--fetched-at", help="also merge into the stored bars, as downloaded at this UTC time", **moment)
+    option[ingest]("--merge", action="store_true", help="also merge into the stored bars, timed by file name")
+    option[ingest]("--fetched-at", help="like --merge, with all files downloaded at this UTC time", **moment)
     option[score]("--tuned", action="store_true", help="use the winners that tune stored, not the trained models")
     option[tune]("--built-in-grid", action="store_true", help="use the 729 full settings, not param_grid")
+    option[tune]("--roc-auc", action="store_true", help="maximise the area under the ROC curve, whatever is requested")
     option[stream]("job", choices=STREAMS)
     option[stream]("--inbox", required=True, help="folder in which the files arrive")
     option[stream]("--every", help="keep running at this interval, such as '1 minute'")

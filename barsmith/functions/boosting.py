@@ -13,10 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-BINS = 32
+# A bin number takes one byte.
+MAX_BINS = 256
 L2_PENALTY = 1.0
 MIN_GAIN = 1e-6
 LEAF = -1
+# So many nodes' candidate splits fit in a core's cache.
+NODES_AT_ONCE = 8
 
 # A model is an array of these nodes: tree after tree, each in breadth-first order. A row goes right
 # where its feature exceeds the threshold, and the value of the leaf it reaches adds to its log-odds.
@@ -33,11 +36,12 @@ class TreeParams(NamedTuple):
     colsample_bytree: float = 0.8
     min_child_weight: float = 1.0
     seed: int = 42
+    bins: int = MAX_BINS
 
     @property
-    def schedule(self) -> tuple[int, float, int]:
+    def schedule(self) -> tuple[int, float, int, int]:
         """The settings that fits must have in common to be grown side by side."""
-        return self.n_estimators, self.colsample_bytree, self.seed
+        return self.n_estimators, self.colsample_bytree, self.seed, self.bins
 
 
 class Sample(NamedTuple):
@@ -60,10 +64,10 @@ def fit(samples: Sequence[Sample], staged: bool = False) -> list[tuple[np.ndarra
 
     The matrix has a line for every tree if ``staged``, and otherwise only that of the last tree.
     """
-    ((trees, column_share, seed),) = {sample.params.schedule for sample in samples}
+    ((trees, column_share, seed, n_bins),) = {sample.params.schedule for sample in samples}
     params = TreeParams(*np.array([sample.params for sample in samples], np.float32).T)
-    edges = np.stack([_bin_edges(sample.features[: sample.train_rows]) for sample in samples])
-    bins = np.concatenate([(s.features > e[:, None]).sum(0, dtype=np.uint8) for s, e in zip(samples, edges)])
+    edges = np.stack([_bin_edges(sample.features[: sample.train_rows], n_bins) for sample in samples])
+    bins = np.concatenate([to_bins(sample.features, own) for sample, own in zip(samples, edges)])
     sizes = [len(sample.labels) for sample in samples]
     owner = np.repeat(np.arange(len(samples)), sizes)
     position = np.concatenate([np.arange(size) for size in sizes])
@@ -72,17 +76,16 @@ def fit(samples: Sequence[Sample], staged: bool = False) -> list[tuple[np.ndarra
     labels = np.concatenate([sample.labels for sample in samples])
     weights = np.where(labels == 1, np.repeat([sample.class_weight for sample in samples], sizes), 1.0)
 
-    width = bins.shape[1]
     log_odds, stages, levels = np.zeros(len(labels)), np.zeros((trees if staged else 1, len(labels))), []
     for tree in range(trees):
         random = np.random.default_rng([seed, tree])
-        columns = np.sort(random.permutation(width)[: max(1, int(column_share * width))])
+        columns = draw_columns(random, bins.shape[1], column_share)
         bag = np.flatnonzero(random.random(max(sizes)).take(position) < bag_chance)
         chance, weight = probability(log_odds.take(bag)), weights.take(bag)
         # Gradient and hessian travel as one complex number, so that a single pass sums both.
         slopes = np.empty(len(bag), np.complex64)
         slopes.real, slopes.imag = weight * (chance - labels.take(bag)), weight * chance * (1 - chance)
-        grown, step = _grow_trees(bins, owner, bag, slopes, columns, params)
+        grown, step = _grow_trees(bins, owner, bag, slopes, columns, params, n_bins)
         levels += grown
         log_odds += step
         stages[tree if staged else 0] = log_odds
@@ -107,15 +110,62 @@ def predict(nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
     return sum(nodes["value"][at], np.zeros(len(rows)))
 
 
-def _bin_edges(features: np.ndarray) -> np.ndarray:
-    """Upper edges of ``BINS`` equally filled bins per feature, halfway between neighbouring values."""
+def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The number of each value's bin, given the rising upper ``edges`` of each feature, the last of them infinite."""
+    if len(edges) > MAX_BINS:
+        raise ValueError(f"there can be at most {MAX_BINS} bins")
+    return np.column_stack(list(map(np.searchsorted, edges.T, features.T))).astype(np.uint8)
+
+
+def draw_columns(random: np.random.Generator, width: int, share: float) -> np.ndarray:
+    """The features that one tree may split on."""
+    return np.sort(random.permutation(width)[: max(1, int(share * width))])
+
+
+def leaf_values(totals: np.ndarray, learning_rate: np.ndarray | float) -> np.ndarray:
+    """What leaves add to the log-odds, from their summed gradients (real part) and hessians (imaginary part)."""
+    return -learning_rate * totals.real / (totals.imag + L2_PENALTY)
+
+
+def best_splits(sums: np.ndarray, totals: np.ndarray, min_weight: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes worth splitting, with the column, last left bin and loss reduction of their best split.
+
+    ``sums`` holds the slopes up to each bin, by node, column and bin.
+    """
+    n_bins, sums = sums.shape[-1], sums.reshape(len(totals), -1)
+    best, gain = np.empty(len(totals), int), -(totals.real**2) / (totals.imag + L2_PENALTY)
+    for first in range(0, len(totals), NODES_AT_ONCE):
+        nodes = slice(first, first + NODES_AT_ONCE)
+        score, left_weight = sums[nodes].real.copy(), sums[nodes].imag.copy()
+        right, right_weight = totals[nodes].real[:, None] - score, totals[nodes].imag[:, None] - left_weight
+        allowed = np.minimum(left_weight, right_weight) >= min_weight[nodes, None]
+        for gradient, weight in ((score, left_weight), (right, right_weight)):
+            gradient *= gradient
+            weight += L2_PENALTY
+            gradient /= weight
+        score += right
+        score *= allowed
+        best[nodes] = score.argmax(axis=1)
+        gain[nodes] += score[np.arange(len(score)), best[nodes]]
+    chosen = np.flatnonzero(gain > MIN_GAIN)
+    return chosen, *np.divmod(best[chosen], n_bins), gain[chosen]
+
+
+def _bin_edges(features: np.ndarray, n_bins: int) -> np.ndarray:
+    """Upper edges of equally filled bins per feature, halfway between neighbouring values."""
     ordered = np.sort(features, axis=0)
-    above = np.maximum(np.arange(1, BINS) * len(ordered) // BINS, 1)
+    above = np.maximum(np.arange(1, n_bins) * len(ordered) // n_bins, 1)
     return np.vstack([ordered[above - 1] / 2 + ordered[above] / 2, np.full(features.shape[1], np.inf)])
 
 
 def _grow_trees(
-    bins: np.ndarray, owner: np.ndarray, bag: np.ndarray, slopes: np.ndarray, columns: np.ndarray, params: TreeParams
+    bins: np.ndarray,
+    owner: np.ndarray,
+    bag: np.ndarray,
+    slopes: np.ndarray,
+    columns: np.ndarray,
+    params: TreeParams,
+    n_bins: int,
 ) -> tuple[list[tuple], np.ndarray]:
     """Grow one tree per series, level by level. Returns the levels' nodes and every row's leaf value.
 
@@ -124,14 +174,14 @@ def _grow_trees(
     """
     bagged = bins.take(bag, axis=0).T[columns]
     series = np.arange(owner[-1] + 1)
-    sums = _cumulative_histograms(bagged, owner.take(bag), slopes, len(series))
+    sums = _cumulative_histograms(bagged, owner.take(bag), slopes, len(series), n_bins)
     totals = sums[:, 0, -1]
     row_starts = np.arange(0, bins.size, bins.shape[1])
     at, first, chosen, levels = owner, 0, None, []
     while len(series):
         depth = len(levels)
         feature, cut, gain = np.full(len(series), LEAF), np.zeros(len(series), np.uint8), np.zeros(len(series))
-        value = -params.learning_rate[series] * totals.real / (totals.imag + L2_PENALTY)
+        value = leaf_values(totals, params.learning_rate[series])
         levels.append((series, np.full(len(series), depth), feature, cut, gain, value))
         min_weight = params.min_child_weight[series]
         candidates = np.flatnonzero((totals.imag >= 2 * min_weight) & (depth < params.max_depth[series]))
@@ -141,13 +191,13 @@ def _grow_trees(
             sums = _child_histograms(sums, chosen, candidates, bagged, at.take(bag) - first, slopes)
         else:
             sums = sums[candidates]
-        chosen, column, edge, improvement = _best_splits(sums, totals[candidates], min_weight[candidates])
+        chosen, column, edge, improvement = best_splits(sums, totals[candidates], min_weight[candidates])
         parents = candidates[chosen]
         feature[parents], cut[parents], gain[parents] = columns[column], edge, improvement
 
         # Rows in a leaf stay there: it leads to itself, and no bin lies beyond its cut.
         split_ids, first = first + parents, first + len(series)
-        target, tested, last_left = np.arange(first), np.zeros(first, int), np.full(first, BINS, np.uint8)
+        target, tested, last_left = np.arange(first), np.zeros(first, int), np.full(first, MAX_BINS - 1, np.uint8)
         target[split_ids] = first + 2 * np.arange(len(parents))
         tested[split_ids], last_left[split_ids] = columns[column], edge
         at = target.take(at) + (bins.take(row_starts + tested.take(at)) > last_left.take(at))
@@ -158,13 +208,15 @@ def _grow_trees(
     return levels, np.concatenate([level[-1] for level in levels]).take(at)
 
 
-def _cumulative_histograms(bagged: np.ndarray, node: np.ndarray, slopes: np.ndarray, nodes: int) -> np.ndarray:
+def _cumulative_histograms(
+    bagged: np.ndarray, node: np.ndarray, slopes: np.ndarray, nodes: int, n_bins: int
+) -> np.ndarray:
     """Per node, feature and bin, the summed slopes of the node's rows up to that bin. ``bagged`` is feature by row."""
-    sums = np.zeros((nodes, len(bagged), BINS), np.complex64)
-    flat, starts = sums.reshape(-1), node * (len(bagged) * BINS)
+    sums = np.zeros((nodes, len(bagged), n_bins), np.complex64)
+    flat, starts = sums.reshape(-1), node * (len(bagged) * n_bins)
     for column, bins in enumerate(bagged):
-        np.add.at(flat[column * BINS :], starts + bins, slopes)
-    return sums.cumsum(axis=2)
+        np.add.at(flat[column * n_bins :], starts + bins, slopes)
+    return sums.cumsum(axis=2, out=sums)
 
 
 def _child_histograms(
@@ -179,20 +231,8 @@ def _child_histograms(
     slot[smaller] = np.arange(len(pairs))
     counted = np.flatnonzero(slot.take(child) >= 0)
     rows, node = rows.take(counted), slot.take(child.take(counted))
-    result = _cumulative_histograms(bagged.take(rows, axis=1), node, slopes.take(rows), len(pairs))[pair_of_wanted]
+    summed = _cumulative_histograms(bagged.take(rows, axis=1), node, slopes.take(rows), len(pairs), sums.shape[-1])
+    result = summed[pair_of_wanted]
     larger = np.flatnonzero(slot[wanted] < 0)
     result[larger] = sums[parents[wanted[larger] // 2]] - result[larger]
     return result
-
-
-def _best_splits(sums: np.ndarray, totals: np.ndarray, min_weight: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The nodes worth splitting, with the column, last left bin and loss reduction of their best split."""
-    sums = sums.reshape(len(totals), -1)
-    left_gradient, left_weight = sums.real.copy(), sums.imag.copy()
-    right_gradient, right_weight = totals.real[:, None] - left_gradient, totals.imag[:, None] - left_weight
-    score = left_gradient**2 / (left_weight + L2_PENALTY) + right_gradient**2 / (right_weight + L2_PENALTY)
-    score *= np.minimum(left_weight, right_weight) >= min_weight[:, None]
-    best = score.argmax(axis=1)
-    gain = score[np.arange(len(best)), best] - totals.real**2 / (totals.imag + L2_PENALTY)
-    chosen = np.flatnonzero(gain > MIN_GAIN)
-    return chosen, *np.divmod(best[chosen], BINS), gain[chosen]

@@ -55,3 +55,20 @@ def rounded_score(measure: str, split: str | None = None) -> Column:
     """A score to four places, halves up. Integer arithmetic keeps a true half from rounding down."""
     numerator, denominator = _fraction(measure, split)
     return F.expr(f"((20000 * {numerator} + {denominator}) div greatest(2 * {denominator}, 1)) / 1e4")
+
+
+def area_under_roc(labels: str, probabilities: str) -> Column:
+    """Of two arrays: the share of (positive, negative) pairs that are ranked rightly, ties counting half.
+
+    It is null without such pairs. The positives' places in the sorted rows count the pairs, once with ties
+    sorted in their favour and once against.
+    """
+
+    def places_of_positives(ties: int) -> Column:
+        rows = F.zip_with(probabilities, labels, lambda chance, label: F.struct(chance, (ties * label).alias("label")))
+        places = F.transform(F.sort_array(rows), lambda row, place: F.abs(row.label) * place)
+        return F.aggregate(places, F.lit(0.0), lambda total, place: total + place)
+
+    positives = F.size(F.array_remove(labels, 0)).cast("bigint")
+    right_pairs = (places_of_positives(1) + places_of_positives(-1) - positives * (positives - 1)) / 2
+    return F.try_divide(right_pairs, positives * (F.size(labels) - positives))

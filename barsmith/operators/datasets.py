@@ -21,7 +21,7 @@ MIN_ROWS = 30
 TEST_PARTS = 5
 FOLDS = 5
 
-OK, TOO_FEW_ROWS, ONE_CLASS, FIT_FAILED = "ok", "too_few_rows", "one_class", "fit_failed"
+OK, TOO_FEW_ROWS, ONE_CLASS, FIT_FAILED, NO_BARS = "ok", "too_few_rows", "one_class", "fit_failed", "no_bars"
 FROM_SIGNAL, FROM_FALLBACK = "signal", "fallback"
 
 # Per side, the normal labelling and the fallback for series in which that has only one class.
@@ -86,6 +86,19 @@ def trainable(series: DataFrame) -> DataFrame:
     return series.where(F.col("status") == OK)
 
 
+def with_outcome(fitted: DataFrame) -> DataFrame:
+    """Let a ``failure`` set the ``status``, and add the ``reason`` why a series has no model; null if it has one."""
+    cause = (
+        F.when(F.col("status") == TOO_FEW_ROWS, f"it has fewer than {MIN_ROWS} complete rows")
+        .when(F.col("status") == ONE_CLASS, "its labels have only one class")
+        .when(F.col("status") == NO_BARS, "there are no bars for it")
+        .otherwise(F.col("failure"))
+    )
+    status = F.when(F.col("failure").isNotNull(), FIT_FAILED).otherwise(F.col("status"))
+    reason = F.concat(F.lit("No "), "side", F.lit(" model for "), "ticker", F.lit(": "), cause)
+    return fitted.withColumns({"status": status, "reason": reason})
+
+
 def row_counts(features: DataFrame, *extra: Column, keys: Sequence[str] = BY_TICKER) -> DataFrame:
     """Each ticker's bars and complete rows, whether these are enough to train on, and ``extra`` aggregates."""
     complete = F.count_if(F.expr(HAS_ALL_FEATURES))

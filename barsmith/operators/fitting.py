@@ -6,10 +6,10 @@ Only the tree arithmetic runs in Python, on Arrow batches.
 
 from __future__ import annotations
 
-import logging
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from functools import partial
 from typing import NamedTuple
 
@@ -40,10 +40,13 @@ OUTPUT_TYPES = {
     "losses": "struct<train: array<double>, test: array<double>>",
 }
 
-# Rows times trees that are grown together. It holds a task's working memory to about 200 MB.
-CELLS_PER_GROUP = 10_000_000
+# Limits on the rows times trees, and the series, that are grown together. They hold a task to about 200 MB.
+CELLS_PER_GROUP, SERIES_PER_GROUP = 10_000_000, 64
 MIN_PROBABILITY = 1e-15
 
+DATA_ERRORS = (ArithmeticError, LookupError, TypeError, ValueError)
+Failures = list[str | None]
+
 
 def fit_models(series: DataFrame, outputs: Sequence[str], params: TreeParams = TreeParams()) -> DataFrame:
     """Fit one model per row, and replace the row's ``features`` with the named ``outputs``.
@@ -55,9 +58,11 @@ def fit_models(series: DataFrame, outputs: Sequence[str], params: TreeParams = T
     - ``probabilities``: the chance of label 1 for every row of the series;
     - ``staged_test_probabilities``: those of the test rows after each number of trees in ``stages``;
     - ``losses``: the mean log loss of the train and the test rows after each tree.
+
+    ``failure`` is added too. It tells why a fit failed, and is otherwise null.
     """
     added = StructType.fromDDL(", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs))
-    schema = StructType([*series.drop("features").schema, *added])
+    schema = StructType([*series.drop("features").schema, *added]).add("failure", "string")
     return series.mapInArrow(partial(_fit_batches, added=to_arrow_schema(added), params=params), schema)
 
 
@@ -100,27 +105,46 @@ def _fit_batches(batches: Iterator[pa.RecordBatch], added: pa.Schema, params: Tr
     for batch in batches:
         stages = batch["stages"].to_pylist() if "stages" in batch.schema.names else [()] * len(batch)
         results = {name: [None] * len(batch) for name in added.names}
-        for row, sample, (nodes, log_odds) in _fit_samples(_samples(batch, params), staged):
-            fitted = _Fitted(sample, stages[row], nodes, log_odds)
-            for name, values in results.items():
-                values[row] = getattr(fitted, name)()
+        failures: Failures = [None] * len(batch)
+        for row, sample, (nodes, log_odds) in _fit_samples(_samples(batch, params, failures), staged, failures):
+            with _recording(failures, row):
+                fitted = _Fitted(sample, stages[row], nodes, log_odds)
+                for values, value in zip(results.values(), [getattr(fitted, name)() for name in results]):
+                    values[row] = value
         result = batch.drop_columns("features")
         for field in added:
             result = result.append_column(field, pa.array(results[field.name], field.type))
-        yield result
+        yield result.append_column("failure", pa.array(failures, pa.string()))
 
 
-def _samples(batch: pa.RecordBatch, params: TreeParams) -> Iterator[tuple[int, Sample]]:
+@contextmanager
+def _recording(failures: Failures, row: int) -> Iterator[None]:
+    """Note an error in one row's data as its failure. Others, such as lack of memory, still fail the task."""
+    try:
+        yield
+    except DATA_ERRORS as error:
+        failures[row] = f"{type(error).__name__}: {error}"
+
+
+def _samples(batch: pa.RecordBatch, params: TreeParams, failures: Failures) -> Iterator[tuple[int, Sample]]:
     """The rows of a batch that have something finite to learn from."""
     overrides = [name for name in TreeParams._fields if name in batch.schema.names]
     for row, settings in enumerate(batch.select(["train_rows", "class_weight", *overrides]).to_pylist()):
         train_rows, weight = settings.pop("train_rows"), settings.pop("class_weight")
-        if train_rows and np.isfinite(features := _matrix(batch["features"][row])).all():
+        if not train_rows:
+            continue
+        with _recording(failures, row):
+            features = _matrix(batch["features"][row])
+            if bad_rows := (~np.isfinite(features)).any(axis=1).sum():
+                raise ValueError(f"{bad_rows} rows have features that are not finite")
+        if not failures[row]:
             labels = batch["labels"][row].values.to_numpy(zero_copy_only=False)
             yield row, Sample(features, labels, train_rows, weight, params._replace(**settings))
 
 
-def _fit_samples(samples: Iterator[tuple[int, Sample]], staged: bool) -> Iterator[tuple[int, Sample, tuple]]:
+def _fit_samples(
+    samples: Iterator[tuple[int, Sample]], staged: bool, failures: Failures
+) -> Iterator[tuple[int, Sample, tuple]]:
     """Fit samples in groups of bounded size that share a schedule. One class needs no trees."""
     waiting, cells = defaultdict(dict), defaultdict(int)
     for row, sample in samples:
@@ -130,22 +154,19 @@ def _fit_samples(samples: Iterator[tuple[int, Sample]], staged: bool) -> Iterato
             continue
         waiting[schedule][row] = sample
         cells[schedule] += np.prod(shape)
-        if cells[schedule] >= CELLS_PER_GROUP:
+        if cells[schedule] >= CELLS_PER_GROUP or len(waiting[schedule]) >= SERIES_PER_GROUP:
             cells[schedule] = 0
-            yield from _fit_group(waiting.pop(schedule), staged)
+            yield from _fit_group(waiting.pop(schedule), staged, failures)
     for group in waiting.values():
-        yield from _fit_group(group, staged)
+        yield from _fit_group(group, staged, failures)
 
 
-def _fit_group(group: dict[int, Sample], staged: bool) -> list[tuple[int, Sample, tuple]]:
+def _fit_group(group: dict[int, Sample], staged: bool, failures: Failures) -> list[tuple[int, Sample, tuple]]:
     """Fit samples together, or else one by one, so that bad data in one costs no other its model."""
-    try:
+    with suppress(*DATA_ERRORS) if len(group) > 1 else _recording(failures, *group):
         return list(zip(group, group.values(), fit(list(group.values()), staged)))
-    except (ArithmeticError, LookupError, TypeError, ValueError):
-        if len(group) > 1:
-            return [fitted for row, sample in group.items() for fitted in _fit_group({row: sample}, staged)]
-        logging.getLogger("barsmith").exception("a model could not be fitted")
-        return []
+    alone = group.items() if len(group) > 1 else ()
+    return [fitted for row, sample in alone for fitted in _fit_group({row: sample}, staged, failures)]
 
 
 def _apply_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,6 @@ from barsmith.distribution import spread
 from barsmith.functions.boosting import LEAF, TreeParams
 from barsmith.functions.scores import SPLITS, predicted_class
 from barsmith.operators.datasets import (
-    FIT_FAILED,
     HAS_ALL_FEATURES,
     OK,
     SERIES,
@@ -20,6 +19,7 @@ from barsmith.operators.datasets import (
     packed_series,
     split_of_position,
     trainable,
+    with_outcome,
 )
 from barsmith.operators.evaluation import model_summary
 from barsmith.operators.features import BY_TICKER, FEATURES, feature_table
@@ -56,12 +56,10 @@ def forecast_signals(
 ) -> DataFrame:
     """Fit and measure each series' model, and take its verdict on the last row as tomorrow's forecast.
 
-    Every series gives a row. One that has no model tells why in its ``status`` and has zeros elsewhere.
+    Every series gives a row. One without a model tells why in ``status`` and ``reason``, and has zeros elsewhere.
     """
-    fitted = fit_models(series, ["probabilities"], params)
-    failed = (F.col("status") == OK) & F.col("probabilities").isNull()
-    fitted = fitted.withColumn("status", F.when(failed, FIT_FAILED).otherwise(F.col("status")))
-    identity = (*keys, "side", "status", "last_date")
+    fitted = with_outcome(fit_models(series, ["probabilities"], params))
+    identity = (*keys, "side", "status", "reason", "last_date")
     return model_summary(
         scored_rows(fitted, *identity, "last_close"),
         F.first("last_close").alias("last_close"),
@@ -70,6 +68,26 @@ def forecast_signals(
     )
 
 
+def diagnosed_forecasts(series: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:
+    """Each series' ``prediction``, or its ``reason`` for having none and where its features are not finite."""
+    finite = "abs({}) < double('inf')".format
+    bad_row = f"NOT ({finite('array_max(row.features)')} AND {finite('array_min(row.features)')})"
+    faulty = series.withColumn("bad", F.expr(f"filter(arrays_zip(dates, features), row -> status = '{OK}' AND {bad_row})"))
+    named = (
+        F.when(F.expr(f"exists(bad, row -> NOT {finite(f'row.features[{FEATURES.index(name)}]')})"), name)
+        for name in sorted(FEATURES)
+    )
+    faults = {
+        "bad_rows": F.size("bad").cast("bigint"),
+        "first_bad_date": F.array_min("bad.dates"),
+        "bad_features": F.nullif(F.concat_ws(",", *named), F.lit("")),
+    }
+    fitted = with_outcome(fit_models(faulty.withColumns(faults).drop("bad"), ["probabilities"], params))
+    return fitted.withColumn("probability", F.try_element_at("probabilities", F.lit(-1))).select(
+        *SERIES, "complete_rows", "status", *faults, "reason", predicted_class().alias("prediction")
+    )
+
+
 def train_accuracy() -> Column:
     """The share of a fitted series' train rows that its ``probabilities`` predict rightly."""
     right = F.zip_with("labels", "probabilities", lambda label, chance: label == (chance > 0.5).cast("int"))

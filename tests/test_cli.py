@@ -7,7 +7,8 @@ import shutil
 import pytest
 
 from barsmith.cli import main
-from tests.compare import assert_rows
+from barsmith.queries.storage import UPSERT_BARS_SQL
+from tests.compare import assert_rows, sql_rows
 from tests.made_up import bar_rows, day, random_walk
 
 
@@ -19,7 +20,9 @@ from tests.made_up import bar_rows, day, random_walk
         ("merge", "features/changes"),
         ("publish", "alerts"),
         ("report", "summary_pnl"),
-        ("tune", "tuned_models"),
+        ("sync", "win_ratio"),
+        ("forecast --batch 1", "fit_failures"),
+        ("tune --roc-auc", "tuned_models"),
         ("query open_positions", "queries/open_positions"),
     ],
 )
@@ -28,6 +31,15 @@ def test_batch_commands(spark, awkward_dir, tmp_path, command, table):
     assert spark.read.parquet(str(tmp_path / table)).count() > 0
 
 
+def test_a_merge_after_an_ingest_still_takes_in_the_whole_history(spark, awkward_dir, tmp_path):
+    (tmp_path / "bar_lines.csv").write_text('line_id,file_name,line\n1,exports/2024-01-01/a,"NEW,2024-01-01,1,1,1,1,1"\n')
+    main(["ingest", "--batch", "1", "--merge", "--format", "csv", "--inputs", str(tmp_path), "--output", str(tmp_path)])
+    for command in ("merge", "compact"):
+        main([command, "--inputs", awkward_dir, "--output", str(tmp_path)])
+    expected = sql_rows(f"SELECT ticker, date FROM ({UPSERT_BARS_SQL}) UNION SELECT 'NEW', DATE '2024-01-01'", awkward_dir)
+    assert_rows(spark.read.parquet(str(tmp_path / "bars/snapshots")).select("ticker", "date"), expected)
+
+
 def test_models_trained_on_the_input_score_the_days_that_a_merge_adds(spark, awkward_dir, tmp_path):
     for command in ("train", "merge", "score --stored-bars"):
         main([*command.split(), "--inputs", awkward_dir, "--output", str(tmp_path)])

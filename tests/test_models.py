@@ -9,19 +9,22 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.functions.boosting import TreeParams
+from barsmith.functions.boosting import LEAF, TreeParams
 from barsmith.functions.scores import SPLIT_SCORES
 from barsmith.operators import models
-from barsmith.operators.datasets import trainable
-from barsmith.operators.features import FEATURES
+from barsmith.operators.datasets import HAS_ALL_FEATURES, trainable
+from barsmith.operators.features import FEATURES, LABELS
 from barsmith.operators.fitting import apply_models, fit_models
-from barsmith.operators.pooled import pooled_scores
+from barsmith.operators.pooled import fit_pooled, pooled_scores
 from barsmith.plans.training import ModelStore
 from barsmith.queries import datasets, storage
 from barsmith.queries import models as queries
 from barsmith.queries.bars import LATEST_BAR_SQL, clean_bars
 from barsmith.queries.evaluation import PERSISTENCE_BASELINE_SQL
+from barsmith.queries.indicators import feature_table
+from barsmith.sources.folders import materialize
 from tests.compare import area_under_roc, assert_rows, connect, sql_rows
+from tests.made_up import NAN
 
 SERIES = ["ticker", "side"]
 FEW_TREES = TreeParams(n_estimators=10, learning_rate=0.3)
@@ -159,6 +162,7 @@ def test_a_failed_fit_stops_no_other_series(spark, awkward_dir):
     for key, row in found.items():
         if row.ticker in ("WALK", "walk"):
             assert (sound[key].status, row.status, row.date) == ("ok", "fit_failed", None)
+            assert row.reason.startswith(f"No {row.side} model for {row.ticker}: ") and "Error" in row.reason
             assert not any(row[name] for name in ("train_rows", "test_rows", "prediction", *SPLIT_SCORES))
         else:
             assert row == sound[key]
@@ -202,7 +206,7 @@ def test_new_bars_are_scored_by_the_stored_models(spark, data_dir):
 
 
 def test_the_pooled_model_scores_the_last_fifth_of_dates_for_every_ticker(spark, data_dir):
-    found = pooled_scores(datasets.training_frame(spark, data_dir), TreeParams(n_estimators=15)).toPandas()
+    found = pooled_scores(feature_table(spark, data_dir), TreeParams(n_estimators=15)).toPandas()
     expected = f"""SELECT ticker, side, date, label FROM ({datasets.TRAINING_FRAME_SQL})
         QUALIFY dense_rank() OVER (ORDER BY date DESC) <= ceil(count(DISTINCT date) OVER () / 5)"""
     assert tuples(found, *SERIES, "date", "label") == sorted(sql_rows(expected, data_dir))
@@ -211,8 +215,31 @@ def test_the_pooled_model_scores_the_last_fifth_of_dates_for_every_ticker(spark,
         assert area_under_roc(side.label, side.probability) >= 0.85
 
 
+def test_pooled_trees_obey_the_learning_rate_and_draw_their_features_per_tree(spark, small_data_dir):
+    rows = materialize(feature_table(spark, small_data_dir).dropna(), "features")
+    (slow, _), (fast, _) = (fit_pooled(rows, TreeParams(1, learning_rate=rate)) for rate in (0.05, 0.5))
+    assert len(slow) > 3 and fast["value"] == pytest.approx(10 * slow["value"]) and abs(slow["value"]).max() <= 0.1
+    nodes, _ = fit_pooled(rows, TreeParams(3, colsample_bytree=0.1))
+    used = [set(tree["feature"]) - {LEAF} for tree in np.split(nodes, np.flatnonzero(nodes["depth"] == 0)[1:])]
+    assert max(map(len, used)) == 2 < len(set.union(*used))
+
+
+def test_series_without_a_model_are_logged_once_with_their_cause(spark, awkward_dir, tmp_path):
+    bad_day = F.expr("ticker = 'WALK' AND day(date) = 15")
+    broken = {name: F.when(bad_day, value).otherwise(F.col(name)) for name, value in (("rsi", NAN), ("atr", -math.inf))}
+    features, store = feature_table(spark, awkward_dir).withColumns(broken), ModelStore(spark, tmp_path)
+    outcomes, again = (store.forecast(features, 1, FEW_TREES) for _ in range(2))
+    assert_rows(again, outcomes.collect())
+    logged = store.failures.read().drop("batch")
+    assert_rows(logged, outcomes.dropna(subset="reason").select(*logged.columns).collect())
+    assert all(row.ticker in row.reason and row.side in row.reason for row in logged.collect())
+    count, first = features.where(bad_day).where(HAS_ALL_FEATURES).agg(F.count("*"), F.min("date")).first()
+    failed = logged.where("status = 'fit_failed' AND reason LIKE '%not finite'")
+    assert_rows(failed.select("bad_rows", "first_bad_date", "bad_features"), [(count, first, "atr,rsi")] * 2)
+
+
 def test_a_pooled_side_with_one_class_gives_that_class(spark, awkward_dir):
-    frame = datasets.training_frame(spark, awkward_dir).withColumn("label", F.expr("int(side = 'Buy')"))
+    frame = feature_table(spark, awkward_dir).withColumns(dict(zip(LABELS, map(F.lit, (1, 0)))))
     assert_rows(pooled_scores(frame).select("side", "probability").distinct(), [("Buy", 1.0), ("Sell", 0.0)])
 
 
