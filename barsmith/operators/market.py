@@ -1,8 +1,10 @@
-"""Views across the whole market: a screen, signal breadth and feature distributions."""
+"""Views across the whole market: a screen, signal breadth, returns after signals and feature distributions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.rules import rsi_zone, rule_signals, signal_name
@@ -42,6 +44,31 @@ def monthly_breadth(signals: DataFrame) -> DataFrame:
     )
 
 
+def forward_returns(signals: DataFrame, horizons: Sequence[int] = (1, 5, 10)) -> DataFrame:
+    """Per year, rule signal and horizon in bars: how prices moved, also in excess of the market on the same days.
+
+    A day's summed excess follows from its sums by signal, so no bar is joined with its day's mean.
+    """
+    series = Window.partitionBy("ticker").orderBy("date")
+    ahead = (F.struct(F.lit(n).alias("horizon"), F.lead("close", n).over(series).alias("later")) for n in horizons)
+    signal = F.coalesce(signal_name(F.col("buy_signal"), F.col("sell_signal")), F.lit("NONE")).alias("signal")
+    bars = signals.select("date", "close", signal, F.array(*ahead).alias("ahead")).select("*", F.inline("ahead"))
+    counted = bars.where("close != 0 AND later IS NOT NULL")
+    days = counted.groupBy("date", "horizon", "signal").agg(
+        F.expr("count(*) AS bar_count"),
+        F.expr("count_if(later > close) AS rises"),
+        F.expr("count_if(later < close) AS falls"),
+        F.expr("sum(later / close - 1) AS returns"),
+    )
+    whole_market = Window.partitionBy("date", "horizon")
+    compared = days.withColumn("market", F.sum("returns").over(whole_market) / F.sum("bar_count").over(whole_market))
+    return compared.groupBy(F.year("date").alias("year"), "signal", "horizon").agg(
+        *(F.sum(name).alias(name) for name in ("bar_count", "rises", "falls")),
+        F.expr("sum(returns) / sum(bar_count) AS mean_return"),
+        F.expr("sum(returns - bar_count * market) / sum(bar_count) AS mean_excess"),
+    )
+
+
 def feature_quantiles(features: DataFrame) -> DataFrame:
     """Per feature and year, the exact number of values and their approximate ``QUANTILES``.
 

@@ -159,3 +159,22 @@ FROM ({RULE_SIGNALS_SQL}) GROUP BY month
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate market-wide distribution of each feature per year, to spot drift and outliers."""
     return market.feature_quantiles(feature_table(spark, data_dir))
+
+
+def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices moved 1, 5 and 10 bars after the rule's signals, against the whole market on the same days."""
+    return market.forward_returns(_signals(spark, data_dir))
+
+
+SIGNAL_FORWARD_RETURNS_SQL = f"""
+WITH moves AS (
+    SELECT date, horizon, close, CASE WHEN buy_signal THEN 'BUY' WHEN sell_signal THEN 'SELL' ELSE 'NONE' END AS signal,
+           lead(close, horizon) OVER (PARTITION BY ticker, horizon ORDER BY date) AS later
+    FROM ({FEATURE_TABLE_SQL}), (VALUES (1), (5), (10)) AS horizons(horizon)),
+counted AS (
+    SELECT *, later / close - 1 AS gain, gain - avg(gain) OVER (PARTITION BY date, horizon) AS excess
+    FROM moves WHERE close != 0 AND later IS NOT NULL)
+SELECT year(date)::INTEGER AS year, signal, horizon, count(*) AS bar_count, count(*) FILTER (later > close) AS rises,
+       count(*) FILTER (later < close) AS falls, avg(gain) AS mean_return, avg(excess) AS mean_excess
+FROM counted GROUP BY ALL
+"""

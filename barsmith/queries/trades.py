@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import trades
+from barsmith.operators import equity, trades
 from barsmith.plans.publishing import report_performance
 from barsmith.plans.results import WIN_RATIO, Results
-from barsmith.queries.bars import LATEST_BAR_SQL, latest_bar
+from barsmith.queries.bars import CLEAN_BARS_SQL, LATEST_BAR_SQL, clean_bars, latest_bar
 from barsmith.sources.folders import scratch_folder
 from barsmith.sources.inputs import read_table
 
@@ -139,3 +139,31 @@ FROM (SELECT exit_date, count(*) AS day_trades, coalesce(sum(pnl), 0) AS day_pnl
       FROM ({PAIR_TRADES_SQL}) WHERE exit_date IS NOT NULL GROUP BY exit_date)
 WINDOW so_far AS (ORDER BY exit_date)
 """
+
+
+def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged trades' total profit at every day's closes, open trades included, and its drawdown."""
+    return equity.equity_curve(_walked_log(spark, data_dir), clean_bars(spark, data_dir))
+
+
+REAL_DAY_SQL = "if(regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {0} >= '0001', try_cast({0} AS DATE), NULL)"
+EQUITY_CURVE_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+trades AS (
+    SELECT ticker, entry_price, pnl, {REAL_DAY_SQL.format("entry_date")} AS entered,
+           if(closed, {REAL_DAY_SQL.format("exit_date")}, NULL) AS exited
+    FROM ({POSITIONS_SQL})
+    WHERE entered IS NOT NULL AND entry_price IS NOT NULL AND (NOT closed OR (exited IS NOT NULL AND pnl IS NOT NULL))),
+days AS (
+    SELECT date FROM clean UNION SELECT entered FROM trades UNION SELECT exited FROM trades WHERE exited IS NOT NULL),
+held AS (
+    SELECT h.date, count(*) AS open_trades, sum(if(clean.date >= entered, close - entry_price, 0)) AS open_pnl
+    FROM (FROM days JOIN trades ON date >= entered AND date < coalesce(exited, 'infinity')) h
+    ASOF LEFT JOIN clean ON clean.ticker = h.ticker AND clean.date <= h.date GROUP BY h.date),
+totals AS (
+    SELECT date, coalesce(open_trades, 0) AS open_trades, coalesce(open_pnl, 0) AS open_pnl,
+           (SELECT coalesce(sum(pnl), 0) FROM trades WHERE exited <= days.date) AS closed_pnl
+    FROM days LEFT JOIN held USING (date))
+SELECT *, open_pnl + closed_pnl AS equity, greatest(0, max(equity) OVER (ORDER BY date)) - equity AS drawdown
+FROM totals
+"""
