@@ -72,7 +72,7 @@ def diagnosed_forecasts(series: DataFrame, params: TreeParams = TreeParams()) ->
     """Each series' ``prediction``, or its ``reason`` for having none and where its features are not finite."""
     finite = "abs({}) < double('inf')".format
     bad_row = f"NOT ({finite('array_max(row.features)')} AND {finite('array_min(row.features)')})"
-    faulty = series.withColumn("bad", F.expr(f"filter(arrays_zip(dates, features), row -> status = '{OK}' AND {bad_row})"))
+    faulty = series.selectExpr("*", f"filter(arrays_zip(dates, features), row -> status = '{OK}' AND {bad_row}) AS bad")
     named = (
         F.when(F.expr(f"exists(bad, row -> NOT {finite(f'row.features[{FEATURES.index(name)}]')})"), name)
         for name in sorted(FEATURES)

@@ -75,7 +75,8 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 BAR_GAPS_SQL = f"""
 WITH clean AS ({CLEAN_BARS_SQL}),
 listed AS (
-    SELECT ticker, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM clean GROUP BY ticker),
+    SELECT ticker, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    FROM clean GROUP BY ticker),
 calendar AS (
     SELECT date, count(close) / count(*) AS coverage FROM listed LEFT JOIN clean USING (ticker, date)
     GROUP BY date HAVING coverage > 0 OR isodow(date) <= 5),

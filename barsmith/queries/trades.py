@@ -146,7 +146,8 @@ def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.equity_curve(_walked_log(spark, data_dir), clean_bars(spark, data_dir))
 
 
-REAL_DAY_SQL = "if(regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {0} >= '0001', try_cast({0} AS DATE), NULL)"
+REAL_DAY_SQL = """
+if(regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {0} >= '0001', try_cast({0} AS DATE), NULL)"""
 EQUITY_CURVE_SQL = f"""
 WITH clean AS ({CLEAN_BARS_SQL}),
 trades AS (

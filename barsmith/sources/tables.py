@@ -122,7 +122,7 @@ class MergedTable(ABC):
         return self._combine(base, changed, later) if later else base
 
     def compact(self) -> None:
-        """Fold all changes into a snapshot. Once that is complete, the folded batches are retired: no read uses them."""
+        """Fold all changes into a snapshot. Once it is complete, the folded batches are retired: none is read."""
         if (last := self.last_batch()) >= 0:
             self.snapshots.append(self._lay_out(self.read()), last)
 
@@ -199,7 +199,7 @@ class VersionedTable(MergedTable):
             return
         with scratch_scope(rows.sparkSession):
             rows = materialize(rows.drop("created_in"), "merged")
-            stored = self.read(rows.select(*self.key)).select(*self.key, "created_in", F.col(self.version).alias("held"))
+            stored = self.read(rows.select(*self.key)).selectExpr(*self.key, "created_in", f"`{self.version}` AS held")
             winners = rows.join(stored, self.key, "left").where(f"held IS NULL OR `{self.version}` > held")
             self._commit(winners, batch, even_if_empty=False)
 

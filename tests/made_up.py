@@ -201,7 +201,8 @@ def _awkward_lines(chance: random.Random) -> list[str | None]:
 
 def _in_export_files(lines: list[str | None], bars: list[tuple]) -> list[tuple]:
     """The lines, and rival versions of some bars, in files whose names give an early, a late or no real day."""
-    names = ["exports/2024-03-01/a.csv", "exports/2025-01-03/b", "export.csv", "exports/2023-02-29/c", "x/exports/2024-03-01/"]
+    names = ["exports/2024-03-01/a.csv", "exports/2025-01-03/b"]
+    names += ["export.csv", "exports/2023-02-29/c", "x/exports/2024-03-01/"]
     filed = [(names[number % len(names)], line) for number, line in enumerate(lines)]
     for number, (ticker, date, *_) in enumerate(bars[::23]):
         name = f"exports/{date + datetime.timedelta(number % 3 - 1)}/rivals.csv"

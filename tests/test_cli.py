@@ -32,11 +32,12 @@ def test_batch_commands(spark, awkward_dir, tmp_path, command, table):
 
 
 def test_a_merge_after_an_ingest_still_takes_in_the_whole_history(spark, awkward_dir, tmp_path):
-    (tmp_path / "bar_lines.csv").write_text('line_id,file_name,line\n1,exports/2024-01-01/a,"NEW,2024-01-01,1,1,1,1,1"\n')
+    exported = '1,exports/2024-01-01/a,"NEW,2024-01-01,1,1,1,1,1"'
+    (tmp_path / "bar_lines.csv").write_text(f"line_id,file_name,line\n{exported}\n")
     main(["ingest", "--batch", "1", "--merge", "--format", "csv", "--inputs", str(tmp_path), "--output", str(tmp_path)])
     for command in ("merge", "compact"):
         main([command, "--inputs", awkward_dir, "--output", str(tmp_path)])
-    expected = sql_rows(f"SELECT ticker, date FROM ({UPSERT_BARS_SQL}) UNION SELECT 'NEW', DATE '2024-01-01'", awkward_dir)
+    expected = [*sql_rows(f"SELECT ticker, date FROM ({UPSERT_BARS_SQL})", awkward_dir), ("NEW", day(0))]
     assert_rows(spark.read.parquet(str(tmp_path / "bars/snapshots")).select("ticker", "date"), expected)
 
 
