@@ -14,7 +14,7 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.steps import in_range_blocks, stored, union_all, with_sum_before
@@ -51,7 +51,9 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies:
     return each_row.select("unit.*", "source_size", "target", "rate", "copies")
 
 
-def mix_sources(docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 3, seed: int = 0
+) -> DataFrame:
     """Each row, with all its columns and under its own ``doc_id``, as often as ``plan_mix`` says."""
     copies = _planned_units(docs, weights, budget, max_copies, seed).where("copies > 0").select("unit", "copies")
     # The generator keeps Spark from counting the words again for each use of the join key.
@@ -84,11 +86,14 @@ def _per_source(rows: DataFrame) -> list[Row]:
     return sorted(found, key=lambda row: (row.source is None, row.source))
 
 
-def _with_source_values(rows: DataFrame, **values: np.ndarray) -> DataFrame:
-    """Add columns from arrays that are indexed by ``source_no``."""
+def _source_table(spark: SparkSession, **values: np.ndarray | pa.Array) -> DataFrame:
+    """Arrays that are indexed by ``source_no``, as a table to broadcast."""
     table = pa.table(values)
-    numbered = table.append_column("source_no", pa.array(np.arange(len(table))))
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(numbered)), "source_no")
+    return F.broadcast(spark.createDataFrame(table.append_column("source_no", pa.array(np.arange(len(table))))))
+
+
+def _with_source_values(rows: DataFrame, **values: np.ndarray) -> DataFrame:
+    return rows.join(_source_table(rows.sparkSession, **values), "source_no")
 
 
 def _sums_by_source(rows: DataFrame, n_sources: int, *values: Column) -> np.ndarray:
@@ -110,8 +115,8 @@ def _planned_units(docs: DataFrame, weights: Weights, budget: float, max_copies:
     shares = np.array([weights.get(row.source, 0) for row in sources], float)
     targets = capped_targets(budget * sizes.sum(), shares, max_copies * sizes)
 
-    names = pa.table({"name": pa.array([row.source for row in sources], pa.string()), "source_no": np.arange(len(sizes))})
-    units = units.join(F.broadcast(docs.sparkSession.createDataFrame(names)), F.col("source").eqNullSafe(F.col("name")))
+    names = _source_table(docs.sparkSession, name=pa.array([row.source for row in sources], pa.string()))
+    units = units.join(names, F.col("source").eqNullSafe(F.col("name")))
     tilts = _solve_tilts(units, sizes, targets, max_copies)
     rated = _with_source_values(units, source_size=sizes, target=targets, tilt=tilts)
     rounded = _round_rates(rated.withColumn("rate", _rate(max_copies)), targets, seed)

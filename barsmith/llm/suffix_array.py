@@ -120,7 +120,8 @@ def _neighbours(suffixes: DataFrame) -> DataFrame:
     )
     before = entries.selectExpr("rank + copies AS rank", "first AS other", "length AS other_length")
     at_most = F.greatest(F.lit(0), F.least(2 * F.col("split_at") - 1, "length", "other_length"))
-    pairs = entries.join(before, "rank", "left").select("rank", "first.*", "other", "split_at", at_most.alias("at_most"))
+    joined = entries.join(before, "rank", "left")
+    pairs = joined.select("rank", "first.*", "other", "split_at", at_most.alias("at_most"))
 
     def both_places(step: int) -> Column:
         return F.struct(F.col("position") + step, "other.sequence", F.col("other.position") + step)

@@ -48,7 +48,8 @@ def _common_pre_tokens(texts: DataFrame, tokenizer: TokenizerFile, count: int) -
 
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = load_tokenizer(tokenizer).pre_tokens(batch["text"])
-        times, short = np.bincount(words.codes), pc.binary_length(words.vocabulary).to_numpy() <= LONGEST_BROADCAST_BYTES
+        times = np.bincount(words.codes)
+        short = pc.binary_length(words.vocabulary).to_numpy() <= LONGEST_BROADCAST_BYTES
         return pa.record_batch({"pre_token": words.vocabulary, "times": times}).filter(short & (times > 1))
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:

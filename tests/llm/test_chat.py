@@ -23,7 +23,8 @@ def expected_digests(rows):
     for conv_id, turns in conversations.items():
         listed = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
-        yield conv_id, len(turns), sha256(listed.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+        of_turns, of_trained = (sha256(text.encode()).hexdigest() for text in (listed, trained))
+        yield conv_id, len(turns), of_turns, len(trained), of_trained
 
 
 def test_deltas_edits_regenerations_and_deletions_fold_in_order(spark):

@@ -38,7 +38,8 @@ def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark):
     suffixes = sort_suffixes(table(spark, "sequence int, position int, symbol bigint, copies bigint, length int", rows))
 
     array = sorted(words[n][at:] for n, at in starts)
-    assert_rows(suffixes.select("sequence", "position", "rank"), [(n, at, array.index(words[n][at:])) for n, at in starts])
+    expected = [(n, at, array.index(words[n][at:])) for n, at in starts]
+    assert_rows(suffixes.select("sequence", "position", "rank"), expected)
     ranks = set(map(array.index, array))
     assert_rows(common_prefixes(suffixes), [(rank, len(commonprefix(array[rank - 1 : rank + 1]))) for rank in ranks])
 

@@ -93,6 +93,7 @@ def test_minhashes_agree_as_often_as_the_sets_overlap():
 
 
 def test_the_forest_grows_with_the_corpus_and_the_recall():
-    small, large, surer = (Forest.for_recall(0.85, *case, 64) for case in ((0.99, 10**4), (0.99, 10**10), (0.9999, 10**4)))
+    cases = ((0.99, 10**4), (0.99, 10**10), (0.9999, 10**4))
+    small, large, surer = (Forest.for_recall(0.85, recall, n_docs, 64) for recall, n_docs in cases)
     assert large.depth > small.depth and large.trees > small.trees < surer.trees
     assert surer.min_agreement < small.min_agreement < 0.85 * 128
