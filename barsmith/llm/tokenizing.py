@@ -7,7 +7,6 @@ always those of its library.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from abc import ABC, abstractmethod
@@ -28,6 +27,10 @@ from barsmith.llm.words import Words, split_words
 TOKEN_ID = np.dtype("<u4")
 CACHED_WORDS, LONGEST_CACHED_WORD = 500_000, 32
 SPACE_MARK = "▁"
+# The letters of Latin-1, which no normal form joins with a neighbour, and the marks that often trail a word.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+TRAILING_MARKS = '.,;:!?")]*#$%&'
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{re.escape(TRAILING_MARKS)}]*)")
 # White space in every position, next to letters, digits, marks and characters outside any vocabulary.
 PROBE = "  It's  a\ttest,\r\n of 12 ﬁne\v́ ΟΔΟΣ\f!? \U0010fffd\n\n\U0010fffd  end. "
 
@@ -82,24 +85,34 @@ class Tokenizer(ABC):
         return np.insert(ids, offsets[1:], end_id).astype(TOKEN_ID, copy=False), offsets + np.arange(len(offsets))
 
     def _learn(self, word: str) -> bytes:
+        return self._remember(word, self.ids_of(word))
+
+    def _remember(self, word: str, ids: list[int]) -> bytes:
         """Frequent words come early, so a cache that stops growing when it is full holds the ones that matter."""
-        packed = array("I", self.ids_of(word)).tobytes()
-        if len(word) <= LONGEST_CACHED_WORD and len(self._known) < CACHED_WORDS:
+        packed = array("I", ids).tobytes()
+        if len(self._known) < CACHED_WORDS and len(word) <= LONGEST_CACHED_WORD:
             self._known[word] = packed
         return packed
 
 
 class JsonTokenizer(Tokenizer):
-    """Words are its pre-tokens if it drops white space and no added token holds any."""
+    """Words are its pre-tokens if it drops white space and no added token holds any.
+
+    Normalizing and splitting a word cost the library more than its merges do. So if a ``PLAIN_WORD`` is
+    encoded as its lower-cased letters and then its marks, the letters go straight to the library's model.
+    """
 
     def __init__(self, content: bytes):
         super().__init__()
-        self._library = tokenizers.Tokenizer.from_buffer(content)
-        self._library.no_truncation()
-        self._library.no_padding()
-        added = "".join(token["content"] for token in json.loads(content).get("added_tokens", ()))
+        self._library = library = tokenizers.Tokenizer.from_buffer(content)
+        library.no_truncation()
+        library.no_padding()
+        added = [token.content for token in library.get_added_tokens_decoder().values()]
         by_word = [token for word in PROBE.split() for token in self.ids_of(word)]
-        self._by_word = by_word == self.ids_of(PROBE) and not re.search(r"\s", added)
+        self._by_word = by_word == self.ids_of(PROBE) and not re.search(r"\s", "".join(added))
+        self._merge = library.model.tokenize
+        in_plain_words = any(PLAIN_WORD.fullmatch(f"a{token}") for token in added)
+        self._spellings = self._spell_letters() if self._by_word and not in_plain_words else None
 
     def pre_tokens(self, texts: pa.Array) -> Words:
         return split_words(texts) if self._by_word else _whole(texts)
@@ -107,9 +120,31 @@ class JsonTokenizer(Tokenizer):
     def ids_of(self, pre_token: str) -> list[int]:
         return self._library.encode(pre_token, add_special_tokens=False).ids
 
+    def _learn(self, word: str) -> bytes:
+        if not (plain := self._spellings and PLAIN_WORD.fullmatch(word)):
+            return super()._learn(word)
+        letters, marks = plain[1].lower(), plain[2]
+        if not (packed := self._known.get(letters)):
+            packed = self._remember(letters, [token.id for token in self._merge(letters.translate(self._spellings))])
+        return packed + (self._known.get(marks) or super()._learn(marks)) if marks else packed
+
+    def _spell_letters(self) -> dict[int, str] | None:
+        """How the model is given each letter, or none unless it is given all of them, and each mark, as assumed."""
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return None
+
+        def given(word: str) -> list[str]:
+            return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(word))]
+
+        alphabet = "".join(filter(PLAIN_WORD.fullmatch, map(chr, range(256))))
+        spellings = {ord(letter): "".join(given(letter)) for letter in alphabet.lower()}
+        spelled = alphabet.lower().translate(spellings)
+        return spellings if all(given(alphabet + mark) == [spelled, *given(mark)] for mark in TRAILING_MARKS) else None
+
 
 class PieceTokenizer(Tokenizer):
-    """Cuts before each run of spaces and around line breaks, if the model keeps text as it is and no piece spans them."""
+    """Cuts before runs of spaces and around line breaks, if the model keeps text as it is and no piece spans them."""
 
     def __init__(self, content: bytes):
         super().__init__()
