@@ -232,7 +232,10 @@ def _child_histograms(
     counted = np.flatnonzero(slot.take(child) >= 0)
     rows, node = rows.take(counted), slot.take(child.take(counted))
     summed = _cumulative_histograms(bagged.take(rows, axis=1), node, slopes.take(rows), len(pairs), sums.shape[-1])
-    result = summed[pair_of_wanted]
-    larger = np.flatnonzero(slot[wanted] < 0)
-    result[larger] = sums[parents[wanted[larger] // 2]] - result[larger]
+    result = np.empty((len(wanted), *sums.shape[1:]), sums.dtype)
+    for own, pair, parent, is_larger in zip(result, pair_of_wanted, parents[wanted // 2], slot[wanted] < 0):
+        if is_larger:
+            np.subtract(sums[parent], summed[pair], out=own)
+        else:
+            own[:] = summed[pair]
     return result

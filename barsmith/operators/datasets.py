@@ -175,16 +175,17 @@ def packed_rows(*fields: str) -> Column:
 
 
 def packed_series(features: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataFrame:
-    """One row per series, holding its ``dates``, ``closes``, ``features`` and final ``labels`` as arrays.
+    """One row per series, with arrays of its ``dates``, ``closes``, rule ``signals``, ``features`` and ``labels``.
 
     In this form a fit is one row, which can be joined with folds and settings and moved as a unit.
     Series that cannot be trained stay, with their ``status`` and no ``train_rows``. ``last_date`` and
     ``last_close`` are those of the ticker's last bar, complete or not.
     """
     require_columns(features.columns, (*FEATURES, *LABELS), "the feature table")
+    labels = (f"{label} AS {name}" for name, label in _LABELLINGS.items())
     series = series_summary(
         features,
-        packed_rows(*(f"{label} AS {name}" for name, label in _LABELLINGS.items())),
+        packed_rows(*labels, "buy_signal AS buy_today", "sell_signal AS sell_today"),
         F.max("date").alias("last_date"),
         F.max_by("close", "date").alias("last_close"),
         keys=keys,
@@ -196,9 +197,11 @@ def packed_series(features: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataF
         "rows.features AS features",
         f"if(side = '{BUY_SIDE}', rows.buy_signal, rows.sell_signal) AS signal_labels",
         f"if(side = '{BUY_SIDE}', rows.buy_fallback, rows.sell_fallback) AS fallback_labels",
+        f"if(side = '{BUY_SIDE}', rows.buy_today, rows.sell_today) AS signals",
     )
-    facts = ("side", "status", "last_date", "last_close", "complete_rows", "train_rows", "class_weight")
-    return unzipped.select(*keys, *facts, "dates", "closes", "features", _from_label_source("labels").alias("labels"))
+    facts = ("side", "status", "label_source", "last_date", "last_close", "complete_rows", "train_rows", "class_weight")
+    arrays = ("dates", "closes", "signals", "features", _from_label_source("labels").alias("labels"))
+    return unzipped.select(*keys, *facts, *arrays)
 
 
 def cut_to_fold(series: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from barsmith.distribution import spread
 from barsmith.functions.boosting import LEAF, TreeParams
 from barsmith.functions.scores import SPLITS, predicted_class
 from barsmith.operators.datasets import (
+    FROM_SIGNAL,
     HAS_ALL_FEATURES,
     OK,
     SERIES,
@@ -21,7 +22,7 @@ from barsmith.operators.datasets import (
     trainable,
     with_outcome,
 )
-from barsmith.operators.evaluation import model_summary
+from barsmith.operators.evaluation import lift_over_baseline, model_summary
 from barsmith.operators.features import BY_TICKER, FEATURES, feature_table
 from barsmith.operators.fitting import apply_models, fit_models
 
@@ -88,6 +89,14 @@ def diagnosed_forecasts(series: DataFrame, params: TreeParams = TreeParams()) ->
     )
 
 
+def model_lift(series: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:
+    """Set each model that learnt the rule's signals against the forecast that tomorrow's signal is today's."""
+    fitted = fit_models(series.where(F.col("label_source") == FROM_SIGNAL), ["probabilities"], params)
+    test_rows = "slice(arrays_zip(labels, probabilities, signals), int(train_rows) + 1, int(complete_rows))"
+    tested = fitted.selectExpr(*SERIES, f"inline({test_rows}) AS (label, probability, signal)")
+    return lift_over_baseline(tested.withColumns({"model": predicted_class(), "baseline": F.col("signal").cast("int")}))
+
+
 def train_accuracy() -> Column:
     """The share of a fitted series' train rows that its ``probabilities`` predict rightly."""
     right = F.zip_with("labels", "probabilities", lambda label, chance: label == (chance > 0.5).cast("int"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.rules import BUY, SELL
-from barsmith.operators.bars import of_tickers
 from barsmith.operators.trades import LOG_ORDER, LOG_ROW, closed_trades, walk_log, with_prices
 from barsmith.plans.trade_log import PRICED_LOG
 from barsmith.sources.folders import materialize
