@@ -174,8 +174,8 @@ def packed_rows(*fields: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct({row})) FILTER (WHERE {HAS_ALL_FEATURES})) AS rows")
 
 
-def packed_series(features: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataFrame:
-    """One row per series, with arrays of its ``dates``, ``closes``, rule ``signals``, ``features`` and ``labels``.
+def packed_series(features: DataFrame, keys: Sequence[str] = BY_TICKER, also: Sequence[str] = ()) -> DataFrame:
+    """One row per series, with arrays of its ``dates``, ``closes``, ``features``, ``labels`` and ``also`` others.
 
     In this form a fit is one row, which can be joined with folds and settings and moved as a unit.
     Series that cannot be trained stay, with their ``status`` and no ``train_rows``. ``last_date`` and
@@ -185,7 +185,7 @@ def packed_series(features: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataF
     labels = (f"{label} AS {name}" for name, label in _LABELLINGS.items())
     series = series_summary(
         features,
-        packed_rows(*labels, "buy_signal AS buy_today", "sell_signal AS sell_today"),
+        packed_rows(*labels, *also),
         F.max("date").alias("last_date"),
         F.max_by("close", "date").alias("last_close"),
         keys=keys,
@@ -197,10 +197,10 @@ def packed_series(features: DataFrame, keys: Sequence[str] = BY_TICKER) -> DataF
         "rows.features AS features",
         f"if(side = '{BUY_SIDE}', rows.buy_signal, rows.sell_signal) AS signal_labels",
         f"if(side = '{BUY_SIDE}', rows.buy_fallback, rows.sell_fallback) AS fallback_labels",
-        f"if(side = '{BUY_SIDE}', rows.buy_today, rows.sell_today) AS signals",
+        *(f"rows.{name} AS {name}" for name in also),
     )
     facts = ("side", "status", "label_source", "last_date", "last_close", "complete_rows", "train_rows", "class_weight")
-    arrays = ("dates", "closes", "signals", "features", _from_label_source("labels").alias("labels"))
+    arrays = ("dates", "closes", *also, "features", _from_label_source("labels").alias("labels"))
     return unzipped.select(*keys, *facts, *arrays)
 
 

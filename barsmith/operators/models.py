@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith.distribution import spread
 from barsmith.functions.boosting import LEAF, TreeParams
+from barsmith.functions.rules import signal_name
 from barsmith.functions.scores import SPLITS, predicted_class
 from barsmith.operators.datasets import (
     FROM_SIGNAL,
@@ -23,7 +24,7 @@ from barsmith.operators.datasets import (
     with_outcome,
 )
 from barsmith.operators.evaluation import lift_over_baseline, model_summary
-from barsmith.operators.features import BY_TICKER, FEATURES, feature_table
+from barsmith.operators.features import BY_TICKER, FEATURES, SIGNALS, feature_table
 from barsmith.operators.fitting import apply_models, fit_models
 
 
@@ -89,12 +90,15 @@ def diagnosed_forecasts(series: DataFrame, params: TreeParams = TreeParams()) ->
     )
 
 
-def model_lift(series: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:
+def model_lift(bars: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:
     """Set each model that learnt the rule's signals against the forecast that tomorrow's signal is today's."""
+    today = signal_name(*map(F.col, SIGNALS))
+    series = packed_series(feature_table(spread(bars, "ticker")).withColumn("today", today), also=["today"])
     fitted = fit_models(series.where(F.col("label_source") == FROM_SIGNAL), ["probabilities"], params)
-    test_rows = "slice(arrays_zip(labels, probabilities, signals), int(train_rows) + 1, int(complete_rows))"
-    tested = fitted.selectExpr(*SERIES, f"inline({test_rows}) AS (label, probability, signal)")
-    return lift_over_baseline(tested.withColumns({"model": predicted_class(), "baseline": F.col("signal").cast("int")}))
+    test_rows = "slice(arrays_zip(labels, probabilities, today), int(train_rows) + 1, int(complete_rows))"
+    tested = fitted.selectExpr(*SERIES, f"inline({test_rows}) AS (label, probability, today)")
+    predictions = {"model": predicted_class(), "baseline": F.expr("int(today <=> upper(side))")}
+    return lift_over_baseline(tested.withColumns(predictions))
 
 
 def train_accuracy() -> Column:
