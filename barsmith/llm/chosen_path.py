@@ -3,7 +3,8 @@
 The method is from Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A tree's
 root splits the corpus by one minwise token. A node that is still large picks two random sets of tokens and
 splits by each, sized so that a similar pair expects to stay together in at least one child. A small node
-compares all its sketches. A large node of near copies would never get small, so it is passed on whole.
+compares all its sketches. Near copies would never part, so in a node that mostly holds such, those close to one
+member are linked to it and leave the tree.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.distribution import broadcast_if_small
 from barsmith.llm.components import first_reachable
 from barsmith.llm.steps import stored, union_all
 from barsmith.llm.tasks import from_binary, map_batches
@@ -66,39 +68,62 @@ def candidate_links(sketches: DataFrame, forest: Forest) -> DataFrame:
     ``sketches`` has ``doc_id``, one token per tree in ``roots``, and a ``signature`` of further tokens.
     """
     members = sketches.select("doc_id", F.explode("roots").alias("node"))
-    level = _with_fate(members, forest, F.lit(False)).join(sketches.select("doc_id", "signature"), "doc_id")
-    levels = [materialize(level, "roots")]
-    while not (large := levels[-1].where("fate = 'split'")).isEmpty():
-        whole = _looks_like_copies(forest) if len(levels) < forest.depth else F.lit(True)
-        levels.append(materialize(_with_fate(_children(large, forest), forest, whole), "nodes"))
-
-    placed = union_all(levels)
-    leaves = placed.where("fate = 'leaf'").repartition("node").groupBy("node")
+    roots = _in_shared_nodes(members, forest).join(sketches.select("doc_id", "signature"), "doc_id")
+    levels, links = [materialize(roots, "roots")], []
+    while len(levels) <= forest.depth and not (large := levels[-1].where("NOT is_leaf")).isEmpty():
+        to_pivots, remaining = _absorb_near_copies(large, forest)
+        links.append(to_pivots)
+        children = materialize(_children(remaining, forest), "children")
+        levels.append(materialize(_in_shared_nodes(children, forest), "nodes"))
+    # A node that is still large at full depth is passed on whole.
+    links.append(levels[-1].where("NOT is_leaf").selectExpr("doc_id", "first_id AS other_id"))
+
+    leaves = union_all(levels).where("is_leaf").repartition("node").groupBy("node")
     leaves = leaves.agg(F.collect_list(F.struct("doc_id", "signature")).alias("members"))
     compare = partial(_compare_leaves, min_agreement=forest.min_agreement)
-    compared = map_batches(leaves, compare, "doc_id bigint, other_id bigint")
-    return compared.unionByName(placed.where("fate = 'whole'").selectExpr("doc_id", "first_id AS other_id"))
+    return union_all([map_batches(leaves, compare, "doc_id bigint, other_id bigint"), *links])
 
 
-def _with_fate(members: DataFrame, forest: Forest, whole: Column) -> DataFrame:
-    """The members that are not alone in their node, with what becomes of it: ``leaf``, ``whole`` or ``split``."""
-    size = F.count("*")
-    fate = F.when(size <= forest.leaf_size, "leaf").when(whole, "whole").otherwise("split")
-    nodes = members.groupBy("node").agg(size.alias("size"), fate.alias("fate"), F.min("doc_id").alias("first_id"))
+def _in_shared_nodes(members: DataFrame, forest: Forest) -> DataFrame:
+    """The members that are not alone in their node, with its ``first_id`` and whether it ``is_leaf``."""
+    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first_id"))
+    shared = nodes.where("size > 1").select("node", "first_id", (F.col("size") <= forest.leaf_size).alias("is_leaf"))
     # Stored apart from the join, whose large nodes Spark could not otherwise split.
-    return members.join(materialize(nodes.where("size > 1").drop("size"), "fates"), "node")
+    return members.join(materialize(shared, "shared"), "node")
 
 
-def _token(signature: Column, index: Column) -> Column:
+def _absorb_near_copies(members: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """The links to the pivots of dense nodes, and the members that go on down the tree.
+
+    A node is dense if two random members are near: within two standard deviations of passing the comparison in a
+    leaf, so that chance would connect such members anyway. One of the two is its pivot, and the members near it
+    leave the tree. No pair is lost, because whatever could pass with one of them is, by the triangle inequality,
+    close enough to be linked to the pivot too.
+    """
+    passes = SIGNATURE_TOKENS - forest.min_agreement
+    near = passes + math.isqrt(SIGNATURE_TOKENS)
+    draw = F.xxhash64("node", "doc_id")
+    drawn = members.groupBy("node").agg(
+        F.min_by(F.struct("doc_id", "signature"), draw).alias("pivot"), F.max_by("signature", draw).alias("other")
+    )
+    pivots = materialize(drawn.where(_distance("pivot.signature", "other") <= near).drop("other"), "pivots")
+    distance = F.when(F.col("pivot").isNotNull(), _distance("signature", "pivot.signature")).alias("distance")
+    measured = members.join(broadcast_if_small(pivots), "node", "left").select(
+        "doc_id", "signature", "node", distance, F.col("pivot.doc_id").alias("other_id")
+    )
+    measured = materialize(measured, "measured")
+    links = measured.where(F.col("distance") <= near + passes).select("doc_id", "other_id")
+    return links, measured.where(F.col("distance").isNull() | (F.col("distance") > near))
+
+
+def _token(signature: Column | str, index: Column) -> Column:
     return F.substring(signature, (index * TOKEN.itemsize + 1).cast("int"), TOKEN.itemsize)
 
 
-def _looks_like_copies(forest: Forest) -> Column:
-    """Whether two members of a node, drawn at random, would pass the comparison in a leaf."""
-    draw = F.xxhash64("node", "doc_id")
-    one, other = F.min_by("signature", draw), F.max_by("signature", draw)
+def _distance(one: str, other: str) -> Column:
+    """In how many tokens two signatures differ."""
     indices = F.sequence(F.lit(0), F.lit(SIGNATURE_TOKENS - 1))
-    return F.size(F.filter(indices, lambda index: _token(one, index) == _token(other, index))) >= forest.min_agreement
+    return F.size(F.filter(indices, lambda index: _token(one, index) != _token(other, index)))
 
 
 def _children(members: DataFrame, forest: Forest) -> DataFrame:
