@@ -14,6 +14,8 @@ from barsmith.llm.words import GOLDEN, Words, extend_hashes, split_words
 BUCKET_BITS = 18
 LONGEST_CHARACTER_GRAM = 4
 L2_PENALTY = 0.01
+# The n-grams of so many distinct words are handled together, which keeps temporary arrays at a few MB.
+WORDS_AT_ONCE = 25_000
 # One row in so many of each class is held out to calibrate the probabilities.
 CALIBRATION_STRIDE = 5
 
@@ -33,30 +35,23 @@ class NgramFeatures:
         previous[words.offsets[:-1][words.counts > 0]] = 1
         self.pair_buckets = _bucket(extend_hashes(previous, hashes[words.codes]))
 
-        spaced = " ".join(["", *words.vocabulary.to_numpy(zero_copy_only=False), ""])
-        points = np.frombuffer(spaced.encode("utf-32-le"), "<u4").astype(np.uint64)
-        is_space = points == ord(" ")
-        entry = np.cumsum(is_space, dtype=np.int32) - 1
-        buckets, entries = [_bucket(hashes)], [np.arange(len(hashes), dtype=np.int32)]
-        grams, in_one_word = points, np.ones(len(points), bool)
-        for last in range(1, LONGEST_CHARACTER_GRAM):
-            grams, in_one_word = extend_hashes(grams[:-1], points[last:]), in_one_word[:-1]
-            buckets.append(_bucket(grams[in_one_word]))
-            entries.append(entry[: len(grams)][in_one_word])
-            in_one_word = in_one_word & ~is_space[last:]
-        self.entry_buckets, self.entries = np.concatenate(buckets), np.concatenate(entries)
+        self.by_entry = [(np.arange(len(hashes), dtype=np.int32), _bucket(hashes))]
+        for first in range(0, len(hashes), WORDS_AT_ONCE):
+            entries, buckets = _character_grams(words.vocabulary[first : first + WORDS_AT_ONCE])
+            self.by_entry.append((first + entries, buckets))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The feature matrix times one weight per bucket."""
-        by_entry = np.bincount(self.entries, weights[self.entry_buckets], len(self.words.vocabulary))
-        return self.words.sum_by_text(by_entry[self.words.codes] + weights[self.pair_buckets]) * self.per_word
+        size = len(self.words.vocabulary)
+        of_entry = sum(np.bincount(entries, weights[buckets], size) for entries, buckets in self.by_entry)
+        return self.words.sum_by_text(of_entry[self.words.codes] + weights[self.pair_buckets]) * self.per_word
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
         """The transposed feature matrix times one value per text."""
-        by_word = (values * self.per_word)[self.words.owners]
-        by_entry = np.bincount(self.words.codes, by_word, len(self.words.vocabulary))
-        from_pairs = np.bincount(self.pair_buckets, by_word, 1 << BUCKET_BITS)
-        return from_pairs + np.bincount(self.entry_buckets, by_entry[self.entries], 1 << BUCKET_BITS)
+        of_word = (values * self.per_word)[self.words.owners]
+        of_entry = np.bincount(self.words.codes, of_word, len(self.words.vocabulary))
+        from_entries = (np.bincount(buckets, of_entry[entries], 1 << BUCKET_BITS) for entries, buckets in self.by_entry)
+        return sum(from_entries, np.bincount(self.pair_buckets, of_word, 1 << BUCKET_BITS))
 
 
 @dataclass(frozen=True)
@@ -88,6 +83,21 @@ class QualityModel:
         return _sigmoid(NgramFeatures(words).times(self.weights) + self.bias)
 
 
+def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the bucket of every character n-gram, a space marking each end of a word."""
+    spaced = " ".join(["", *words.to_numpy(zero_copy_only=False), ""])
+    points = np.frombuffer(spaced.encode("utf-32-le"), "<u4").astype(np.uint64)
+    is_space = points == ord(" ")
+    word = np.cumsum(is_space, dtype=np.int32) - 1
+    owners, buckets, grams, in_one_word = [], [], points, np.ones(len(points), bool)
+    for last in range(1, LONGEST_CHARACTER_GRAM):
+        grams, in_one_word = extend_hashes(grams[:-1], points[last:]), in_one_word[:-1]
+        owners.append(word[: len(grams)][in_one_word])
+        buckets.append(_bucket(grams[in_one_word]))
+        in_one_word = in_one_word & ~is_space[last:]
+    return np.concatenate(owners), np.concatenate(buckets)
+
+
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return ((hashes * GOLDEN) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
