@@ -11,12 +11,15 @@ An event has ``conv_id``, ``seq``, ``message_id``, ``kind``, ``role`` and ``text
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.distribution import broadcast_if_small
 from barsmith.llm.tables import text_or_empty
+from barsmith.sources.folders import materialize
 
 # Events that tie in seq apply in this order.
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
@@ -77,18 +80,20 @@ class ChatTemplate:
 def turn_events(turns: DataFrame) -> DataFrame:
     """One ``message`` event for each row of a plain table ``(conv_id, turn, role, text)``.
 
-    Repeated rows stay separate messages. Rows that tie in ``turn`` are ordered by role and text.
+    Repeated rows stay separate messages. Rows that tie in ``turn`` are ordered by role and text, and only
+    they are shuffled.
     """
+    alone, tied = _split_by_size(turns.select("conv_id", "turn", "role", "text"), ["conv_id", "turn"], 1)
     ties = Window.partitionBy("conv_id", "turn").orderBy(F.coalesce("role", F.lit("")), text_or_empty())
-    message_id = F.struct("turn", F.row_number().over(ties).alias("tie")).alias("message_id")
-    seq = F.col("turn").cast("bigint").alias("seq")
-    return turns.select("conv_id", seq, message_id, F.lit("message").alias("kind"), "role", "text")
+    numbered = alone.withColumn("tie", F.lit(1)).unionByName(tied.withColumn("tie", F.row_number().over(ties)))
+    seq, message_id = F.col("turn").cast("bigint").alias("seq"), F.struct("turn", "tie").alias("message_id")
+    return numbered.select("conv_id", seq, message_id, F.lit("message").alias("kind"), "role", "text")
 
 
 def final_messages(events: DataFrame) -> DataFrame:
     """Fold each message's events in order: ``conv_id``, ``message_id``, its first ``seq``, ``role`` and ``text``.
 
-    The log is partitioned by conversation and message, so a long conversation is spread over many tasks.
+    A log that is partitioned by conversation is folded in place. Any other is spread by conversation and message.
     An event that is delivered twice applies once, one of a null or unknown kind is ignored, and a null ``seq``
     comes last. The last role given holds. A null role or text is empty, and a null id is an id like any other.
     Texts of any length are kept whole. Other columns are ignored; an empty log gives an empty table.
@@ -102,8 +107,7 @@ def final_messages(events: DataFrame) -> DataFrame:
             *("kind", "role", "text"),
         ).alias("event"),
     )
-    logs = known.repartition("conv_id", "message_id").distinct().groupBy("conv_id", "message_id")
-    logs = logs.agg(F.sort_array(F.collect_list("event")).alias("log"))
+    logs = known.groupBy("conv_id", "message_id").agg(F.sort_array(F.collect_set("event")).alias("log"))
     last_restart = F.array_max(F.transform("log", lambda event, at: F.when(event.kind != "delta", at).otherwise(0)))
     folded = logs.withColumn("live", F.slice("log", last_restart + 1, F.size("log")))
     return folded.where(F.col("live")[0].kind != "delete").select(
@@ -141,9 +145,26 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate(), seqs_pe
     )
 
 
-def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate(), seqs_per_part: int = 1024) -> DataFrame:
-    """From an event log to training text: ``render`` of ``final_messages``."""
-    return render(final_messages(events), template, seqs_per_part)
+def format_chats(
+    events: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    seqs_per_part: int = 1024,
+    events_per_task: int = 4096,
+    then: Callable[[DataFrame], DataFrame] = lambda rendered: rendered,
+) -> DataFrame:
+    """From an event log to training text: ``render`` of ``final_messages``.
+
+    One shuffle by conversation serves both steps, and also ``then``, which may work further on each rendered
+    conversation, as ``chat_digests`` does. Conversations of more than ``events_per_task`` events give the same
+    rows, but are spread by message and then by part, so that no task folds or renders one whole.
+    """
+    log = events.select("conv_id", "seq", "message_id", "kind", "role", "text")
+    short, long = _split_by_size(log, ["conv_id"], events_per_task)
+
+    def formatted(part_of_log: DataFrame) -> DataFrame:
+        return then(render(final_messages(part_of_log), template, seqs_per_part))
+
+    return formatted(short.repartition("conv_id")).unionByName(formatted(long))
 
 
 def chat_digests(rendered: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -171,5 +192,13 @@ def chat_digests(rendered: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
 
 
+def _split_by_size(rows: DataFrame, keys: Sequence[str], most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys``, null or not, occur at ``most`` so often, and the others. Only keys are counted."""
+    counts = rows.groupBy(*keys).count()
+    frequent = broadcast_if_small(materialize(counts.where(F.col("count") > most).select(*keys), "frequent"))
+    same = [rows[key].eqNullSafe(frequent[key]) for key in keys]
+    return rows.join(frequent, same, "left_anti"), rows.join(frequent, same, "left_semi")
+
+
 def _quoted(literal: str) -> str:
     return rf"\Q{literal}\E"

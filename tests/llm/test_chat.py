@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import pytest
 
+from barsmith import distribution
 from barsmith.llm.chat import ChatTemplate, chat_digests, final_messages, format_chats, turn_events
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, plan_of, table, with_clashes
@@ -71,6 +72,26 @@ def test_no_text_can_forge_a_marker_and_every_text_reads_back(spark):
     assert_rows(chat_digests(rendered).drop("formatted_chars"), expected_digests(rows))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_long_conversations_give_the_same_rows_as_short_ones(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", broadcast_rows)
+    lengths = {None: 40, 1: 40, 2: 10, 3: 11, 4: 1}
+    rows = [(conv, turn, "assistant", f"{conv} {turn}") for conv, length in lengths.items() for turn in range(length)]
+    rows += [rows[0], rows[-1], (1, None, None, None), (1, None, None, None)]
+    events = turn_events(table(spark, TURNS, rows))
+    digests = format_chats(events.union(events), seqs_per_part=8, events_per_task=20, then=chat_digests)
+    assert_rows(digests.drop("formatted_chars"), expected_digests(rows))
+
+
+def test_one_shuffle_serves_folding_rendering_and_digesting(spark, tmp_path):
+    rows = [(conv, turn, "user", "hello") for conv in range(5) for turn in range(3)]
+    table(spark, TURNS, rows).write.parquet(str(tmp_path / "turns"))
+    digests = format_chats(turn_events(spark.read.parquet(str(tmp_path / "turns"))), then=chat_digests)
+    assert len(digests.collect()) == 5
+    final_plan = digests._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_log_gives_an_empty_table(spark):
     assert chat_digests(format_chats(table(spark, EVENTS, []))).collect() == []
 
