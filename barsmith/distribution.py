@@ -21,6 +21,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, *configured), *keys)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table of narrow rows has few enough of them to be broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a table of narrow rows for broadcast if it has few of them. A larger one is shuffled as usual."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(rows) else rows

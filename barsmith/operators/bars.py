@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.distribution import spread
+from barsmith.distribution import is_small, spread
 from barsmith.sources.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES
 
 LOOKBACK_MONTHS = 48
@@ -54,11 +54,22 @@ def of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     return rows.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
 
 
+def watched_bars(deliveries: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The ``clean_bars`` of the tickers on a watchlist.
+
+    A list that can be broadcast keeps the other tickers out of the shuffle. A longer one is joined once the
+    deliveries are reduced, when no ticker is hot any more.
+    """
+    if is_small(tickers := watchlist.select("ticker")):
+        return clean_bars(deliveries.join(F.broadcast(tickers), "ticker", "left_semi"))
+    return of_tickers(clean_bars(deliveries), tickers)
+
+
 def scan_bars(
     deliveries: DataFrame, watchlist: DataFrame, as_of: datetime.date, months: int = LOOKBACK_MONTHS
 ) -> DataFrame:
     """Clean bars of the watched tickers in the lookback. The date range is pushed down to the scan."""
-    return of_tickers(clean_bars(deliveries.where(in_lookback(as_of, months))), watchlist)
+    return watched_bars(deliveries.where(in_lookback(as_of, months)), watchlist)
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:
@@ -98,7 +109,7 @@ def due_lookbacks(
     """
     date, start = F.col("date"), F.lit(first_day)
     in_any_lookback = (date > F.add_months(start, -months)) & (date <= F.lit(last_day))
-    watched = of_tickers(clean_bars(deliveries.where(in_any_lookback)), watchlist)
+    watched = watched_bars(deliveries.where(in_any_lookback), watchlist)
     bars = with_stored_close(spread(watched, "ticker"), close_state)
     series = Window.partitionBy("ticker").orderBy("date")
     ever_last = F.coalesce(F.lead(date).over(series) > start, F.lit(True))

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from barsmith import distribution
 from barsmith.operators.bars import due_lookbacks
 from barsmith.operators.features import feature_table
 from barsmith.operators.models import model_inputs
@@ -14,6 +15,7 @@ from barsmith.plans.daily import DailyInputs, forecast_lookbacks
 from barsmith.plans.publishing import log_entries
 from barsmith.queries import bars, daily, datasets, indicators, market, models, storage, trades
 from barsmith.sources.inputs import read_table
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -85,6 +87,16 @@ def test_the_lookback_reaches_the_scan(plan_of):
     assert "GreaterThan(date,2020-12-31), LessThanOrEqual(date,2024-12-31)" in plan_of(bars.scan_bars, "formatted")
 
 
+@pytest.mark.parametrize(("broadcast_rows", "joined_first"), [(distribution.MAX_BROADCAST_ROWS, True), (0, False)])
+def test_only_a_short_watchlist_is_joined_before_the_deliveries_are_reduced(
+    spark, awkward_dir, plan_of, monkeypatch, broadcast_rows, joined_first
+):
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", broadcast_rows)
+    plan = plan_of(bars.scan_bars)
+    assert (plan.index("LeftSemi") > plan.index("partial_max_by")) == joined_first
+    assert_matches_sql(bars.scan_bars(spark, awkward_dir), bars.SCAN_BARS_SQL, awkward_dir)
+
+
 def test_a_small_update_makes_no_read_shuffle_the_stored_bars(plan_of):
     assert shuffles(plan_of(storage.upsert_bars)) == []
 
