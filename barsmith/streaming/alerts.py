@@ -19,7 +19,8 @@ class AlertOutboxStream(StreamingJob):
     """Decide each run and ticker as soon as both its verdicts have arrived, however far apart.
 
     The state is only the verdicts that are ``waiting`` for their other side: each batch stores them anew, and
-    a decided pair leaves. Repeats are stopped by the stored alerts, whichever job queued those.
+    a decided pair leaves. Repeats are stopped by the stored alerts, whichever job queued those, and by the log
+    of the pairs that were ``dismissed`` without an alert, so a repeat never comes to wait again.
     """
 
     name = "alert_outbox"
@@ -30,13 +31,17 @@ class AlertOutboxStream(StreamingJob):
         self.results = Results(spark, folder)
         self.alerts = self.results.alerts
         self.waiting = LogTable(spark, f"{folder}/waiting_verdicts", FORECASTS)
+        self.dismissed = LogTable(spark, f"{folder}/dismissed_pairs", {key: FORECASTS[key] for key in RUN_AND_TICKER})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("side").isin(*SIDES)).select(*FORECASTS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        known = self.waiting.read([batch - 1]).drop("batch").unionByName(rows).dropDuplicates([*RUN_AND_TICKER, "side"])
+        new = rows.join(self.dismissed.read().where(F.col("batch") < batch), list(RUN_AND_TICKER), "left_anti")
+        known = self.waiting.read([batch - 1]).drop("batch").unionByName(new).dropDuplicates([*RUN_AND_TICKER, "side"])
         decided = F.count("*").over(Window.partitionBy(*RUN_AND_TICKER)) == len(SIDES)
         verdicts = materialize(not_yet_alerted(self.results, known).withColumn("decided", decided), "verdicts")
         queue_alerts(self.results, verdicts.where("decided"))
+        pairs = verdicts.where("decided").select(*RUN_AND_TICKER).distinct()
+        self.dismissed.append(not_yet_alerted(self.results, pairs), batch, even_if_empty=False)
         self.waiting.append(verdicts.where("NOT decided"), batch)
