@@ -1,8 +1,8 @@
 """Delete later copies of repeated runs of lines, found with a suffix array. No Python runs on the executors.
 
-A line goes if it lies in a run of consecutive lines that has at least ``min_chars`` characters and also starts
-at an earlier place in the corpus, by ``doc_id`` and then by line. So one long line of boilerplate goes, and so
-does a menu of many short ones, while a lone ``}`` or ``Yes.`` stays. The first copy of every line stays.
+A line goes if it lies in a run of consecutive lines that also starts at an earlier place in the corpus, by
+``doc_id`` and then by line. A run with a letter or digit goes however short or rare it is. One without needs
+``MIN_PUNCTUATION`` characters, so a lone ``}`` between new lines stays. The first copy of every line stays.
 """
 
 from __future__ import annotations
@@ -15,15 +15,17 @@ from barsmith.llm.suffix_array import common_prefixes, place, ranks_per_block, s
 from barsmith.llm.tables import boxed, text_or_empty
 from barsmith.sources.folders import materialize
 
-MIN_CHARS = 40
+MIN_PUNCTUATION = 40
+LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 WHITE_SPACE = " \t\n\v\f\r"
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int | None = None) -> DataFrame:
     """``doc_id``, the cleaned ``text``, and as ``removed_runs`` the maximal runs that it lost, for every row.
 
     A run is ``(first_line, n_lines)``, counted from 0 in the original text. Lines end at ``\\n`` and match
     exactly, by a 128-bit hash. Blank lines are skipped when runs are compared, and go only from inside a run.
+    If ``min_chars`` is given, exactly the repeated runs of at least so many characters go, whatever they hold.
 
     Null and empty texts stay as they are, a text that loses every line becomes empty, and a text of any length
     is read whole. Rows equal in ``doc_id`` and ``text`` are one document and get the same result. Different
@@ -34,14 +36,14 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return cleaned.select("row.doc_id", "text", F.coalesce("runs", F.array()).alias("removed_runs"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int | None = None) -> DataFrame:
     """The rows with all their columns and the ``text`` of ``dedup_lines``, but for those that lost every word."""
     left = _cleaned(docs, min_chars).where(F.col("runs").isNull() | _has_word(F.col("text")))
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, min_chars: int) -> DataFrame:
-    if min_chars < 1:
+def _cleaned(docs: DataFrame, min_chars: int | None) -> DataFrame:
+    if min_chars is not None and min_chars < 1:
         raise ValueError("min_chars must be at least 1")
     # Hashing the few runs spares Spark from sorting the texts.
     rows = boxed(docs, _document()).join(_later_runs(docs, min_chars).hint("shuffle_hash"), "sequence", "left")
@@ -65,7 +67,7 @@ def _without(lines: Column, runs: Column) -> Column:
 
 
 @stored
-def _later_runs(docs: DataFrame, min_chars: int) -> DataFrame:
+def _later_runs(docs: DataFrame, min_chars: int | None) -> DataFrame:
     suffixes = sort_suffixes(_repeated_lines(docs, min_chars))
     runs = suffixes.select("sequence", "position", "line", "rank", F.explode_outer("depths").alias("depth"))
     firsts = _first_copies(runs.where("depth IS NOT NULL"), common_prefixes(suffixes), ranks_per_block(suffixes))
@@ -80,27 +82,34 @@ def _later_runs(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 @stored
-def _repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_chars: int | None) -> DataFrame:
     """The lines that occur twice or more, as symbols. No repeat crosses any other line, so suffixes end there."""
-    lines = materialize(_hashed_lines(docs), "lines")
+    lines = materialize(_hashed_lines(docs, min_chars), "lines")
     repeated = lines.groupBy("hash", "check").agg(F.count("*").alias("copies")).where("copies > 1")
     repeated = repeated.withColumn("block", F.pmod("hash", F.lit(block_count(docs.sparkSession))))
     line_ids = with_sum_before(materialize(repeated, "repeated"), "symbol", F.col("copies"), ["hash", "check"])
 
     gaps_before = F.col("position") - F.row_number().over(Window.partitionBy("sequence").orderBy("position"))
     symbols = lines.join(line_ids, ["hash", "check"]).withColumn("stretch", gaps_before)
-    described = _with_depths(symbols, min_chars)
+    described = _with_depths(symbols, min_chars or MIN_PUNCTUATION)
     return described.select("sequence", "position", "line", "symbol", "copies", "length", "depths")
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
+def _counted_chars(line: Column, min_chars: int | None) -> Column:
+    """What a line adds to the length of a run. Without ``min_chars``, a letter or digit makes any run long enough."""
+    if min_chars is None:
+        return F.when(line.rlike(LETTER_OR_DIGIT), MIN_PUNCTUATION).otherwise(F.length(line))
+    return F.length(line)
+
+
+def _hashed_lines(docs: DataFrame, min_chars: int | None) -> DataFrame:
     """Each document's non-blank lines once, with their ``line`` in the text and ``position`` among themselves."""
     keyed = docs.select(_document(), F.split(text_or_empty(), "\n").alias("lines"))
     lines = keyed.select("sequence", F.posexplode("lines").alias("line", "content"))
     hashed = lines.where(_has_word(F.col("content"))).select(
         "sequence",
         "line",
-        F.length("content").alias("chars"),
+        _counted_chars(F.col("content"), min_chars).alias("chars"),
         F.xxhash64("content").alias("hash"),
         F.xxhash64(F.lit(1), "content").alias("check"),
     )

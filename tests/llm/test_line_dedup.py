@@ -58,6 +58,29 @@ def test_exactly_the_lines_of_long_enough_earlier_runs_go(spark):
     assert "Python" not in plan_of(found) and "Arrow" not in plan_of(found)
 
 
+def test_a_short_footer_stays_only_in_the_first_of_many_documents(spark):
+    # The pages and their footer are made up for the test.
+    footer, bodies = "All rights reserved.", [f"page {number}" for number in range(60)]
+    found = dedup_lines(documents(spark, enumerate(f"{body}\n{footer}" for body in bodies)))
+    expected = [(f"{bodies[0]}\n{footer}", []), *((body, [(1, 1)]) for body in bodies[1:])]
+    assert [(row.text, row.removed_runs) for row in sorted(found.collect())] == expected
+
+
+def test_the_only_repeats_that_stay_are_short_runs_of_bare_punctuation(spark):
+    ruler = "-" * 20
+    first = f"{{\nx\n}}\nはい\n7\n{ruler}\n{ruler}"
+    texts = [
+        (first, first),
+        ("{\nnew\n}", "{\nnew\n}"),
+        ("one\n{\nx\n}", "one"),
+        ("はい\ntwo\n7\ntwo", "two"),
+        (f"three\n{ruler}", f"three\n{ruler}"),
+        (f"four\n{ruler}\n{ruler}", "four"),
+    ]
+    found = drop_repeated_lines(documents(spark, enumerate(text for text, _ in texts)))
+    assert_rows(found.select("doc_id", "text"), list(enumerate(left for _, left in texts)))
+
+
 def test_odd_rows_keep_their_columns_and_emptied_ones_go(spark):
     chance = random.Random(3)
     shared, long_line = prose(chance, 60), prose(chance, 30_000)
