@@ -1,14 +1,14 @@
 """The in-task arithmetic of gradient-boosted trees with logistic loss.
 
 The method is second-order boosting on quantile histograms (Chen and Guestrin, KDD 2016). One series
-is too small to keep NumPy busy, so the trees of many series grow side by side in shared arrays. All
-sums are exact and random draws depend only on a row's position, so a model is the same whichever
-series it was grown with.
+is too small to keep NumPy busy, so the trees of many series grow side by side in shared arrays. No
+sum mixes two series and random draws depend only on a row's position, so a model is the same
+whichever series it was grown with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +18,6 @@ MAX_BINS = 256
 L2_PENALTY = 1.0
 MIN_GAIN = 1e-6
 LEAF = -1
-# So many nodes' candidate splits fit in a core's cache.
-NODES_AT_ONCE = 8
-# A gradient and a hessian travel as the high and the low half of one integer, so that a single pass sums both.
-HALF_BITS = 32
 
 # A model is an array of these nodes: tree after tree, each in breadth-first order. A row goes right
 # where its feature exceeds the threshold, and the value of the leaf it reaches adds to its log-odds.
@@ -85,8 +81,10 @@ def fit(samples: Sequence[Sample], staged: bool = False) -> list[tuple[np.ndarra
         bag = np.flatnonzero(random.random(max(sizes)).take(position) < bag_chance)
         chance, weight = probability(log_odds.take(bag)), weights.take(bag)
         gradients, hessians = weight * (chance - labels.take(bag)), weight * chance * (1 - chance)
-        slopes, units = _packed(gradients, hessians, owner.take(bag), len(samples))
-        grown, step = _grow_trees(bins, owner, bag, slopes, units, columns, params, n_bins)
+        if not np.isfinite(gradients).all():
+            raise ValueError("the gradients are not finite")
+        # Gradient and hessian travel as one complex number, so that a single pass sums both.
+        grown, step = _grow_trees(bins, owner, bag, gradients + 1j * hessians, columns, params, n_bins)
         levels += grown
         log_odds += step
         stages[tree if staged else 0] = log_odds
@@ -134,54 +132,24 @@ def best_splits(sums: np.ndarray, totals: np.ndarray, min_weight: np.ndarray) ->
     ``sums`` holds the slopes up to each bin, by node, column and bin.
     """
     left = sums.reshape(len(totals), -1)
-    best, allowed = _best_cells(left.real.copy(), left.imag.copy(), totals, min_weight, np.full(len(left), L2_PENALTY))
-    gain = _gains(left[np.arange(len(left)), best], totals)
-    chosen = np.flatnonzero(allowed & (gain > MIN_GAIN))
-    return chosen, *np.divmod(best[chosen], sums.shape[-1]), gain[chosen]
-
-
-def _gains(left: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The loss reduction of parting the ``left`` sums from the ``totals``."""
-    one, other, whole = (sums.real**2 / (sums.imag + L2_PENALTY) for sums in (left, totals - left, totals))
-    return one + other - whole
-
-
-def _best_cells(
-    gradients: np.ndarray, hessians: np.ndarray, totals: np.ndarray, min_weight: np.ndarray, penalty: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which of each node's left sums has the greatest gain, and whether that split is allowed. They are used up.
-
-    With the penalised hessians ``a`` and ``b`` of the two sides, the gain rises with
-    ``(left gradient - total gradient * a / (a + b)) ** 2 / (a * b)``, and a side is too light if ``a * b`` is small.
-    """
-    both, lightest = totals.imag + 2 * penalty, min_weight + penalty
-    hessians += penalty[:, None]
-    product = hessians * (totals.real / both)[:, None]
-    gradients -= product
-    np.subtract(both[:, None], hessians, out=product)
-    product *= hessians
-    scores, least = np.square(gradients, out=gradients), (lightest * np.maximum(both - lightest, lightest))[:, None]
-    scores *= product >= least
-    scores /= np.maximum(product, least, out=product)
+    # An empty bin only repeats the split before it.
+    filled = np.ones(sums.shape, bool)
+    filled[..., 1:] = sums[..., 1:] != sums[..., :-1]
+    cells = np.flatnonzero(filled)
+    node = cells // left.shape[1]
+    one = left.take(cells)
+    other = totals.take(node) - one
+    scores = np.zeros(left.shape)
+    scores.put(cells, (_score(one) + _score(other)) * (np.minimum(one.imag, other.imag) >= min_weight.take(node)))
     best = scores.argmax(axis=1)
-    return best, scores[np.arange(len(best)), best] > 0
-
-
-def _packed(
-    gradients: np.ndarray, hessians: np.ndarray, owner: np.ndarray, n_series: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows' slopes in fixed point, and each series' unit: a power of two in which all its sums fit their half."""
-    bounds = np.bincount(owner, np.maximum(np.abs(gradients), hessians), n_series) + L2_PENALTY
-    if not np.isfinite(bounds).all():
-        raise ValueError("the gradients are not finite")
-    units = np.ldexp(1.0, np.frexp(bounds)[1] - (HALF_BITS - 2))
-    high, low = (np.rint(values / units.take(owner)).astype(np.int64) for values in (gradients, hessians))
-    return (high << HALF_BITS) + low, units
+    gain = scores[np.arange(len(best)), best] - _score(totals)
+    chosen = np.flatnonzero(gain > MIN_GAIN)
+    return chosen, *np.divmod(best[chosen], sums.shape[-1]), gain[chosen]
 
 
-def _unpacked(slopes: np.ndarray) -> np.ndarray:
-    """Packed sums as gradient (real part) and hessian (imaginary part), still in their units."""
-    return (slopes >> HALF_BITS) + 1j * slopes.astype(np.int32)
+def _score(sums: np.ndarray) -> np.ndarray:
+    """The loss reduction of giving rows with these summed slopes a leaf of their own."""
+    return sums.real**2 / (sums.imag + L2_PENALTY)
 
 
 def _bin_edges(features: np.ndarray, n_bins: int) -> np.ndarray:
@@ -196,42 +164,34 @@ def _grow_trees(
     owner: np.ndarray,
     bag: np.ndarray,
     slopes: np.ndarray,
-    units: np.ndarray,
     columns: np.ndarray,
     params: TreeParams,
     n_bins: int,
 ) -> tuple[list[tuple], np.ndarray]:
     """Grow one tree per series, level by level. Returns the levels' nodes and every row's leaf value.
 
-    ``params`` and ``units`` hold one array entry per series. ``series`` names the owner of each node of the
-    current level, which are numbered from ``first``, and ``at`` is the number of the node each row is in.
+    ``params`` holds one array entry per series. ``series`` names the owner of each node of the current
+    level, which are numbered from ``first``, and ``at`` is the number of the node each row is in.
     """
     cells = bins.take(bag, axis=0).take(columns, axis=1) + np.arange(len(columns)) * n_bins
-    series, sums = np.arange(len(units)), np.zeros(len(units), np.int64)
-    np.add.at(sums, owner.take(bag), slopes)
+    series, totals = np.arange(owner[-1] + 1), np.zeros(owner[-1] + 1, complex)
+    np.add.at(totals, owner.take(bag), slopes)
     row_starts = np.arange(0, bins.size, bins.shape[1])
     at, first, levels = owner, 0, []
     while len(series):
-        depth, unit, min_weight = len(levels), units[series], params.min_child_weight[series]
+        depth, min_weight = len(levels), params.min_child_weight[series]
         feature, cut, gain = np.full(len(series), LEAF), np.zeros(len(series), np.uint8), np.zeros(len(series))
-        totals = _unpacked(sums) * unit
         value = leaf_values(totals, params.learning_rate[series])
         levels.append((series, np.full(len(series), depth), feature, cut, gain, value))
-        may_split = (totals.imag >= 2 * min_weight) & (depth < params.max_depth[series])
-        if not may_split.any():
+        candidates = np.flatnonzero((totals.imag >= 2 * min_weight) & (depth < params.max_depth[series]))
+        if not len(candidates):
             break
-        best, left = np.zeros(len(series), int), np.zeros(len(series), np.int64)
-        in_units = _unpacked(sums).astype(np.complex64), *np.float32([min_weight / unit, L2_PENALTY / unit])
-        for nodes, rows in _rows_by_node(at.take(bag), first, may_split):
-            running = _cumulative_histograms(cells, slopes, rows, n_bins)
-            halves = (running >> HALF_BITS, running)
-            gradients, hessians = (half.astype(np.int32).astype(np.float32) for half in halves)
-            best[nodes], allowed = _best_cells(gradients, hessians, *(values[nodes] for values in in_units))
-            left[nodes] = running[np.arange(len(nodes)), best[nodes]] * allowed
-        improvement = _gains(_unpacked(left) * unit, totals)
-        parents = np.flatnonzero(improvement > MIN_GAIN)
-        column, cut[parents] = np.divmod(best[parents], n_bins)
-        feature[parents], gain[parents] = columns[column], improvement[parents]
+        slot = np.full(first + len(series), -1)
+        slot[first + candidates] = np.arange(len(candidates))
+        sums = _cumulative_histograms(cells, slot.take(at.take(bag)), slopes, len(candidates), n_bins)
+        chosen, column, edge, improvement = best_splits(sums, totals[candidates], min_weight[candidates])
+        parents, left = candidates[chosen], sums[chosen, column, edge]
+        feature[parents], cut[parents], gain[parents] = columns[column], edge, improvement
 
         # Rows in a leaf stay there: it leads to itself, and no bin lies beyond its cut.
         split_ids, first = first + parents, first + len(series)
@@ -239,28 +199,16 @@ def _grow_trees(
         target[split_ids] = first + 2 * np.arange(len(parents))
         tested[split_ids], last_left[split_ids] = feature[parents], cut[parents]
         at = target.take(at) + (bins.take(row_starts + tested.take(at)) > last_left.take(at))
-        sums, series = np.column_stack([left, sums - left])[parents].ravel(), series[parents].repeat(2)
+        totals, series = np.column_stack([left, totals[parents] - left]).ravel(), series[parents].repeat(2)
     return levels, np.concatenate([level[-1] for level in levels]).take(at)
 
 
-def _rows_by_node(at: np.ndarray, first: int, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """The ``wanted`` nodes of a level, ``NODES_AT_ONCE`` at a time, with the rows that are in each."""
-    order = np.argsort(at.astype(np.min_scalar_type(first + len(wanted))), kind="stable")
-    nodes, sizes = np.flatnonzero(wanted), np.bincount(at, minlength=first + len(wanted))
-    spans = zip(sizes[first + nodes].tolist(), sizes.cumsum()[first + nodes].tolist())
-    rows = [order[end - size : end] for size, end in spans]
-    for start in range(0, len(nodes), NODES_AT_ONCE):
-        yield nodes[start : start + NODES_AT_ONCE], rows[start : start + NODES_AT_ONCE]
-
-
 def _cumulative_histograms(
-    cells: np.ndarray, slopes: np.ndarray, rows_by_node: Sequence[np.ndarray], n_bins: int
+    cells: np.ndarray, node: np.ndarray, slopes: np.ndarray, nodes: int, n_bins: int
 ) -> np.ndarray:
-    """Per node and cell, the summed slopes of its rows up to that bin. ``cells`` numbers each row's column and bin."""
-    width = cells.shape[1]
-    sums = np.zeros((len(rows_by_node), width * n_bins), np.int64)
-    for own, rows in zip(sums, rows_by_node):
-        np.add.at(own, cells.take(rows, axis=0).ravel(), slopes.take(rows).repeat(width))
-    by_column = sums.reshape(-1, n_bins)
-    by_column.cumsum(axis=1, out=by_column)
-    return sums
+    """Per node, column and bin, the summed slopes of its rows up to that bin. Rows whose ``node`` is -1 are in none."""
+    rows, width = np.flatnonzero(node >= 0), cells.shape[1]
+    sums = np.zeros((nodes, width, n_bins), complex)
+    places = cells.take(rows, axis=0) + node.take(rows)[:, None] * (width * n_bins)
+    np.add.at(sums.reshape(-1), places.ravel(), slopes.take(rows).repeat(width))
+    return sums.cumsum(axis=2, out=sums)
