@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -45,20 +45,24 @@ class Forest:
         """The smallest forest that finds a pair of that similarity with probability ``recall``, even at full depth.
 
         The depth lets documents that share half their shingles part into leaves. Half of the allowed misses
-        go to the trees, and half to the comparison of signatures.
+        go to the trees, and half to the comparison of signatures. All trees split by tokens of the same signature,
+        so they are independent only for a given agreement, and their misses are averaged over those that pass.
         """
         allowed, similarity = (1 - recall) / 2, min(similarity, 0.95)
         tokens = max(1, int(math.log(1 / BRANCHES, similarity)))
         depth = max(1, math.ceil(math.log2(max(n_docs / leaf_size, 1)) / tokens))
+        chances = [
+            math.comb(SIGNATURE_TOKENS, equal) * similarity**equal * (1 - similarity) ** (SIGNATURE_TOKENS - equal)
+            for equal in range(SIGNATURE_TOKENS + 1)
+        ]
+        min_agreement = sum(missed <= allowed for missed in accumulate(chances))
+        agreement = np.arange(min_agreement, SIGNATURE_TOKENS + 1) / SIGNATURE_TOKENS
         together = 1.0
         for _ in range(depth):
-            together = 1 - (1 - similarity**tokens * together) ** BRANCHES
-        trees = math.ceil(math.log(allowed, 1 - similarity * together))
-        chances = (
-            math.comb(SIGNATURE_TOKENS, equal) * similarity**equal * (1 - similarity) ** (SIGNATURE_TOKENS - equal)
-            for equal in range(SIGNATURE_TOKENS)
-        )
-        return cls(trees, depth, tokens, leaf_size, sum(missed <= allowed for missed in accumulate(chances)))
+            together = 1 - (1 - agreement**tokens * together) ** BRANCHES
+        parted = 1 - similarity * together
+        trees = next(trees for trees in count(1) if np.dot(chances[min_agreement:], parted**trees) <= allowed)
+        return cls(trees, depth, tokens, leaf_size, min_agreement)
 
 
 @stored
@@ -71,7 +75,7 @@ def candidate_links(sketches: DataFrame, forest: Forest) -> DataFrame:
     roots = _in_shared_nodes(members, forest).join(sketches.select("doc_id", "signature"), "doc_id")
     levels, links = [materialize(roots, "roots")], []
     while len(levels) <= forest.depth and not (large := levels[-1].where("NOT is_leaf")).isEmpty():
-        to_pivots, remaining = _absorb_near_copies(large, forest)
+        to_pivots, remaining = _absorb_near_copies(large, forest, len(levels))
         links.append(to_pivots)
         children = materialize(_children(remaining, forest), "children")
         levels.append(materialize(_in_shared_nodes(children, forest), "nodes"))
@@ -92,17 +96,18 @@ def _in_shared_nodes(members: DataFrame, forest: Forest) -> DataFrame:
     return members.join(materialize(shared, "shared"), "node")
 
 
-def _absorb_near_copies(members: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+def _absorb_near_copies(members: DataFrame, forest: Forest, level: int) -> tuple[DataFrame, DataFrame]:
     """The links to the pivots of dense nodes, and the members that go on down the tree.
 
     A node is dense if two random members are near: within two standard deviations of passing the comparison in a
     leaf, so that chance would connect such members anyway. One of the two is its pivot, and the members near it
     leave the tree. No pair is lost, because whatever could pass with one of them is, by the triangle inequality,
-    close enough to be linked to the pivot too.
+    close enough to be linked to the pivot too. All nodes of a level draw alike, so that a group of near copies gets
+    the same few pivots, and so the same links, however many trees there are.
     """
     passes = SIGNATURE_TOKENS - forest.min_agreement
     near = passes + math.isqrt(SIGNATURE_TOKENS)
-    draw = F.xxhash64("node", "doc_id")
+    draw = F.xxhash64(F.lit(level), "doc_id")
     drawn = members.groupBy("node").agg(
         F.min_by(F.struct("doc_id", "signature"), draw).alias("pivot"), F.max_by("signature", draw).alias("other")
     )

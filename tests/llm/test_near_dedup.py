@@ -97,3 +97,18 @@ def test_the_forest_grows_with_the_corpus_and_the_recall():
     small, large, surer = (Forest.for_recall(0.85, recall, n_docs, 64) for recall, n_docs in cases)
     assert large.depth > small.depth and large.trees > small.trees < surer.trees
     assert surer.min_agreement < small.min_agreement < 0.85 * 128
+
+
+@pytest.mark.parametrize("n_docs", [200_000, 12_000_000])
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_the_recall_holds_although_all_trees_share_one_signature(similarity, n_docs):
+    forest = Forest.for_recall(similarity, 0.9999, n_docs, 64)
+    chances, found = [1.0], 0.0
+    for _ in range(128):
+        chances = np.convolve(chances, [1 - similarity, similarity])
+    for equal in range(forest.min_agreement, 129):
+        same_child, lost = (equal / 128) ** forest.tokens_per_split, 0.0
+        for _ in range(forest.depth):
+            lost = (1 - same_child + same_child * lost) ** 2
+        found += chances[equal] * (1 - (1 - similarity + similarity * lost) ** forest.trees)
+    assert found >= 0.9999
