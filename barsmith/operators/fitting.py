@@ -43,6 +43,7 @@ OUTPUT_TYPES = {
 # Limits on the rows times trees, and the series, that are grown together. They hold a task to about 200 MB.
 CELLS_PER_GROUP, SERIES_PER_GROUP = 10_000_000, 64
 MIN_PROBABILITY = 1e-15
+SCRATCH_BYTES = 30 * 2**20
 
 DATA_ERRORS = (ArithmeticError, LookupError, TypeError, ValueError)
 Failures = list[str | None]
@@ -102,6 +103,8 @@ def _matrix(rows: pa.ListScalar) -> np.ndarray:
 
 def _fit_batches(batches: Iterator[pa.RecordBatch], added: pa.Schema, params: TreeParams) -> Iterator[pa.RecordBatch]:
     staged = not {"staged_test_probabilities", "losses"}.isdisjoint(added.names)
+    # Once glibc has freed a block this large it reuses smaller ones, instead of mapping fresh pages for every array.
+    np.empty(SCRATCH_BYTES, np.uint8)
     for batch in batches:
         stages = batch["stages"].to_pylist() if "stages" in batch.schema.names else [()] * len(batch)
         results = {name: [None] * len(batch) for name in added.names}
