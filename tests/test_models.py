@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from barsmith.functions.boosting import LEAF, TreeParams
 from barsmith.functions.scores import SPLIT_SCORES
-from barsmith.operators import models
+from barsmith.operators import models, pooled
 from barsmith.operators.datasets import HAS_ALL_FEATURES, trainable
 from barsmith.operators.features import FEATURES, LABELS
 from barsmith.operators.fitting import apply_models, fit_models
@@ -224,6 +226,16 @@ def test_pooled_trees_obey_the_learning_rate_and_draw_their_features_per_tree(sp
     assert max(map(len, used)) == 2 < len(set.union(*used))
 
 
+def test_a_pooled_fit_stores_its_rows_once_and_needs_no_cache_to_survive(spark, awkward_dir, monkeypatch):
+    rows, params = materialize(feature_table(spark, awkward_dir).dropna(), "features"), TreeParams(10, max_depth=1)
+    with patch.object(RDD, "saveAsPickleFile", autospec=True, side_effect=RDD.saveAsPickleFile) as save:
+        cached = fit_pooled(rows, params)
+    assert save.call_count == 1
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
+    monkeypatch.setattr(pooled, "TREES_PER_LINEAGE", pooled.TREES_PER_UPDATE)
+    assert all(map(np.array_equal, fit_pooled(rows, params), cached))
+
+
 def test_series_without_a_model_are_logged_once_with_their_cause(spark, awkward_dir, tmp_path):
     bad_day = F.expr("ticker = 'WALK' AND day(date) = 15")
     broken = {name: F.when(bad_day, value).otherwise(F.col(name)) for name, value in (("rsi", NAN), ("atr", -math.inf))}
