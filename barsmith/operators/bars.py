@@ -135,7 +135,7 @@ def watchlist_status(watchlist: DataFrame, latest: DataFrame, close_state: DataF
 
 def quality_report(deliveries: DataFrame) -> DataFrame:
     """Account for each ticker's deliveries as repeats, superseded versions, incomplete or usable bars."""
-    versions = deliveries.groupBy(*BAR_KEY, "fetched_at").agg(
+    versions = split_if_large(deliveries, *BAR_KEY).groupBy(*BAR_KEY, "fetched_at").agg(
         F.count("*").alias("copies"), F.bool_and(is_complete()).alias("complete")
     )
     days = versions.groupBy(*BAR_KEY).agg(
