@@ -4,7 +4,8 @@ The method is from Christiani, Pagh and Sivertsen, "Scalable and Robust Set Simi
 root splits the corpus by one minwise token. A node that is still large picks two random sets of tokens and
 splits by each, sized so that a similar pair expects to stay together in at least one child. A small node
 compares all its sketches. Near copies would never part, so in a node that mostly holds such, those close to one
-member are linked to it and leave the tree.
+member are linked to it and leave the tree. Similar documents meet in most roots, so one that is alone in too many
+enters no tree. That keeps a common passage from sending every document that holds it down all branches.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.distribution import broadcast_if_small
@@ -39,6 +40,7 @@ class Forest:
     tokens_per_split: int
     leaf_size: int
     min_agreement: int
+    min_shared_roots: int = 0
 
     @classmethod
     def for_recall(cls, similarity: float, recall: float, n_docs: int, leaf_size: int) -> Forest:
@@ -47,14 +49,12 @@ class Forest:
         The depth lets documents that share half their shingles part into leaves. Half of the allowed misses
         go to the trees, and half to the comparison of signatures. All trees split by tokens of the same signature,
         so they are independent only for a given agreement, and their misses are averaged over those that pass.
+        What both leave unused of the allowed misses bounds the chance that the pair has under ``min_shared_roots``.
         """
         allowed, similarity = (1 - recall) / 2, min(similarity, 0.95)
         tokens = max(1, int(math.log(1 / BRANCHES, similarity)))
         depth = max(1, math.ceil(math.log2(max(n_docs / leaf_size, 1)) / tokens))
-        chances = [
-            math.comb(SIGNATURE_TOKENS, equal) * similarity**equal * (1 - similarity) ** (SIGNATURE_TOKENS - equal)
-            for equal in range(SIGNATURE_TOKENS + 1)
-        ]
+        chances = _agreement_chances(SIGNATURE_TOKENS, similarity)
         min_agreement = sum(missed <= allowed for missed in accumulate(chances))
         agreement = np.arange(min_agreement, SIGNATURE_TOKENS + 1) / SIGNATURE_TOKENS
         together = 1.0
@@ -62,7 +62,17 @@ class Forest:
             together = 1 - (1 - agreement**tokens * together) ** BRANCHES
         parted = 1 - similarity * together
         trees = next(trees for trees in count(1) if np.dot(chances[min_agreement:], parted**trees) <= allowed)
-        return cls(trees, depth, tokens, leaf_size, min_agreement)
+        unused = 2 * allowed - sum(chances[:min_agreement]) - np.dot(chances[min_agreement:], parted**trees)
+        min_shared_roots = sum(missed <= float(unused) for missed in accumulate(_agreement_chances(trees, similarity)))
+        return cls(trees, depth, tokens, leaf_size, min_agreement, min_shared_roots)
+
+
+def _agreement_chances(tokens: int, similarity: float) -> list[float]:
+    """The chances that a pair of that similarity agrees in none, one, and so on up to all of so many tokens."""
+    chances = np.ones(1)
+    for _ in range(tokens):
+        chances = np.convolve(chances, [1 - similarity, similarity])
+    return chances.tolist()
 
 
 @stored
@@ -72,7 +82,9 @@ def candidate_links(sketches: DataFrame, forest: Forest) -> DataFrame:
     ``sketches`` has ``doc_id``, one token per tree in ``roots``, and a ``signature`` of further tokens.
     """
     members = sketches.select("doc_id", F.explode("roots").alias("node"))
-    roots = _in_shared_nodes(members, forest).join(sketches.select("doc_id", "signature"), "doc_id")
+    counted = _in_shared_nodes(members, forest).withColumn("shared", F.count("*").over(Window.partitionBy("doc_id")))
+    entering = counted.where(F.col("shared") >= forest.min_shared_roots).drop("shared")
+    roots = entering.join(sketches.select("doc_id", "signature"), "doc_id")
     levels, links = [materialize(roots, "roots")], []
     while len(levels) <= forest.depth and not (large := levels[-1].where("NOT is_leaf")).isEmpty():
         to_pivots, remaining = _absorb_near_copies(large, forest, len(levels))

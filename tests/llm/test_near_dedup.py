@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import combinations
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barsmith.llm import queries
+from barsmith.llm import chosen_path, queries
 from barsmith.llm.chosen_path import Forest
 from barsmith.llm.components import connected_components
 from barsmith.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -112,3 +113,37 @@ def test_the_recall_holds_although_all_trees_share_one_signature(similarity, n_d
             lost = (1 - same_child + same_child * lost) ** 2
         found += chances[equal] * (1 - (1 - similarity + similarity * lost) ** forest.trees)
     assert found >= 0.9999
+
+
+@pytest.mark.parametrize("n_docs", [100, 200_000, 12_000_000])
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_the_recall_also_covers_pairs_that_share_too_few_roots(similarity, n_docs):
+    def chance(equal, tokens):
+        return math.comb(tokens, equal) * similarity**equal * (1 - similarity) ** (tokens - equal)
+
+    forest = Forest.for_recall(similarity, 0.9999, n_docs, 64)
+    missed = sum(chance(equal, forest.trees) for equal in range(forest.min_shared_roots))
+    for equal in range(129):
+        same_child, lost = (equal / 128) ** forest.tokens_per_split, 0.0
+        for _ in range(forest.depth):
+            lost = (1 - same_child + same_child * lost) ** 2
+        parted = (1 - similarity + similarity * lost) ** forest.trees
+        missed += chance(equal, 128) * (parted if equal >= forest.min_agreement else 1)
+    assert missed <= 0.0001
+
+
+@pytest.mark.parametrize("percent", [85, 80])
+def test_a_common_passage_sends_few_documents_down_the_trees(spark, monkeypatch, percent):
+    chance, children, branched = random.Random(5), chosen_path._children, []
+    passage, forest = prose(chance, 30), Forest.for_recall(percent / 100, 0.9999, 3000, 4)
+
+    def counted(members, forest):
+        branched.append(members.count())
+        return children(members, forest)
+
+    monkeypatch.setattr(chosen_path, "_children", counted)
+    monkeypatch.setattr(Forest, "for_recall", lambda *_: forest)
+    texts = [f"{passage} {prose(chance, 120)}" for _ in range(300)]
+    rows = list(enumerate([*texts, *(edited(chance, text, 2) for text in texts[:5])]))
+    assert_rows(near_duplicates(documents(spark, rows), percent / 100), brute_force(rows, percent))
+    assert sum(branched) < len(rows)
