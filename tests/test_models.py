@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from unittest.mock import patch
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from barsmith.functions.boosting import LEAF, TreeParams
+from barsmith.functions.boosting import LEAF, Sample, TreeParams, fit
 from barsmith.functions.scores import SPLIT_SCORES
 from barsmith.operators import models, pooled
 from barsmith.operators.datasets import HAS_ALL_FEATURES, trainable
@@ -236,6 +237,22 @@ def test_a_pooled_fit_stores_its_rows_once_and_needs_no_cache_to_survive(spark,
     assert all(map(np.array_equal, fit_pooled(rows, params), cached))
 
 
+def test_a_pooled_fit_stores_only_the_bins_labels_and_draw_of_a_row(spark):
+    rows = spark.range(20_000).selectExpr("'A' AS ticker", "id AS date", *(f"id % 2 AS {name}" for name in LABELS))
+    edges = np.tile([[0.5], [np.inf]], len(FEATURES))
+    blocks = pooled._blocks(rows.withColumns(dict.fromkeys(FEATURES, F.rand(1))), 20_000, edges, LABELS).collect()
+    assert len(pickle.dumps(blocks)) / 20_000 == pytest.approx(len(FEATURES) + len(LABELS) + 8, abs=1)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 14])
+def test_binned_rows_reach_the_leaves_that_a_stored_model_gives_them(depth):
+    random = np.random.default_rng(depth)
+    bins, labels = random.integers(256, size=(3000, 6), dtype=np.uint8), random.integers(2, size=3000)
+    ((nodes, log_odds),) = fit([Sample(bins, labels, 3000, params=TreeParams(3, depth, min_child_weight=0.0))])
+    trees = np.split(nodes, np.flatnonzero(nodes["depth"] == 0)[1:])
+    assert np.array_equal(pooled._log_odds(trees, bins.T), log_odds[-1])
+
+
 def test_series_without_a_model_are_logged_once_with_their_cause(spark, awkward_dir, tmp_path):
     bad_day = F.expr("ticker = 'WALK' AND day(date) = 15")
     broken = {name: F.when(bad_day, value).otherwise(F.col(name)) for name, value in (("rsi", NAN), ("atr", -math.inf))}
