@@ -13,7 +13,7 @@ from barsmith.operators import fitting
 
 @pytest.mark.parametrize(
     ("rows", "staged", "expected"),
-    [(100, False, [256, 44]), (1000, False, [100] * 3), (1000, True, [50] * 6)],
+    [(100, False, [256, 44]), (1000, False, [100] * 3), (1000, True, [50] * 6), (1000, [100, 200], [100] * 3)],
 )
 def test_as_many_series_grow_side_by_side_as_their_size_allows(rows, staged, expected):
     samples = [Sample(np.ones((rows, 1)), np.arange(rows) % 2, rows)] * 300
