@@ -7,7 +7,8 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from barsmith.functions.boosting import Sample
+from barsmith.functions import boosting
+from barsmith.functions.boosting import Sample, TreeParams
 from barsmith.operators import fitting
 
 
@@ -20,3 +21,16 @@ def test_as_many_series_grow_side_by_side_as_their_size_allows(rows, staged, exp
     with patch.object(fitting, "fit", side_effect=lambda group, _: group) as fit:
         fitted = list(fitting._fit_samples(enumerate(samples), staged, [None] * len(samples)))
     assert [len(call.args[0]) for call in fit.call_args_list] == expected and len(fitted) == len(samples)
+
+
+def test_a_model_serves_the_lower_depth_limits_of_its_own_series_that_it_stays_within():
+    features = np.random.default_rng(1).integers(2, size=(400, 2)).astype(float)
+    settings = [TreeParams(5, depth, colsample_bytree=1.0) for depth in (2, 7, 1, 5)]
+    labellings = features.all(axis=1).astype(int), features[:, 0].astype(int)
+    samples = [Sample(features, labels, 300, params=params) for labels in labellings for params in settings]
+    families = fitting._families(enumerate(samples), [0] * 4 + [1] * 4)
+    with patch.object(fitting, "fit", wraps=boosting.fit) as fit:
+        fitted = {row: model for row, _, model in fitting._fit_families(families, False, [None] * len(samples))}
+    assert [[sample.params.max_depth for sample in call.args[0]] for call in fit.call_args_list] == [[7, 7], [1]]
+    for row, (nodes, log_odds) in enumerate(boosting.fit(samples)):
+        assert np.array_equal(fitted[row][0], nodes) and np.array_equal(fitted[row][1], log_odds)
