@@ -5,6 +5,7 @@ from __future__ import annotations
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barsmith.functions import boosting
@@ -34,3 +35,16 @@ def test_a_model_serves_the_lower_depth_limits_of_its_own_series_that_it_stays_w
     assert [[sample.params.max_depth for sample in call.args[0]] for call in fit.call_args_list] == [[7, 7], [1]]
     for row, (nodes, log_odds) in enumerate(boosting.fit(samples)):
         assert np.array_equal(fitted[row][0], nodes) and np.array_equal(fitted[row][1], log_odds)
+
+
+def test_loss_curves_are_exact_without_keeping_the_log_odds_of_every_tree():
+    features, params = np.random.default_rng(2).normal(size=(100, 3)), TreeParams(20)
+    labels = (features[:, 0] > features[:, 1]).astype(int)
+    series = {"features": features.tolist(), "labels": labels, "train_rows": 80, "class_weight": 1.0}
+    added = pa.schema({"losses": pa.struct(dict.fromkeys(("train", "test"), pa.list_(pa.float64())))})
+    with patch.object(fitting, "fit", wraps=boosting.fit) as fit:
+        (result,) = fitting._fit_batches([pa.RecordBatch.from_pylist([series])], ["train_rows"], added, params, False)
+    assert not fit.call_args.args[1]
+    ((_, log_odds),) = boosting.fit([Sample(features, labels, 80, params=params)], staged=True)
+    train, test = np.hsplit(-np.log(boosting.probability(log_odds * (2 * labels - 1))), [80])
+    assert result["losses"].to_pylist() == [{"train": train.mean(axis=1).tolist(), "test": test.mean(axis=1).tolist()}]
