@@ -24,6 +24,14 @@ def test_as_many_series_grow_side_by_side_as_their_size_allows(rows, staged, exp
     assert [len(call.args[0]) for call in fit.call_args_list] == expected and len(fitted) == len(samples)
 
 
+@pytest.mark.parametrize(("staged", "expected"), [([100, 200, 500], [80] * 2), (True, [20] * 8)])
+def test_long_fits_grow_in_small_groups_only_if_every_stage_is_kept(staged, expected):
+    samples = [Sample(np.ones((1000, 1)), np.arange(1000) % 2, 1000, params=TreeParams(500))] * 160
+    with patch.object(fitting, "fit", side_effect=lambda group, _: group) as fit:
+        fitted = list(fitting._fit_samples(enumerate(samples), staged, [None] * len(samples)))
+    assert [len(call.args[0]) for call in fit.call_args_list] == expected and len(fitted) == len(samples)
+
+
 def test_a_model_serves_the_lower_depth_limits_of_its_own_series_that_it_stays_within():
     features = np.random.default_rng(1).integers(2, size=(400, 2)).astype(float)
     settings = [TreeParams(5, depth, colsample_bytree=1.0) for depth in (2, 7, 1, 5)]
