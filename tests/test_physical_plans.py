@@ -61,6 +61,12 @@ def test_fitting_adds_no_shuffle_of_the_features(plan_of):
     assert shuffles(plan) == ["ticker, date", "ticker"] and plan.count("MapInArrow") == 1
 
 
+def test_walking_forward_makes_no_copy_of_the_features_per_fold(plan_of):
+    plan = plan_of(models.walk_forward_trades)
+    before_fitting = plan[plan.index("MapInArrow") :]
+    assert re.findall(r"Generate (\w+)", before_fitting) == ["stack"] and "slice(features" not in before_fitting
+
+
 def test_a_catch_up_never_shuffles_its_copies_of_the_lookback(plan_of):
     def forecasts(spark, data_dir):
         deliveries, watchlist, closes, _ = DailyInputs.read(spark, data_dir)
